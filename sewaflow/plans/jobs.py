@@ -13,8 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sewaflow.operators import availability, calendars, cleaning, ledger, receivables, sales
+from sewaflow.operators import audit, availability, calendars, cleaning, events, ledger, orders, receivables, sales
 from sewaflow.plans.exports import REPORT_AS_OF, REPORT_WEEK, Exports
+from sewaflow.sources import sinks
 
 Week = tuple[dt.date, dt.date]
 
@@ -275,3 +276,50 @@ def duplicate_txn_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def posting_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.posting_lines(Exports(spark, source_dir).raw("event_txns"))
+
+
+# Pricing, numbering, requests -------------------------------------------------
+
+
+def price_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.price_orders(Exports(spark, source_dir).raw("quote_requests"))
+
+
+def delivery_fees(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.delivery_fees(Exports(spark, source_dir).raw("quote_requests"))
+
+
+def quotation_expiry(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.quotation_expiry(Exports(spark, source_dir).raw("quote_requests"))
+
+
+def reprice_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = Exports(spark, source_dir)
+    return orders.reprice_orders(x.raw("confirm_requests"), x.orders)
+
+
+def assign_document_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = Exports(spark, source_dir)
+    return orders.assign_document_numbers(x.raw("quote_requests"), x.orders)
+
+
+def default_txn_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = Exports(spark, source_dir)
+    return events.default_txn_date(x.raw("txn_requests"), x.events)
+
+
+def record_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = Exports(spark, source_dir)
+    return events.record_ids(x.raw("event_requests"), x.raw("txn_requests"))
+
+
+def login_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = Exports(spark, source_dir)
+    return audit.login_audit(x.raw("login_attempts"), x.raw("user_list"))
+
+
+def append_by_header(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The posting log with every posting request appended by column name."""
+    x = Exports(spark, source_dir)
+    combined, _ = sinks.append_by_header(x.raw("txn_requests"), x.raw("event_txns"))
+    return combined

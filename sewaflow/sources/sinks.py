@@ -90,3 +90,46 @@ class Publication:
     def current(spark: SparkSession, root: str, name: str) -> DataFrame:
         version = read_text(spark, f"{root.rstrip('/')}/CURRENT").strip()
         return spark.read.parquet(f"{root.rstrip('/')}/v={version}/{name}")
+
+
+def append_by_header(rows: DataFrame, target: DataFrame, position: str = "sheet_row", order: str = "request_id"):
+    """Append form rows to a sheet-shaped (all-text) table by exact column name.
+
+    Target columns without a source column are NULL; dates are written as
+    ``yyyy-MM-dd`` and numbers as plain text; ``position`` continues after the
+    largest stored value in ``order`` order. Returns the stored rows followed by
+    the new ones, and the names of source columns the target lacks (logged
+    once as a warning).
+    """
+    import logging
+
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
+
+    from sewaflow.functions.positions import with_positions
+
+    dropped = [c for c in rows.columns if c not in target.columns]
+    if dropped:
+        logging.getLogger("sewaflow").warning("append_by_header drops columns absent from the target: %s", ", ".join(dropped))
+
+    def as_text(c: str):
+        field = rows.schema[c].dataType
+        if isinstance(field, DateType):
+            return F.date_format(c, "yyyy-MM-dd")
+        if isinstance(field, (TimestampType, TimestampNTZType)):
+            return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        if isinstance(field, StringType):
+            return F.col(c)
+        return F.col(c).cast("string")
+
+    top = target.select(F.coalesce(F.max(position), F.lit(0)).cast("long")).scalar()
+    numbered = with_positions(rows, [order], name="_pos")
+    cols = []
+    for c in target.columns:
+        if c == position:
+            cols.append((top + F.col("_pos")).cast(target.schema[c].dataType).alias(c))
+        elif c in rows.columns:
+            cols.append(as_text(c).cast(target.schema[c].dataType).alias(c))
+        else:
+            cols.append(F.lit(None).cast(target.schema[c].dataType).alias(c))
+    return target.unionByName(numbered.select(*cols)), dropped
