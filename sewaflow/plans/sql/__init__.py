@@ -66,6 +66,18 @@ def load(name: str) -> str:
     return expand((_HERE / f"{name}.sql").read_text())
 
 
+# Streaming jobs whose final result equals a batch job's result on the same input.
+STREAM_TWINS = {
+    "stream_ledger_ingest": "clean_event_txns",
+    "stream_account_balances": "account_balances",
+    "stream_daily_cashflow": "event_daily_cashflow",
+    "stream_latest_transactions": "latest_transactions",
+    "stream_post_transactions": "post_transactions",
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """Every stated job result, by job name."""
-    return {p.stem: load(p.stem) for p in sorted(_HERE.glob("*.sql"))}
+    out = {p.stem: load(p.stem) for p in sorted(_HERE.glob("*.sql"))}
+    out.update({stream: out[batch] for stream, batch in STREAM_TWINS.items()})
+    return out
