@@ -16,10 +16,19 @@ from pyspark.sql.types import DecimalType
 # Money is kept as exact decimals with cents.
 MONEY = DecimalType(18, 2)
 
-# Leading or trailing Unicode white space, tabs and line breaks included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A plain decimal number: optional minus, digits, optional decimals.
 _PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+# Calendar dates as ISO text and as day-month abbreviation-year text.
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DAY_MON_YEAR = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"
 # Entry times as the sheets write them.
 _TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -28,9 +37,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_ASCII_SPACE = "\t\n\u000b\u000c\r "
+
+
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing white space (Python ``str.strip`` semantics)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space, tabs and line breaks included.
+
+    Character-set trims, not a regular expression: ASCII white space first, and
+    the full Unicode set only when a non-ASCII character is left at either end.
+    """
+    s = F.btrim(_col(c), F.lit(_ASCII_SPACE))
+    non_ascii_edge = (F.substring(s, 1, 1) > F.lit("\u007f")) | (F.substring(s, -1, 1) > F.lit("\u007f"))
+    return F.when(non_ascii_edge, F.btrim(s, F.lit(WHITE_SPACE))).otherwise(s)
 
 
 def money(c: Column | str) -> Column:
@@ -47,9 +65,13 @@ def money_or_zero(c: Column | str) -> Column:
     return F.coalesce(money(c), F.lit(0).cast(MONEY))
 
 
+def _iso_date(s: Column) -> Column:
+    return F.when(s.rlike(_ISO_DATE), s.try_cast("date"))
+
+
 def plain_date(c: Column | str) -> Column:
     """Stripped ``yyyy-MM-dd`` text as a date, else NULL."""
-    return F.try_to_date(strip(c), "yyyy-MM-dd")
+    return _iso_date(strip(c))
 
 
 def sheet_date(c: Column | str) -> Column:
@@ -59,10 +81,7 @@ def sheet_date(c: Column | str) -> Column:
     another. Slash dates and words such as ``tbc`` give NULL.
     """
     s = strip(c)
-    return F.coalesce(
-        F.try_to_date(s, "yyyy-MM-dd"),
-        F.try_to_date(s, "d-MMM-yyyy"),
-    )
+    return F.coalesce(_iso_date(s), F.when(s.rlike(_DAY_MON_YEAR), F.try_to_date(s, "d-MMM-yyyy")))
 
 
 def sheet_ts(c: Column | str) -> Column:

@@ -71,19 +71,14 @@ def clean_stock_list(raw: DataFrame) -> DataFrame:
 
 
 def drop_redelivered(raw: DataFrame) -> DataFrame:
-    """Count re-delivered export rows once.
-
-    Rows that share a ``sheet_row`` are exact copies, so de-duplicating on that
-    one key equals a distinct over every column while shuffling on a single
-    long instead of the whole row.
-    """
-    return raw.dropDuplicates(["sheet_row"])
+    """Count re-delivered (identical) export rows once."""
+    return raw.distinct()
 
 
 def clean_event_list(raw: DataFrame) -> DataFrame:
     """The event sheet as a typed table; an event id may still repeat."""
     duration = strip("duration")
-    return drop_redelivered(raw).select(
+    return raw.select(
         F.col("sheet_row").alias("row_id"),
         "event_id",
         sheet_ts("timestamp").alias("timestamp"),
@@ -96,7 +91,7 @@ def clean_event_list(raw: DataFrame) -> DataFrame:
         F.when(duration.rlike(r"^-?[0-9]+$"), duration.try_cast("int")).alias("duration"),
         split_list("account_types", drop_empty=True).alias("account_types"),
         "status",
-    )
+    ).distinct()
 
 
 def type_event_txns(raw: DataFrame) -> DataFrame:
@@ -120,8 +115,12 @@ def type_event_txns(raw: DataFrame) -> DataFrame:
 
 
 def clean_event_txns(raw: DataFrame) -> DataFrame:
-    """The posting log as a typed ledger; re-delivered identical rows count once."""
-    return type_event_txns(drop_redelivered(raw))
+    """The posting log as a typed ledger; re-delivered identical rows count once.
+
+    Copies share their ``sheet_row`` (kept as ``row_id``), so a distinct over the
+    typed rows equals one over the text rows, and shuffles the narrower typed row.
+    """
+    return type_event_txns(raw).distinct()
 
 
 def coerce_numeric(invoices_raw: DataFrame) -> DataFrame:

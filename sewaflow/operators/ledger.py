@@ -239,4 +239,4 @@ def posting_lines(raw_txns: DataFrame) -> DataFrame:
         direction, F.lit(" RM "), amount, F.lit(" | "), text(F.col("for_account")), F.lit(" | "),
         text(strip("date")), F.lit(" - "), text(F.col("account_name")),
     )
-    return raw_txns.dropDuplicates(["sheet_row"]).select(F.col("sheet_row").alias("row_id"), line.alias("line"))
+    return raw_txns.distinct().select(F.col("sheet_row").alias("row_id"), line.alias("line"))
