@@ -10,6 +10,7 @@ sheet parsing rules, expanded here into plain DuckDB SQL:
 ``@date(x)``   stripped ``yyyy-MM-dd`` or ``d-MMM-yyyy`` text as DATE, else NULL
 ``@pdate(x)``  stripped ``yyyy-MM-dd`` text as DATE, else NULL
 ``@ts(x)``     ``yyyy-MM-dd HH:mm:ss`` text as TIMESTAMP, else NULL
+``@include(name)``  the statement of another job, as a parenthesised subquery
 """
 
 from __future__ import annotations
@@ -50,6 +51,11 @@ def _argument(text: str, start: int) -> int:
 
 def expand(text: str) -> str:
     """Replace every ``@name(arg)`` shorthand, innermost arguments first."""
+    while "@include(" in text:
+        i = text.find("@include(")
+        end = _argument(text, i + len("@include("))
+        name = text[i + len("@include(") : end - 1].strip()
+        text = text[:i] + "(" + load(name) + ")" + text[end:]
     while True:
         hits = [(text.find(f"@{n}("), n) for n in _SHORTHANDS]
         hits = [(i, n) for i, n in hits if i >= 0]
