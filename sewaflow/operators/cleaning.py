@@ -7,6 +7,8 @@ Text columns are copied as written; only typed columns are parsed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,33 +96,35 @@ def clean_event_list(raw: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def type_event_txns(raw: DataFrame) -> DataFrame:
-    """Typed columns of posting rows, without de-duplication (used per micro-batch)."""
+LEDGER_COLUMNS = (
+    "txn_id", "timestamp", "event_id", "account_name", "username", "date", "type", "item", "category",
+    "amount", "total", "for_account", "receipt",
+)
+
+
+def type_event_txns(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Typed posting rows (``row_id`` plus ``columns``, default all), not de-duplicated."""
+    typed = {
+        "timestamp": sheet_ts("timestamp"),
+        "date": plain_date("date"),
+        "amount": money("amount"),
+        "total": money("total"),
+    }
+    wanted = [c for c in (columns if columns is not None else LEDGER_COLUMNS) if c != "row_id"]
     return raw.select(
-        F.col("sheet_row").alias("row_id"),
-        "txn_id",
-        sheet_ts("timestamp").alias("timestamp"),
-        "event_id",
-        "account_name",
-        "username",
-        plain_date("date").alias("date"),
-        "type",
-        "item",
-        "category",
-        money("amount").alias("amount"),
-        money("total").alias("total"),
-        "for_account",
-        "receipt",
+        F.col("sheet_row").alias("row_id"), *[typed[c].alias(c) if c in typed else F.col(c) for c in wanted]
     )
 
 
-def clean_event_txns(raw: DataFrame) -> DataFrame:
+def clean_event_txns(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The posting log as a typed ledger; re-delivered identical rows count once.
 
-    Copies share their ``sheet_row`` (kept as ``row_id``), so a distinct over the
-    typed rows equals one over the text rows, and shuffles the narrower typed row.
+    Copies share their ``sheet_row`` (kept as ``row_id``) and distinct rows never
+    do, so a distinct over ``row_id`` plus any subset of columns removes exactly
+    the copies. Passing the ``columns`` a report needs lets the scan read and
+    the de-duplication shuffle only those, instead of whole rows.
     """
-    return type_event_txns(raw).distinct()
+    return type_event_txns(raw, columns).distinct()
 
 
 def coerce_numeric(invoices_raw: DataFrame) -> DataFrame:

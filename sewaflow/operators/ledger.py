@@ -19,6 +19,13 @@ _SUM = "decimal(38,2)"
 def _zero():
     return F.lit(0).cast("decimal(18,2)")
 SALES_ITEM = "Sales"
+# Ledger columns each report reads (besides row_id); jobs narrow the ledger to
+# these before de-duplicating it.
+SIGNED_COLUMNS = ("event_id", "type", "amount")
+ROLLUP_COLUMNS = ("event_id", "date", "type", "item", "amount", "for_account")
+LATEST_COLUMNS = ("event_id", "txn_id", "timestamp")
+QUALITY_COLUMNS = ("txn_id", "event_id", "date", "type", "amount", "for_account")
+REPORT_COLUMNS = ("txn_id", "timestamp", "event_id", "date", "type", "item", "amount", "for_account")
 EXPENSE_ITEM = "Expenses Event"
 
 
@@ -172,9 +179,7 @@ def cash_report_parts(events: DataFrame, postings: DataFrame, k: int = 5) -> dic
     latest-postings ranking both read that copy. Call ``release`` on the
     result's ``_base`` when done.
     """
-    base = postings.select(
-        "row_id", "txn_id", "timestamp", "event_id", "date", "type", "item", "amount", "for_account"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    base = postings.select("row_id", *REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     rollup = ledger_rollup(base)
     daily = daily_cashflow_from_rollup(events, rollup)
     balances = balances_from_rollup(events, rollup)
@@ -239,4 +244,5 @@ def posting_lines(raw_txns: DataFrame) -> DataFrame:
         direction, F.lit(" RM "), amount, F.lit(" | "), text(F.col("for_account")), F.lit(" | "),
         text(strip("date")), F.lit(" - "), text(F.col("account_name")),
     )
-    return raw_txns.distinct().select(F.col("sheet_row").alias("row_id"), line.alias("line"))
+    needed = raw_txns.select("sheet_row", "type", "amount", "for_account", "date", "account_name").distinct()
+    return needed.select(F.col("sheet_row").alias("row_id"), line.alias("line"))

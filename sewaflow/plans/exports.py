@@ -45,6 +45,10 @@ class Exports:
     def postings(self) -> DataFrame:
         return cleaning.clean_event_txns(self.raw("event_txns"))
 
+    def ledger(self, *columns: str) -> DataFrame:
+        """The de-duplicated typed ledger narrowed to ``row_id`` and ``columns``."""
+        return cleaning.clean_event_txns(self.raw("event_txns"), columns)
+
     @cached_property
     def rentals(self) -> DataFrame:
         return sales.rental_invoices(self.invoices)

@@ -230,12 +230,12 @@ def active_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def signed_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ledger.signed_ledger(Exports(spark, source_dir).postings)
+    return ledger.signed_ledger(Exports(spark, source_dir).ledger(*ledger.SIGNED_COLUMNS))
 
 
 def event_transactions(spark: SparkSession, source_dir: str, item: str | None = None) -> DataFrame:
     x = Exports(spark, source_dir)
-    return ledger.event_transactions(x.events, x.postings, item)
+    return ledger.event_transactions(x.events, x.ledger(*ledger.SIGNED_COLUMNS, "date", "item"), item)
 
 
 def event_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,21 +244,21 @@ def event_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def event_daily_cashflow(spark: SparkSession, source_dir: str) -> DataFrame:
     x = Exports(spark, source_dir)
-    return ledger.event_daily_cashflow(x.events, x.postings)
+    return ledger.event_daily_cashflow(x.events, x.ledger(*ledger.ROLLUP_COLUMNS))
 
 
 def account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     x = Exports(spark, source_dir)
-    return ledger.account_balances(x.events, x.postings)
+    return ledger.account_balances(x.events, x.ledger(*ledger.ROLLUP_COLUMNS))
 
 
 def event_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     x = Exports(spark, source_dir)
-    return ledger.event_totals(x.events, x.postings)
+    return ledger.event_totals(x.events, x.ledger(*ledger.ROLLUP_COLUMNS))
 
 
 def latest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ledger.latest_transactions(Exports(spark, source_dir).postings)
+    return ledger.latest_transactions(Exports(spark, source_dir).ledger(*ledger.LATEST_COLUMNS))
 
 
 def first_match(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,11 +267,11 @@ def first_match(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ledger_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     x = Exports(spark, source_dir)
-    return ledger.ledger_quality(x.postings, x.events)
+    return ledger.ledger_quality(x.ledger(*ledger.QUALITY_COLUMNS), x.events)
 
 
 def duplicate_txn_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ledger.duplicate_txn_ids(Exports(spark, source_dir).postings)
+    return ledger.duplicate_txn_ids(Exports(spark, source_dir).ledger("txn_id"))
 
 
 def posting_lines(spark: SparkSession, source_dir: str) -> DataFrame:

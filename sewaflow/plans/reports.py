@@ -70,7 +70,7 @@ def event_cash_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The event cash-flow page for every open event; returns the written totals."""
     pub = Publication(spark, new_run_dir(spark, "event_cash_report"))
     x = Exports(spark, source_dir)
-    totals = write_event_cash_report(pub, x.events, x.postings)
+    totals = write_event_cash_report(pub, x.events, x.ledger(*ledger.REPORT_COLUMNS))
     pub.commit()
     return spark.read.parquet(totals)
 

@@ -54,9 +54,14 @@ def read_file_stream(spark: SparkSession, path: str, max_files: int | None = Non
     return reader.parquet(stream_path(path))
 
 
-def distinct_postings(raw_stream: DataFrame) -> DataFrame:
-    """Typed postings of the stream, each re-delivered row counted once."""
-    return type_event_txns(raw_stream.dropDuplicates(["sheet_row"]))
+def distinct_postings(raw_stream: DataFrame, columns=None) -> DataFrame:
+    """Typed postings of the stream (``row_id`` plus ``columns``), each re-delivered row counted once.
+
+    Copies share their ``sheet_row``, so the de-duplication state holds one
+    long per posting seen.
+    """
+    needed = raw_stream if columns is None else raw_stream.select("sheet_row", *columns)
+    return type_event_txns(needed.dropDuplicates(["sheet_row"]), columns)
 
 
 class Snapshots:
@@ -97,7 +102,7 @@ def stream_account_balances(
     """Keep balances per open event and account current; state is one row per (event, account)."""
     use_rocksdb_state(raw_stream.sparkSession)
     sums = (
-        with_signed(distinct_postings(raw_stream))
+        with_signed(distinct_postings(raw_stream, ("event_id", "type", "amount", "for_account")))
         .groupBy("event_id", "for_account")
         .agg(F.sum("signed").alias("signed_sum"))
     )
@@ -115,7 +120,7 @@ def stream_daily_cashflow(
 ) -> StreamingQuery:
     """Keep daily sales and expenses of open events current; state is one row per (event, day)."""
     use_rocksdb_state(raw_stream.sparkSession)
-    p = with_signed(distinct_postings(raw_stream))
+    p = with_signed(distinct_postings(raw_stream, ("event_id", "date", "type", "item", "amount")))
     sums = p.groupBy("event_id", "date").agg(
         F.sum(F.when(F.col("item") == "Sales", F.col("amt"))).alias("sales_amt"),
         F.sum(F.when(F.col("item") == "Expenses Event", F.col("amt"))).alias("expense_amt"),
@@ -160,7 +165,7 @@ def stream_latest_transactions(
     postings of the event with them, so state never grows with the ledger.
     """
     use_rocksdb_state(raw_stream.sparkSession)
-    typed = type_event_txns(raw_stream).select("event_id", "row_id", "txn_id", "timestamp")
+    typed = type_event_txns(raw_stream, ("event_id", "txn_id", "timestamp"))
     updates = typed.groupBy("event_id").applyInPandasWithState(
         _top_k(k), _TOP_SCHEMA, "rows string", "update", GroupStateTimeout.NoTimeout
     )
