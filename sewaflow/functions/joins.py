@@ -1,4 +1,11 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Join helpers that keep broadcasts behind a size check.
+
+Joins with equality keys are left to Spark: it broadcasts a side only when its
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+execution re-checks that against the measured size of each shuffle stage (and
+splits skewed partitions). Joins without keys have no such fallback, so they
+count the candidate side here before broadcasting it.
+"""
 
 from __future__ import annotations
 
@@ -51,7 +58,7 @@ def substring_matches(
     contains = F.col(f"t.{text_col}").contains(F.col(f"n.{name_col}"))
     if keys:
         cond = [F.col(f"t.{k}") == F.col(f"n.{k}") for k in keys]
-        return t.join(small_side(n, max_rows), cond + [contains])
+        return t.join(n, cond + [contains])
     if fits_broadcast(names, max_rows):
         return t.join(F.broadcast(n), contains)
 

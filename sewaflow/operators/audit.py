@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sewaflow.functions.joins import small_side
 from sewaflow.operators.ledger import first_rows
 
 
@@ -23,7 +22,7 @@ def login_audit(attempts: DataFrame, users: DataFrame) -> DataFrame:
         "username", "password_hash", "role", F.col("sheet_row").alias("matched_row")
     )
     first = first_rows(active, ["username", "password_hash"], order="matched_row")
-    j = attempts.join(small_side(first), ["username", "password_hash"], "left")
+    j = attempts.join(first, ["username", "password_hash"], "left")
     return j.select(
         "request_id",
         "requested_at",

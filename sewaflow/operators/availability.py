@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sewaflow.functions.joins import small_side, substring_matches
+from sewaflow.functions.joins import substring_matches
 from sewaflow.functions.parse import split_list, strip
 
 
@@ -146,7 +146,7 @@ def resolve_order_items(orders: DataFrame, stock: DataFrame) -> DataFrame:
     branches = stock.select(F.col("branch").alias("_branch")).distinct().withColumn("_known", F.lit(True))
     fallback = stock.select(F.min("branch")).scalar()
     o = orders.select("row_id", strip("branch").alias("_branch"), "item_1").join(
-        small_side(branches), "_branch", "left"
+        branches, "_branch", "left"
     )
     resolved = F.when(F.col("_known"), F.col("_branch")).otherwise(fallback)
     items = o.select(
@@ -159,7 +159,7 @@ def resolve_order_items(orders: DataFrame, stock: DataFrame) -> DataFrame:
     )
     return (
         items.withColumn("_product", F.upper("item"))
-        .join(small_side(catalog), ["branch", "_product"], "left")
+        .join(catalog, ["branch", "_product"], "left")
         .select(
             "row_id",
             F.col("position").cast("int").alias("position"),

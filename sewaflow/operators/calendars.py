@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sewaflow.functions.joins import small_side
 
 # Colours of the first five branches seen on the schedule, then the default.
 PALETTE = ("#18c936", "#f39c12", "#3498db", "#9b59b6", "#e74c3c")
@@ -59,7 +58,7 @@ def _with_colors(dated: DataFrame, rentals: DataFrame) -> DataFrame:
     colors = branch_colors(rentals).where(F.col("branch").isNotNull()).select(
         F.col("branch").alias("_cb"), F.col("color").alias("_color")
     )
-    joined = dated.join(small_side(colors), dated["branch"] == F.col("_cb"), "left")
+    joined = dated.join(colors, dated["branch"] == F.col("_cb"), "left")
     return joined.withColumn("color", F.coalesce(F.col("_color"), F.lit(DEFAULT_COLOR))).drop("_cb", "_color")
 
 

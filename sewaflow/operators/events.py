@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sewaflow.functions.joins import small_side
 from sewaflow.functions.parse import strip
 from sewaflow.operators.ledger import event_of_id
 
@@ -102,7 +101,7 @@ def _with_event(requests: DataFrame, events: DataFrame) -> DataFrame:
         F.col("event_name").alias("_event_name"),
         F.lit(True).alias("_known"),
     )
-    return requests.join(small_side(ev), "event_id", "left")
+    return requests.join(ev, "event_id", "left")
 
 
 def _posting_date() -> Column:

@@ -13,7 +13,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sewaflow.functions.joins import small_side
 
 _SUM = "decimal(38,2)"
 def _zero():
@@ -76,7 +75,7 @@ def event_transactions(events: DataFrame, postings: DataFrame, item: str | None
     p = with_signed(postings)
     if item is not None:
         p = p.where(F.col("item") == F.lit(item))
-    return p.join(small_side(ev), "event_id").select("row_id", "event_id", "event_name", "date", "item", "signed")
+    return p.join(ev, "event_id").select("row_id", "event_id", "event_name", "date", "item", "signed")
 
 
 def event_days(events: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def daily_cashflow_from_rollup(events: DataFrame, rollup: DataFrame) -> DataFram
 def balances_from_rollup(events: DataFrame, rollup: DataFrame) -> DataFrame:
     ids = open_events(events).select("event_id")
     bal = rollup.groupBy("event_id", "for_account").agg(F.sum("signed_sum").cast(_SUM).alias("balance"))
-    return bal.join(small_side(ids), "event_id", "left_semi").withColumn("negative", F.col("balance") < 0)
+    return bal.join(ids, "event_id", "left_semi").withColumn("negative", F.col("balance") < 0)
 
 
 def totals_from_parts(events: DataFrame, daily: DataFrame, balances: DataFrame) -> DataFrame:
@@ -205,7 +204,7 @@ def ledger_quality(postings: DataFrame, events: DataFrame) -> DataFrame:
         F.col("account_types").alias("_accounts"),
         F.lit(True).alias("_known"),
     )
-    j = postings.join(small_side(ev), "event_id", "left")
+    j = postings.join(ev, "event_id", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     in_event = F.coalesce(F.col("date").between(F.col("_start"), F.col("_end")), F.lit(False))
     has_account = F.coalesce(F.array_contains("_accounts", F.col("for_account")), F.lit(False))

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sewaflow.functions.joins import small_side, substring_matches
+from sewaflow.functions.joins import substring_matches
 from sewaflow.functions.parse import MONEY, split_list, strip
 from sewaflow.operators.ledger import first_rows
 from sewaflow.operators.receivables import pad3
@@ -94,7 +94,7 @@ def assign_document_numbers(requests: DataFrame, orders: DataFrame) -> DataFrame
     rank = F.row_number().over(Window.partitionBy("month").orderBy("requested_at", "request_id"))
     tops = _stored_max(orders, "quotation_num", "Q-").join(_stored_max(orders, "invoice_num", "R-"), "month", "full")
     ranked = requests.select("request_id", "requested_at", month.alias("month")).withColumn("_rank", rank)
-    j = ranked.join(small_side(tops), "month", "left")
+    j = ranked.join(tops, "month", "left")
 
     def number(prefix: str) -> Column:
         n = (F.coalesce(F.col(f"_top_{prefix[0]}"), F.lit(0)) + F.col("_rank")).cast("decimal(38,0)")
@@ -170,7 +170,7 @@ def create_quotations(
     listed = stock.select("branch", F.col("product_name").alias("product")).distinct().withColumn("_listed", F.lit(True))
     booked = _booked_on_request_days(requests, invoices, stock).withColumn("_booked", F.lit(True))
     free = (
-        items.join(small_side(listed), ["branch", "product"], "left")
+        items.join(listed, ["branch", "product"], "left")
         .join(booked, ["day", "branch", "product"], "left")
         .groupBy("request_id")
         .agg(F.bool_and(F.coalesce(F.col("_listed"), F.lit(False)) & F.col("_booked").isNull()).alias("_all_free"))
@@ -267,7 +267,7 @@ def confirm_quotations(confirms: DataFrame, orders: DataFrame, invoices: DataFra
         F.col("item_1").alias("_s_item_1"),
         *[F.col(c).alias(f"_s_{c}") for c in ("harga_1", "harga_2", "harga_3", "tax")],
         F.lit(True).alias("_matched"),
-    ).join(small_side(branches), F.col("_s_branch") == F.col("_rb"), "left")
+    ).join(branches, F.col("_s_branch") == F.col("_rb"), "left")
     s = s.withColumn("_rbranch", F.when(F.col("_rb").isNotNull(), F.col("_s_branch")).otherwise(fallback)).drop("_rb")
     in_invoices = invoices.select(strip("quotation_num").alias("_key")).distinct().withColumn("_inv", F.lit(True))
     j = (
@@ -280,7 +280,7 @@ def confirm_quotations(confirms: DataFrame, orders: DataFrame, invoices: DataFra
     listed = (
         j.select("request_id", "_rbranch", F.explode("_items").alias("_it"))
         .withColumn("_p", F.upper("_it"))
-        .join(small_side(catalog.withColumn("_ok", F.lit(True))), ["_rbranch", "_p"], "left")
+        .join(catalog.withColumn("_ok", F.lit(True)), ["_rbranch", "_p"], "left")
         .groupBy("request_id")
         .agg(F.bool_and(F.coalesce(F.col("_ok"), F.lit(False))).alias("_all_listed"))
     )
