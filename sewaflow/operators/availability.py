@@ -105,8 +105,14 @@ def unavailable_all(stock: DataFrame, rentals: DataFrame, first: dt.date, last:
     )
 
 
-def product_catalog(stock: DataFrame) -> DataFrame:
-    """Each branch's products in sheet order, repeats kept."""
+def product_catalog(stock: DataFrame, by_branch: bool = True) -> DataFrame:
+    """Each branch's products in sheet order, repeats kept.
+
+    With ``by_branch=False``: the distinct products of all branches, each with
+    the sheet row where it first appears, which gives the catalogue order.
+    """
+    if not by_branch:
+        return catalogue_positions(stock)
     listed = F.array_sort(F.collect_list(F.struct("row_id", "product_name")))
     return (
         stock.groupBy("branch")

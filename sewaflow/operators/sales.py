@@ -53,6 +53,18 @@ def dashboard_kpis(rentals: DataFrame, as_of: dt.datetime, days: int = 7) -> Dat
     )
 
 
+def kpi_lines(kpis: DataFrame) -> DataFrame:
+    """The KPI row as dashboard text: counts as written, money grouped to whole units."""
+    from sewaflow.functions.text import kpi_text
+
+    return kpis.select(
+        F.col("orders").cast("string").alias("orders"),
+        F.concat(F.lit("RM "), kpi_text("sales")).alias("sales"),
+        F.concat(F.lit("RM "), kpi_text("outstanding")).alias("outstanding"),
+        F.col("upcoming").cast("string").alias("upcoming"),
+    )
+
+
 def branch_sales(rentals: DataFrame) -> DataFrame:
     """All-time sales per branch exactly as written; NULL is a branch of its own."""
     return rentals.groupBy("branch").agg(F.sum(_sales()).cast(_SUM).alias("sales"))
