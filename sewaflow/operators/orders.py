@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sewaflow.functions.joins import substring_matches
 from sewaflow.functions.parse import MONEY, split_list, strip
+from sewaflow.functions.positions import with_positions
 from sewaflow.operators.ledger import first_rows
 from sewaflow.operators.receivables import pad3
 
@@ -86,14 +87,19 @@ def _stored_max(orders: DataFrame, column: str, prefix: str) -> DataFrame:
 def assign_document_numbers(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """Quotation and invoice numbers continuing each month's stored counters.
 
-    Stored history is only aggregated to one maximum per month; the new
-    requests of a month are ranked by (requested_at, request_id) within their
-    month, so one task sorts one month of new requests.
+    Stored history is only aggregated, to one maximum per month. New requests
+    are ranked within their month by (requested_at, request_id) with
+    distributed positions, so a month holding most of a batch is still ranked
+    by many tasks.
     """
     month = F.date_format("requested_at", "yyMM")
-    rank = F.row_number().over(Window.partitionBy("month").orderBy("requested_at", "request_id"))
     tops = _stored_max(orders, "quotation_num", "Q-").join(_stored_max(orders, "invoice_num", "R-"), "month", "full")
-    ranked = requests.select("request_id", "requested_at", month.alias("month")).withColumn("_rank", rank)
+    ranked = with_positions(
+        requests.select("request_id", "requested_at", month.alias("month")),
+        ["requested_at", "request_id"],
+        name="_rank",
+        group_by=["month"],
+    )
     j = ranked.join(tops, "month", "left")
 
     def number(prefix: str) -> Column:

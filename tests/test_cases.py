@@ -183,3 +183,21 @@ def test_latest_transactions_by_entry_time(cash):
 def test_event_list_accounts_drop_empty_tokens(cash):
     events, _ = cash
     assert events.where("event_id = 'EVT1'").first().account_types == ["CASH", "TNG"]
+
+
+def test_positions_are_consecutive_within_groups(spark):
+    from pyspark.sql import functions as F
+
+    from sewaflow.functions.positions import with_positions
+
+    df = spark.range(0, 5000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 3).cast("string"))).alias("g"),
+        (F.col("id") * 7919 % 5000).alias("k"),
+    ).repartition(13)
+    got = with_positions(df, ["k"], group_by=["g"]).collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.g, []).append((r.k, r.position))
+    for rows in by_group.values():
+        rows.sort()
+        assert [p for _, p in rows] == list(range(1, len(rows) + 1))
