@@ -174,3 +174,14 @@ def resolve_order_items(orders: DataFrame, stock: DataFrame) -> DataFrame:
             F.coalesce(F.col("_listed"), F.lit(False)).alias("in_catalog"),
         )
     )
+
+
+def branch_utilisation(stock: DataFrame, rentals: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per stocked branch: stock-row days in the range, how many were booked, and the share."""
+    booked = booked_by_branch(stock, rentals, first, last).withColumn("_booked", F.lit(True))
+    flagged = _stock_days(stock, first, last).join(booked, ["day", "branch", "product_name"], "left")
+    return (
+        flagged.groupBy("branch")
+        .agg(F.count("*").alias("product_days"), F.count_if(F.col("_booked").isNotNull()).alias("booked_days"))
+        .withColumn("utilisation", F.col("booked_days") / F.col("product_days"))
+    )

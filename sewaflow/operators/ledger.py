@@ -245,3 +245,21 @@ def posting_lines(raw_txns: DataFrame) -> DataFrame:
     )
     needed = raw_txns.select("sheet_row", "type", "amount", "for_account", "date", "account_name").distinct()
     return needed.select(F.col("sheet_row").alias("row_id"), line.alias("line"))
+
+
+def ledger_total_mismatches(postings: DataFrame) -> DataFrame:
+    """Postings whose stored total disagrees with the signed amount.
+
+    ``issue`` is ``missing`` when the stored total is unreadable, ``sign`` when
+    it is the signed amount with the wrong sign, else ``amount``.
+    """
+    p = with_signed(postings)
+    stored, signed = F.col("total"), F.col("signed")
+    issue = (
+        F.when(stored.isNull(), F.lit("missing"))
+        .when((stored == -signed) & (signed != 0), F.lit("sign"))
+        .otherwise(F.lit("amount"))
+    )
+    return p.where(~stored.eqNullSafe(signed)).select(
+        "row_id", "event_id", "txn_id", stored.alias("stored_total"), signed.alias("signed_total"), issue.alias("issue")
+    )

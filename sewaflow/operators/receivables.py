@@ -176,3 +176,27 @@ def order_invoice_reconciliation(orders: DataFrame, invoices: DataFrame) -> Data
         match("total").alias("total_match"),
         match("delivery_date").alias("delivery_match"),
     )
+
+
+# Age buckets of money owed, by whole days since delivery.
+AGE_BUCKETS = ((30, "0-30"), (60, "31-60"), (90, "61-90"))
+
+
+def receivables_aging(invoices: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Money owed on invoices per salesperson, branch and age since delivery.
+
+    Buckets: ``not_due`` (delivery after ``as_of``), ``0-30``, ``31-60``,
+    ``61-90``, ``over_90`` days, and ``undated``.
+    """
+    owed = _owed_invoices(invoices)
+    delivered = F.col("delivery_date")
+    age = F.datediff(F.lit(as_of.date()), delivered)
+    bucket = F.when(delivered.isNull(), F.lit("undated")).when(
+        delivered.cast("timestamp_ntz") > _ts(as_of), F.lit("not_due")
+    )
+    for limit, name in AGE_BUCKETS:
+        bucket = bucket.when(age <= limit, F.lit(name))
+    bucket = bucket.otherwise(F.lit("over_90"))
+    return owed.groupBy("salesperson", "branch", bucket.alias("bucket")).agg(
+        F.count("*").alias("invoices"), F.sum("outstanding_payment").cast("decimal(38,2)").alias("outstanding")
+    )

@@ -323,3 +323,25 @@ def append_by_header(spark: SparkSession, source_dir: str) -> DataFrame:
     x = Exports(spark, source_dir)
     combined, _ = sinks.append_by_header(x.raw("txn_requests"), x.raw("event_txns"))
     return combined
+
+
+# Further reports -------------------------------------------------------------
+
+
+def receivables_aging(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """Money owed per salesperson, branch and age since delivery."""
+    return receivables.receivables_aging(Exports(spark, source_dir).invoices, as_of)
+
+
+def ledger_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings whose stored total disagrees with the signed amount."""
+    x = Exports(spark, source_dir)
+    return ledger.ledger_total_mismatches(x.ledger("event_id", "txn_id", "type", "amount", "total"))
+
+
+def branch_utilisation(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """Share of stock-row days booked per branch over the month of ``as_of``."""
+    x = Exports(spark, source_dir)
+    first = as_of.date().replace(day=1)
+    last = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+    return availability.branch_utilisation(x.stock, x.rentals, first, last)
