@@ -30,7 +30,7 @@ def _counts(spark: SparkSession, pub: Publication, label: str) -> DataFrame:
     return spark.createDataFrame(rows, f"{label} string, rows bigint")
 
 
-def write_sales_dashboard(pub: Publication, rentals: DataFrame, as_of: dt.datetime) -> None:
+def write_sales_dashboard(pub: Publication, rentals: DataFrame, as_of: dt.datetime, prefix: str = "") -> None:
     """Write the KPI row and six reports from one typed rentals input, persisted once."""
     shared = rentals.select(*_DASHBOARD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     monthly = sales.salesperson_monthly(shared)
@@ -44,7 +44,7 @@ def write_sales_dashboard(pub: Publication, rentals: DataFrame, as_of: dt.dateti
         "monthly_revenue": sales.monthly_revenue(shared),
     }
     for name, df in reports.items():
-        pub.write(name, df)
+        pub.write(prefix + name, df)
     shared.unpersist()
 
 
@@ -56,14 +56,14 @@ def sales_dashboard(spark: SparkSession, source_dir: str, as_of: dt.datetime = R
     return _counts(spark, pub, "report")
 
 
-def write_event_cash_report(pub: Publication, events: DataFrame, postings: DataFrame) -> str:
+def write_event_cash_report(pub: Publication, events: DataFrame, postings: DataFrame, prefix: str = "") -> str:
     """Write daily flow, balances, totals and latest postings from one scan of the ledger."""
     parts = ledger.cash_report_parts(events, postings)
     base = parts.pop("_base")
     for name, df in parts.items():
-        pub.write(name, df)
+        pub.write(prefix + name, df)
     base.unpersist()
-    return pub.written["event_totals"]
+    return pub.written[prefix + "event_totals"]
 
 
 def event_cash_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,14 +75,16 @@ def event_cash_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(totals)
 
 
-def write_worklists(pub: Publication, invoices: DataFrame, orders: DataFrame, as_of: dt.datetime) -> DataFrame:
+def write_worklists(
+    pub: Publication, invoices: DataFrame, orders: DataFrame, as_of: dt.datetime, prefix: str = ""
+) -> DataFrame:
     lists = {
         "to_deliver": receivables.invoices_to_deliver(invoices, as_of),
         "pending_payment": receivables.invoices_pending_payment(invoices, as_of),
         "open_quotation": receivables.open_quotations(orders, as_of),
     }
     for name, df in lists.items():
-        pub.write(name, df)
+        pub.write(prefix + name, df)
     return receivables.salesperson_worklists(invoices, orders, as_of)
 
 
@@ -102,7 +104,9 @@ def refresh_all_reports(
     """Nightly run: land the five exports as typed tables, then rebuild every report from them.
 
     Reports read the written typed tables, not the exports, so each export is
-    parsed once. Returns (output, rows) for every query output written.
+    parsed once. Every table of the run is written under one version folder,
+    which becomes current only at the end. Returns (output, rows) for every
+    query output written.
     """
     root = out_dir or new_run_dir(spark, "refresh_all_reports")
     pub = Publication(spark, root)
@@ -123,16 +127,11 @@ def refresh_all_reports(
     dated = sales.rental_invoices(invoices, dated=True)
     counts: dict[str, int] = {name: spark.read.parquet(p).count() for name, p in pub.written.items()}
 
-    dash = Publication(spark, f"{root}/sales_dashboard")
-    write_sales_dashboard(dash, rentals, as_of)
-    dash.commit()
-    counts["sales_dashboard"] = len(dash.written)
+    write_sales_dashboard(pub, rentals, as_of, prefix="sales_dashboard/")
+    counts["sales_dashboard"] = sum(1 for name in pub.written if name.startswith("sales_dashboard/"))
 
-    lists = Publication(spark, f"{root}/salesperson_worklists")
-    counts["salesperson_worklists"] = spark.read.parquet(
-        lists.write("salesperson_worklists", write_worklists(lists, invoices, orders, as_of))
-    ).count()
-    lists.commit()
+    union = write_worklists(pub, invoices, orders, as_of, prefix="salesperson_worklists/")
+    counts["salesperson_worklists"] = spark.read.parquet(pub.write("salesperson_worklists/all", union)).count()
 
     reports = {
         "availability_summary": availability.availability_summary(stock, rentals, *REPORT_WEEK),
@@ -143,9 +142,8 @@ def refresh_all_reports(
     for name, df in reports.items():
         counts[name] = spark.read.parquet(pub.write(name, df)).count()
 
-    cash = Publication(spark, f"{root}/event_cash_report")
-    counts["event_cash_report"] = spark.read.parquet(write_event_cash_report(cash, events, postings)).count()
-    cash.commit()
+    totals = write_event_cash_report(pub, events, postings, prefix="event_cash_report/")
+    counts["event_cash_report"] = spark.read.parquet(totals).count()
 
     pub.commit()
     return spark.createDataFrame(sorted(counts.items()), "output string, rows bigint")

@@ -3,30 +3,35 @@
 Each job decides a batch of requests, freezes the decisions as a written table
 (so the appends below read exactly what was decided, even if executors are lost
 and stages rerun), appends accepted rows keyed on their document or posting id
-(a rerun into the same folder adds nothing twice) and writes rejected requests
-with their reason. Stored input tables are never changed.
+and rejected requests keyed on their request id, so a rerun into the same
+folder adds nothing twice. Every write goes to a new folder or appends; nothing
+written by an earlier run is removed, and stored input tables are never changed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sewaflow.operators import events as ev_ops
 from sewaflow.operators import orders as order_ops
 from sewaflow.plans.exports import Exports
-from sewaflow.sources.sinks import append_new
+from sewaflow.sources.sinks import Publication, append_new
 from sewaflow.sources.tables import new_run_dir
 
 
 def _freeze(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` to a new folder under ``path`` and return the written table."""
+    run = f"{path}/run={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(run)
+    return df.sparkSession.read.parquet(run)
 
 
 def _rejected(requests: DataFrame, decisions: DataFrame, path: str) -> None:
     bad = decisions.where(~F.col("accepted")).select("request_id", "reason").join(requests, "request_id")
-    bad.write.mode("overwrite").parquet(path)
+    append_new(bad, path, ["request_id"])
 
 
 def create_quotations(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,20 +57,26 @@ def confirm_quotations(spark: SparkSession, source_dir: str, out_dir: str | None
     """Decide confirmations and write new snapshots of the order book and invoice table."""
     out = out_dir or new_run_dir(spark, "confirm_quotations")
     x, confirms, decided = _confirm(spark, source_dir, out)
-    for name, raw in (("order_book", x.raw("order_list")), ("invoices", x.raw("invoice_list"))):
-        order_ops.update_by_key(confirms, raw, decided).write.mode("overwrite").parquet(f"{out}/{name}")
+    _snapshots(spark, out, x, confirms, decided)
     _rejected(confirms, decided, f"{out}/rejected")
     return decided.drop("stored_row")
 
 
+def _snapshots(spark: SparkSession, out: str, x: Exports, confirms: DataFrame, decided: DataFrame) -> dict[str, str]:
+    """New snapshots of both document sheets, published together under ``{out}/snapshots``."""
+    pub = Publication(spark, f"{out}/snapshots")
+    for name, raw in (("order_book", x.raw("order_list")), ("invoices", x.raw("invoice_list"))):
+        pub.write(name, order_ops.update_by_key(confirms, raw, decided))
+    pub.commit()
+    return pub.written
+
+
 def update_by_key(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The order book after accepted confirmations, as a new snapshot (the invoice table likewise)."""
     out = out_dir or new_run_dir(spark, "update_by_key")
     x, confirms, decided = _confirm(spark, source_dir, out)
-    snaps = {}
-    for name, raw in (("order_book", x.raw("order_list")), ("invoices", x.raw("invoice_list"))):
-        snaps[name] = _freeze(order_ops.update_by_key(confirms, raw, decided), f"{out}/{name}")
-    return snaps["order_book"].select(
+    written = _snapshots(spark, out, x, confirms, decided)
+    return spark.read.parquet(written["order_book"]).select(
         F.col("sheet_row").alias("row_id"), "quotation_num", "type_status", "doc_date", "proof_attached",
         "delivery_date", "item_1", "total", "updated",
     )

@@ -76,7 +76,7 @@ class Publication:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         path = f"{self.root}/v={self.version}/{name}"
-        w = df.write.mode("overwrite")
+        w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)

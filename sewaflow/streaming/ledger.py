@@ -65,7 +65,12 @@ def distinct_postings(raw_stream: DataFrame, columns=None) -> DataFrame:
 
 
 class Snapshots:
-    """Versioned snapshots of a small result table written from ``foreachBatch``."""
+    """Versioned snapshots of a small result table written from ``foreachBatch``.
+
+    Each micro-batch writes the folder named by its batch id. A batch replayed
+    after a restart rewrites only the folder that the same query wrote for that
+    batch id, which is what makes the sink exactly-once.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
