@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sewaflow.operators import availability, calendars, ledger, receivables, sales
 from sewaflow.plans.exports import REPORT_AS_OF, REPORT_WEEK, Exports
@@ -118,9 +119,20 @@ def refresh_all_reports(
         "clean_event_list": x.events,
         "clean_event_txns": x.postings,
     }
+    partition_by = {"clean_invoice_list": "delivery_month", "clean_event_txns": "business_month"}
+    month_of = {"delivery_month": "delivery_date", "business_month": "date"}
     for name, df in typed.items():
-        pub.write(name, df)
-    t = {name: spark.read.parquet(path) for name, path in pub.written.items()}
+        part = partition_by.get(name)
+        if part:
+            # Month folders let reports that read a few days skip the rest of the table; a range
+            # partition on (month, row) spreads a busy month over several tasks, in sheet order.
+            df = df.withColumn(part, F.date_format(month_of[part], "yyyy-MM")).repartitionByRange(part, "row_id")
+        pub.write(name, df, [part] if part else None)
+    t = {
+        name: spark.read.parquet(path).drop(*partition_by.values()) if name in partition_by else spark.read.parquet(path)
+        for name, path in pub.written.items()
+    }
+    week_months = [F.date_format(F.lit(d), "yyyy-MM") for d in REPORT_WEEK]
     invoices, orders, stock = t["clean_invoice_list"], t["clean_order_list"], t["clean_stock_list"]
     events, postings = t["clean_event_list"], t["clean_event_txns"]
     rentals = sales.rental_invoices(invoices)
@@ -133,8 +145,13 @@ def refresh_all_reports(
     union = write_worklists(pub, invoices, orders, as_of, prefix="salesperson_worklists/")
     counts["salesperson_worklists"] = spark.read.parquet(pub.write("salesperson_worklists/all", union)).count()
 
+    week_rentals = sales.rental_invoices(
+        spark.read.parquet(pub.written["clean_invoice_list"])
+        .where(F.col("delivery_month").between(*week_months))
+        .drop("delivery_month")
+    )
     reports = {
-        "availability_summary": availability.availability_summary(stock, rentals, *REPORT_WEEK),
+        "availability_summary": availability.availability_summary(stock, week_rentals, *REPORT_WEEK),
         "schedule_calendar": calendars.schedule_calendar(dated, rentals),
         "public_calendar": calendars.public_calendar(dated),
         "month_grid": calendars.month_grid(dated, rentals, as_of),
