@@ -252,6 +252,15 @@ def quotation_rows(requests: DataFrame, decisions: DataFrame, for_invoices: bool
     return a.select(*cols)
 
 
+def quotation_fanout(requests: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each accepted quotation as an order-book row and as an invoice-table row.
+
+    Only the order book gets ``email`` and ``expiry_date``; only the invoice
+    table gets ``TYPE = 'INV-R'``. Both read the same frozen decisions.
+    """
+    return quotation_rows(requests, decisions, for_invoices=False), quotation_rows(requests, decisions, for_invoices=True)
+
+
 def _confirm_items() -> Column:
     """Edited items when given, else the stored ``item_1`` tokens (empty tokens kept)."""
     edited = F.transform("items", lambda t: strip(t))

@@ -40,8 +40,9 @@ def create_quotations(spark: SparkSession, source_dir: str, out_dir: str | None
     x = Exports(spark, source_dir)
     requests = x.raw("quote_requests")
     decided = _freeze(order_ops.create_quotations(requests, x.orders, x.invoices, x.stock), f"{out}/decisions")
-    append_new(order_ops.quotation_rows(requests, decided, for_invoices=False), f"{out}/order_book_new", ["quotation_num"])
-    append_new(order_ops.quotation_rows(requests, decided, for_invoices=True), f"{out}/invoices_new", ["quotation_num"])
+    order_book_rows, invoice_rows = order_ops.quotation_fanout(requests, decided)
+    append_new(order_book_rows, f"{out}/order_book_new", ["quotation_num"])
+    append_new(invoice_rows, f"{out}/invoices_new", ["quotation_num"])
     _rejected(requests, decided, f"{out}/rejected")
     return decided
 

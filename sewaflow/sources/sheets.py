@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sewaflow.sources.tables import ensure_checkpoint_dir
+
 
 
 # Token the CSV parser gives a quoted empty cell, so it is not confused with an
@@ -51,13 +53,16 @@ def scan_header_offset(spark: SparkSession, path: str, header_row: int = 7, max_
     Returns the header's columns as text plus ``row_id``, the 1-based position
     of each data record among all data records with files taken in name
     order. Records are counted per file (one file is one task); the per-file
-    counts, one row per file, then give each file's offset.
+    counts, one row per file, then give each file's offset. The numbered
+    records are checkpointed, so the header, the counts and the rows all come
+    from one parse of the files.
     """
     wide = StructType([StructField(f"_c{i}", StringType()) for i in range(max_width)])
     raw = _csv(spark, False, wide).csv(path).select("*", F.col("_metadata.file_path").alias("_file"))
     raw = raw.withColumn("_mono", F.monotonically_increasing_id())
     rec = raw.withColumn("_rec", F.row_number().over(Window.partitionBy("_file").orderBy("_mono")))
-    rec = rec.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else rec
+    ensure_checkpoint_dir(spark)
+    rec = rec.checkpoint(eager=True)
     files = sorted(r["_file"] for r in rec.select("_file").distinct().collect())
     if not files:
         return spark.createDataFrame([], "row_id long")

@@ -1,9 +1,9 @@
 """Streaming jobs equal their batch twins after a stop and a restart.
 
-The posting log is split into files that arrive in two rounds; the second round
-holds the earliest postings (back-dated data arriving late) and copies of rows
-already delivered in the first. Each stream runs to the end of the first round,
-stops, and resumes from its checkpoint when the second round lands.
+The posting log is split into files that arrive in two deliveries; the second
+holds back-dated postings arriving late and copies of rows already delivered in
+the first. Each stream runs to the end of the first delivery, stops, and resumes
+from its checkpoint when the second lands.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tests.compare import diff, spark_rows
 
 
 @pytest.fixture(scope="module")
-def rounds(spark, data_root):
+def deliveries(spark, data_root):
     src = f"{data_root}/sf0.01"
     raw = spark.read.parquet(f"{src}/event_txns.parquet")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -36,59 +36,59 @@ def rounds(spark, data_root):
     }
 
 
-def _two_rounds(spark, rounds, start, kind):
-    folder = rounds["folder"]
+def _two_deliveries(spark, deliveries, start, kind):
+    folder = deliveries["folder"]
     glob = f"{folder}/{kind}/*/*.parquet"
     start(live.read_file_stream(spark, glob, max_files=1))
     if kind == "txns":
-        rounds["second"].repartition(3).write.mode("overwrite").parquet(f"{folder}/{kind}/b")
+        deliveries["second"].repartition(3).write.mode("overwrite").parquet(f"{folder}/{kind}/b")
     else:
-        rounds["requests"].where(F.col("request_id") % 2 == 1).repartition(2).write.mode("overwrite").parquet(
+        deliveries["requests"].where(F.col("request_id") % 2 == 1).repartition(2).write.mode("overwrite").parquet(
             f"{folder}/{kind}/b"
         )
     start(live.read_file_stream(spark, glob, max_files=2))
 
 
-def test_balances_stream_equals_batch(spark, rounds):
+def test_balances_stream_equals_batch(spark, deliveries):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    events = rounds["events"]
-    _two_rounds(spark, rounds, lambda s: live.stream_account_balances(s, events, f"{out}/o", f"{out}/c"), "txns")
+    events = deliveries["events"]
+    _two_deliveries(spark, deliveries, lambda s: live.stream_account_balances(s, events, f"{out}/o", f"{out}/c"), "txns")
     got = spark_rows(live.Snapshots(f"{out}/o").current(spark))
-    want = spark_rows(ledger.account_balances(events, cleaning.clean_event_txns(rounds["raw"])))
+    want = spark_rows(ledger.account_balances(events, cleaning.clean_event_txns(deliveries["raw"])))
     assert got == want, diff(got, want)
 
 
-def test_daily_cashflow_stream_equals_batch(spark, rounds):
+def test_daily_cashflow_stream_equals_batch(spark, deliveries):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    events = rounds["events"]
-    _two_rounds(spark, rounds, lambda s: live.stream_daily_cashflow(s, events, f"{out}/o", f"{out}/c"), "txns")
+    events = deliveries["events"]
+    _two_deliveries(spark, deliveries, lambda s: live.stream_daily_cashflow(s, events, f"{out}/o", f"{out}/c"), "txns")
     got = spark_rows(live.Snapshots(f"{out}/o").current(spark))
-    want = spark_rows(ledger.event_daily_cashflow(events, cleaning.clean_event_txns(rounds["raw"])))
+    want = spark_rows(ledger.event_daily_cashflow(events, cleaning.clean_event_txns(deliveries["raw"])))
     assert got == want, diff(got, want)
 
 
-def test_latest_stream_equals_batch(spark, rounds):
+def test_latest_stream_equals_batch(spark, deliveries):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _two_rounds(spark, rounds, lambda s: live.stream_latest_transactions(s, f"{out}/o", f"{out}/c"), "txns")
+    _two_deliveries(spark, deliveries, lambda s: live.stream_latest_transactions(s, f"{out}/o", f"{out}/c"), "txns")
     got = spark_rows(live.Snapshots(f"{out}/o").current(spark))
-    want = spark_rows(ledger.latest_transactions(cleaning.clean_event_txns(rounds["raw"])))
+    want = spark_rows(ledger.latest_transactions(cleaning.clean_event_txns(deliveries["raw"])))
     assert got == want, diff(got, want)
 
 
-def test_ingest_stream_counts_copies_once(spark, rounds):
+def test_ingest_stream_counts_copies_once(spark, deliveries):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _two_rounds(spark, rounds, lambda s: live.stream_ledger_ingest(s, f"{out}/o", f"{out}/c"), "txns")
+    _two_deliveries(spark, deliveries, lambda s: live.stream_ledger_ingest(s, f"{out}/o", f"{out}/c"), "txns")
     got = spark_rows(spark.read.parquet(f"{out}/o"))
-    want = spark_rows(cleaning.clean_event_txns(rounds["raw"]))
+    want = spark_rows(cleaning.clean_event_txns(deliveries["raw"]))
     assert got == want, diff(got, want)
 
 
-def test_posting_stream_equals_batch(spark, rounds):
+def test_posting_stream_equals_batch(spark, deliveries):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    events = rounds["events"]
-    _two_rounds(spark, rounds, lambda s: live.stream_post_transactions(s, events, f"{out}/o", f"{out}/c"), "requests")
+    events = deliveries["events"]
+    _two_deliveries(spark, deliveries, lambda s: live.stream_post_transactions(s, events, f"{out}/o", f"{out}/c"), "requests")
     got = spark_rows(spark.read.parquet(f"{out}/o/decisions").drop("batch"))
-    want = spark_rows(event_ops.post_transactions(rounds["requests"], events))
+    want = spark_rows(event_ops.post_transactions(deliveries["requests"], events))
     assert got == want, diff(got, want)
     appended = spark.read.parquet(f"{out}/o/ledger")
     assert appended.count() == appended.select("txn_id").distinct().count()
