@@ -77,10 +77,14 @@ def drop_redelivered(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def clean_event_list(raw: DataFrame) -> DataFrame:
-    """The event sheet as a typed table; an event id may still repeat."""
+def clean_event_list(raw: DataFrame, distinct: bool = True) -> DataFrame:
+    """The event sheet as a typed table; an event id may still repeat.
+
+    ``distinct=False`` skips counting identical rows once, for callers that take
+    one row per event id anyway.
+    """
     duration = strip("duration")
-    return raw.select(
+    typed = raw.select(
         F.col("sheet_row").alias("row_id"),
         "event_id",
         sheet_ts("timestamp").alias("timestamp"),
@@ -93,7 +97,8 @@ def clean_event_list(raw: DataFrame) -> DataFrame:
         F.when(duration.rlike(r"^-?[0-9]+$"), duration.try_cast("int")).alias("duration"),
         split_list("account_types", drop_empty=True).alias("account_types"),
         "status",
-    ).distinct()
+    )
+    return typed.distinct() if distinct else typed
 
 
 LEDGER_COLUMNS = (

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sewaflow.functions.joins import substring_matches
 from sewaflow.functions.parse import MONEY, split_list, strip
 from sewaflow.functions.positions import with_positions
+from sewaflow.sources.tables import ensure_checkpoint_dir
 from sewaflow.operators.ledger import first_rows
 from sewaflow.operators.receivables import pad3
 
@@ -188,8 +189,14 @@ def create_quotations(
         ("bad_duration", ~length.isin(*RENTAL_LENGTHS)),
         ("unavailable", ~F.coalesce(F.col("_all_free"), F.lit(False))),
     ])
-    decided = requests.join(free, "request_id", "left").withColumn("reason", reason).withColumn(
-        "accepted", F.col("reason").isNull()
+    ensure_checkpoint_dir(requests.sparkSession)
+    # Numbering, pricing and conflict checks all read the decisions; checkpointing
+    # them computes the availability check once and fixes what was decided.
+    decided = (
+        requests.join(free, "request_id", "left")
+        .withColumn("reason", reason)
+        .withColumn("accepted", F.col("reason").isNull())
+        .checkpoint(eager=True)
     )
     accepted = decided.where("accepted")
     numbers = assign_document_numbers(accepted, orders)
@@ -299,7 +306,9 @@ def confirm_quotations(confirms: DataFrame, orders: DataFrame, invoices: DataFra
         .groupBy("request_id")
         .agg(F.bool_and(F.coalesce(F.col("_ok"), F.lit(False))).alias("_all_listed"))
     )
-    j = j.join(listed, "request_id", "left")
+    ensure_checkpoint_dir(confirms.sparkSession)
+    # The stored-row lookups feed the catalogue check and the decision; computed once.
+    j = j.join(listed, "request_id", "left").checkpoint(eager=True)
     checks = [
         ("unknown", F.col("_matched").isNull() | F.col("_inv").isNull()),
         ("not_quotation", ~F.col("_s_status").eqNullSafe("Quotation")),

@@ -39,6 +39,12 @@ class Exports:
 
     @cached_property
     def events(self) -> DataFrame:
+        """Typed events as listed; reports resolve one row per event id themselves."""
+        return cleaning.clean_event_list(self.raw("event_list"), distinct=False)
+
+    @cached_property
+    def event_table(self) -> DataFrame:
+        """The typed event table, identical rows counted once."""
         return cleaning.clean_event_list(self.raw("event_list"))
 
     @cached_property

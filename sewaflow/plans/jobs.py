@@ -36,7 +36,7 @@ def clean_stock_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_event_list(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Exports(spark, source_dir).events
+    return Exports(spark, source_dir).event_table
 
 
 def clean_event_txns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,7 +226,7 @@ def order_invoice_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def active_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ledger.active_events(Exports(spark, source_dir).events)
+    return ledger.active_events(Exports(spark, source_dir).event_table)
 
 
 def signed_ledger(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def refresh_all_reports(
         "clean_invoice_list": x.invoices,
         "clean_order_list": x.orders,
         "clean_stock_list": x.stock,
-        "clean_event_list": x.events,
+        "clean_event_list": x.event_table,
         "clean_event_txns": x.postings,
     }
     partition_by = {"clean_invoice_list": "delivery_month", "clean_event_txns": "business_month"}
