@@ -9,12 +9,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sewaflow.sources.tables import ensure_checkpoint_dir
-
 
 
 # Token the CSV parser gives a quoted empty cell, so it is not confused with an
@@ -47,39 +45,50 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return _unmark(df, df.columns)
 
 
-def scan_header_offset(spark: SparkSession, path: str, header_row: int = 7, max_width: int = 256) -> DataFrame:
+def _records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
+    raw = _csv(spark, False, schema).csv(path).select("*", F.col("_metadata.file_path").alias("_file"))
+    return raw.withColumn("_mono", F.monotonically_increasing_id())
+
+
+def scan_header_offset(spark: SparkSession, path: str, header_row: int = 7, max_width: int = 4096) -> DataFrame:
     """CSV exports whose header is record ``header_row`` of each file, after a preamble.
 
     Returns the header's columns as text plus ``row_id``, the 1-based position
     of each data record among all data records with files taken in name
-    order. Records are counted per file (one file is one task); the per-file
-    counts, one row per file, then give each file's offset. The numbered
-    records are checkpointed, so the header, the counts and the rows all come
-    from one parse of the files.
+    order. A file is never split (quoted fields may hold line breaks), so its
+    records are read in order by one task and carry consecutive
+    ``monotonically_increasing_id`` values: a record's number in its file is
+    its id minus the file's first id, found by a per-file aggregate (one row
+    per file) instead of a window that would sort every record. Those ids
+    depend only on the file listing and the read options, so they are the
+    same in every pass (file ranges, header, data) and when a lost task is
+    recomputed. Each pass parses only the columns it selects, and the parse
+    width is fitted to the header, so wide preamble records cost nothing.
     """
-    wide = StructType([StructField(f"_c{i}", StringType()) for i in range(max_width)])
-    raw = _csv(spark, False, wide).csv(path).select("*", F.col("_metadata.file_path").alias("_file"))
-    raw = raw.withColumn("_mono", F.monotonically_increasing_id())
-    rec = raw.withColumn("_rec", F.row_number().over(Window.partitionBy("_file").orderBy("_mono")))
-    ensure_checkpoint_dir(spark)
-    rec = rec.checkpoint(eager=True)
-    files = sorted(r["_file"] for r in rec.select("_file").distinct().collect())
+    stats = _records(spark, path, 1).groupBy("_file").agg(F.min("_mono").alias("_first"), F.count("*").alias("_n"))
+    files = sorted((r["_file"], r["_first"], r["_n"]) for r in stats.collect())
     if not files:
         return spark.createDataFrame([], "row_id long")
-    first = rec.where((F.col("_file") == files[0]) & (F.col("_rec") == header_row)).collect()
-    header = [h for h in first[0][:max_width]]
-    names = [h for h in header if h is not None and h != _QUOTED_EMPTY]
-    counts = dict(
-        (r["_file"], r["n"])
-        for r in rec.where(F.col("_rec") > header_row).groupBy("_file").agg(F.count("*").alias("n")).collect()
-    )
+    name0, first0, _ = files[0]
+    width = 64
+    while True:
+        rec = _records(spark, path, width)
+        head = rec.where((F.col("_file") == name0) & (F.col("_mono") == first0 + header_row - 1)).collect()
+        cells = list(head[0][:width]) if head else []
+        if not cells or cells[-1] is None or width >= max_width:
+            break
+        width *= 2
+    named = [(i, h) for i, h in enumerate(cells) if h is not None and h != _QUOTED_EMPTY]
+    names = [h for _, h in named]
     offsets, running = [], 0
-    for f in files:
-        offsets.append((f, running))
-        running += counts.get(f, 0)
-    table = spark.createDataFrame(offsets, "_file string, _offset long")
-    data = rec.where(F.col("_rec") > header_row).join(F.broadcast(table), "_file")
-    cols = [F.col(f"_c{i}").alias(n) for i, n in enumerate(names)]
+    for name, first, n in files:
+        offsets.append((name, first, running))
+        running += max(n - header_row, 0)
+    table = spark.createDataFrame(offsets, "_file string, _first long, _offset long")
+    numbered = rec.join(F.broadcast(table), "_file").withColumn("_rec", F.col("_mono") - F.col("_first") + 1)
+    data = numbered.where(F.col("_rec") > header_row)
+    cols = [F.col(f"_c{i}").alias(h) for i, h in named]
     out = data.select((F.col("_offset") + F.col("_rec") - header_row).alias("row_id"), *cols)
     return _unmark(out, names)
 

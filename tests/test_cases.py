@@ -201,3 +201,18 @@ def test_positions_are_consecutive_within_groups(spark):
     for rows in by_group.values():
         rows.sort()
         assert [p for _, p in rows] == list(range(1, len(rows) + 1))
+
+
+def test_header_offset_reader_numbers_records_across_files(spark, tmp_path):
+    from sewaflow.sources.sheets import scan_header_offset
+
+    # Made-up exports: a preamble with a quoted line break and extra commas, a blank header cell.
+    preamble = ['"Export"', "a,b,c,d,e,f,g", '"note\nmore"', ",,", "x", "---"]
+    files = {
+        "part-1.csv": ["k,,v", '"1","skip","a"', '"2",,""'],
+        "part-2.csv": ["k,,v", '"3","skip","line\nbreak"'],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(preamble + lines) + "\n")
+    rows = scan_header_offset(spark, str(tmp_path)).orderBy("row_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "1", "a"), (2, "2", ""), (3, "3", "line\nbreak")]
