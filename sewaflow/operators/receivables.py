@@ -15,7 +15,8 @@ from sewaflow.functions.parse import strip
 
 
 def _ts(value: dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    """A wall-clock literal, independent of the Python and session time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def _for(df: DataFrame, salesperson: str | None) -> DataFrame:
