@@ -216,3 +216,34 @@ def test_header_offset_reader_numbers_records_across_files(spark, tmp_path):
         (tmp_path / name).write_text("\n".join(preamble + lines) + "\n")
     rows = scan_header_offset(spark, str(tmp_path)).orderBy("row_id").collect()
     assert [tuple(r) for r in rows] == [(1, "1", "a"), (2, "2", ""), (3, "3", "line\nbreak")]
+
+
+def test_grid_reader_names_blank_and_repeated_headers(spark):
+    from sewaflow.sources.sheets import scan_sheet_grid
+
+    grid = spark.createDataFrame(
+        [(1, ["id", "", "total", "total", None]), (2, ["a", "x", "1", "2", None]), (3, ["b", None, None, "4"])],
+        "row_no long, cells array<string>",
+    )
+    out = scan_sheet_grid(grid)
+    assert out.columns == ["row_id", "id", "_col_1", "total", "_col_4"]
+    assert [tuple(r) for r in out.orderBy("row_id").collect()] == [(2, "a", "x", "2", ""), (3, "b", "", "4", "")]
+
+
+def test_append_by_header_continues_rows_and_warns_once(spark, caplog):
+    import logging
+
+    from sewaflow.sources.sinks import append_by_header
+
+    # Made-up sheet rows and form rows.
+    target = spark.createDataFrame([("t1", "5.00", 7), ("t2", None, 9)], "txn_id string, amount string, sheet_row long")
+    rows = spark.createDataFrame(
+        [(12, Decimal("1.50"), "x"), (11, Decimal("2.00"), "y")], "request_id long, amount decimal(18,2), note string"
+    )
+    with caplog.at_level(logging.WARNING, logger="sewaflow"):
+        combined, dropped = append_by_header(rows, target)
+    assert dropped == ["request_id", "note"]
+    assert sum("drops columns" in m for m in caplog.messages) == 1
+    assert sorted((tuple(r) for r in combined.collect()), key=lambda r: r[2]) == [
+        ("t1", "5.00", 7), ("t2", None, 9), (None, "2.00", 10), (None, "1.50", 11)
+    ]
