@@ -34,6 +34,7 @@ def _counts(spark: SparkSession, pub: Publication, label: str) -> DataFrame:
 def write_sales_dashboard(pub: Publication, rentals: DataFrame, as_of: dt.datetime, prefix: str = "") -> None:
     """Write the KPI row and six reports from one typed rentals input, persisted once."""
     shared = rentals.select(*_DASHBOARD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    shared.count()
     monthly = sales.salesperson_monthly(shared)
     reports = {
         "dashboard_kpis": sales.dashboard_kpis(shared, as_of),
@@ -44,8 +45,7 @@ def write_sales_dashboard(pub: Publication, rentals: DataFrame, as_of: dt.dateti
         "outstanding_invoices": sales.outstanding_invoices(shared),
         "monthly_revenue": sales.monthly_revenue(shared),
     }
-    for name, df in reports.items():
-        pub.write(prefix + name, df)
+    pub.write_many({prefix + name: df for name, df in reports.items()})
     shared.unpersist()
 
 
@@ -61,8 +61,8 @@ def write_event_cash_report(pub: Publication, events: DataFrame, postings: DataF
     """Write daily flow, balances, totals and latest postings from one scan of the ledger."""
     parts = ledger.cash_report_parts(events, postings)
     base = parts.pop("_base")
-    for name, df in parts.items():
-        pub.write(prefix + name, df)
+    base.count()
+    pub.write_many({prefix + name: df for name, df in parts.items()})
     base.unpersist()
     return pub.written[prefix + "event_totals"]
 
@@ -84,8 +84,7 @@ def write_worklists(
         "pending_payment": receivables.invoices_pending_payment(invoices, as_of),
         "open_quotation": receivables.open_quotations(orders, as_of),
     }
-    for name, df in lists.items():
-        pub.write(prefix + name, df)
+    pub.write_many({prefix + name: df for name, df in lists.items()})
     return receivables.salesperson_worklists(invoices, orders, as_of)
 
 
@@ -121,13 +120,15 @@ def refresh_all_reports(
     }
     partition_by = {"clean_invoice_list": "delivery_month", "clean_event_txns": "business_month"}
     month_of = {"delivery_month": "delivery_date", "business_month": "date"}
+    landing = {}
     for name, df in typed.items():
         part = partition_by.get(name)
         if part:
             # Month folders let reports that read a few days skip the rest of the table; a range
             # partition on (month, row) spreads a busy month over several tasks, in sheet order.
             df = df.withColumn(part, F.date_format(month_of[part], "yyyy-MM")).repartitionByRange(part, "row_id")
-        pub.write(name, df, [part] if part else None)
+        landing[name] = (df, [part]) if part else df
+    pub.write_many(landing)
     t = {
         name: spark.read.parquet(path).drop(*partition_by.values()) if name in partition_by else spark.read.parquet(path)
         for name, path in pub.written.items()
@@ -156,8 +157,8 @@ def refresh_all_reports(
         "public_calendar": calendars.public_calendar(dated),
         "month_grid": calendars.month_grid(dated, rentals, as_of),
     }
-    for name, df in reports.items():
-        counts[name] = spark.read.parquet(pub.write(name, df)).count()
+    for name, path in pub.write_many(reports).items():
+        counts[name] = spark.read.parquet(path).count()
 
     totals = write_event_cash_report(pub, events, postings, prefix="event_cash_report/")
     counts["event_cash_report"] = spark.read.parquet(totals).count()

@@ -66,8 +66,10 @@ def confirm_quotations(spark: SparkSession, source_dir: str, out_dir: str | None
 def _snapshots(spark: SparkSession, out: str, x: Exports, confirms: DataFrame, decided: DataFrame) -> dict[str, str]:
     """New snapshots of both document sheets, published together under ``{out}/snapshots``."""
     pub = Publication(spark, f"{out}/snapshots")
-    for name, raw in (("order_book", x.raw("order_list")), ("invoices", x.raw("invoice_list"))):
-        pub.write(name, order_ops.update_by_key(confirms, raw, decided))
+    pub.write_many({
+        name: order_ops.update_by_key(confirms, raw, decided)
+        for name, raw in (("order_book", x.raw("order_list")), ("invoices", x.raw("invoice_list")))
+    })
     pub.commit()
     return pub.written
 

@@ -83,6 +83,23 @@ class Publication:
         self.written[name] = path
         return path
 
+    def write_many(self, tables: dict, workers: int = 4) -> dict[str, str]:
+        """Write independent tables as concurrent Spark jobs; returns their paths.
+
+        Values are DataFrames, or (DataFrame, partition columns) pairs.
+
+        Small report tables leave most of a cluster idle one at a time; submitting
+        them together lets the scheduler run their stages side by side.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+            futures = {
+                name: pool.submit(self.write, name, *(value if isinstance(value, tuple) else (value,)))
+                for name, value in tables.items()
+            }
+            return {name: f.result() for name, f in futures.items()}
+
     def commit(self) -> None:
         write_text(self.spark, f"{self.root}/CURRENT", self.version)
 
