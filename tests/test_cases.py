@@ -247,3 +247,21 @@ def test_append_by_header_continues_rows_and_warns_once(spark, caplog):
     assert sorted((tuple(r) for r in combined.collect()), key=lambda r: r[2]) == [
         ("t1", "5.00", 7), ("t2", None, 9), (None, "2.00", 10), (None, "1.50", 11)
     ]
+
+
+def test_gram_join_matches_broadcast_join(spark, data_root):
+    from sewaflow.functions.joins import substring_matches
+
+    texts = spark.createDataFrame(
+        [(1, "POOL 10 , SLIDE"), (2, "XL"), (3, ""), (4, "AB SLIDE XL"), (5, "PO")], "id long, item string"
+    )
+    names = spark.createDataFrame([("POOL 1",), ("POOL 10",), ("SLIDE",), ("XL",), ("PO",), ("A",)], "name string")
+
+    def pairs(max_rows):
+        out = substring_matches(texts, "item", names, "name", max_rows=max_rows)
+        return sorted((r[0], r[1]) for r in out.select("t.id", "n.name").collect())
+
+    assert pairs(1) == pairs(1000) == [
+        (1, "PO"), (1, "POOL 1"), (1, "POOL 10"), (1, "SLIDE"), (2, "XL"),
+        (4, "A"), (4, "SLIDE"), (4, "XL"), (5, "PO"),
+    ]
