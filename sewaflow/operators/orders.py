@@ -110,14 +110,23 @@ def assign_document_numbers(requests: DataFrame, orders: DataFrame) -> DataFrame
     return j.select("request_id", number("Q-").alias("quotation_num"), number("R-").alias("invoice_num"))
 
 
-def _stored_first(orders: DataFrame) -> DataFrame:
+def _stored_first(orders: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """The first stored row per stripped document number.
+
+    With ``requests``, only the numbers the requests name are resolved: the
+    stored history is semi-joined to the batch's keys before the per-key
+    aggregate, so a small batch never aggregates the whole order book.
+    """
     keyed = orders.withColumn("_key", strip("quotation_num")).where(F.col("_key").isNotNull())
+    if requests is not None:
+        keys = requests.select(strip("quotation_num").alias("_key")).where(F.col("_key").isNotNull()).distinct()
+        keyed = keyed.join(keys, "_key", "left_semi")
     return first_rows(keyed, ["_key"])
 
 
 def reprice_orders(confirms: DataFrame, orders: DataFrame) -> DataFrame:
     """Subtotal and total from edited prices, else stored ones, else 0; tax carried over."""
-    stored = _stored_first(orders).select(
+    stored = _stored_first(orders, confirms).select(
         "_key", *[F.col(c).alias(f"_s_{c}") for c in ("harga_1", "harga_2", "harga_3", "tax")],
         F.lit(True).alias("_matched"),
     )
@@ -276,7 +285,7 @@ def _confirm_items() -> Column:
 
 def confirm_quotations(confirms: DataFrame, orders: DataFrame, invoices: DataFrame, stock: DataFrame) -> DataFrame:
     """Decide and reprice confirmations; the earliest valid request per document wins."""
-    stored = _stored_first(orders)
+    stored = _stored_first(orders, confirms)
     branches = stock.select(F.col("branch").alias("_rb")).distinct()
     fallback = stock.select(F.min("branch")).scalar()
     s = stored.select(
@@ -291,7 +300,13 @@ def confirm_quotations(confirms: DataFrame, orders: DataFrame, invoices: DataFra
         F.lit(True).alias("_matched"),
     ).join(branches, F.col("_s_branch") == F.col("_rb"), "left")
     s = s.withColumn("_rbranch", F.when(F.col("_rb").isNotNull(), F.col("_s_branch")).otherwise(fallback)).drop("_rb")
-    in_invoices = invoices.select(strip("quotation_num").alias("_key")).distinct().withColumn("_inv", F.lit(True))
+    wanted = confirms.select(strip("quotation_num").alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    in_invoices = (
+        invoices.select(strip("quotation_num").alias("_key"))
+        .join(wanted, "_key", "left_semi")
+        .distinct()
+        .withColumn("_inv", F.lit(True))
+    )
     j = (
         confirms.withColumn("_key", strip("quotation_num"))
         .join(s, "_key", "left")
@@ -351,8 +366,13 @@ def update_by_key(
     ok = decisions.where("accepted").select(
         "request_id", *[F.col(c).alias(f"_r_{c}") for c in ("subtotal", "tax", "total")]
     ).join(confirms, "request_id")
-    key = strip("quotation_num")
-    firsts = orders_raw.where(key.isNotNull()).groupBy(key.alias("_key")).agg(F.min("sheet_row").alias("_first"))
+    keys = ok.select(strip("quotation_num").alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    firsts = (
+        orders_raw.select(strip("quotation_num").alias("_key"), "sheet_row")
+        .join(keys, "_key", "left_semi")
+        .groupBy("_key")
+        .agg(F.min("sheet_row").alias("_first"))
+    )
     upd = ok.withColumn("_key", strip("quotation_num")).join(firsts, "_key").select(
         F.col("_first").alias("sheet_row"),
         F.col("requested_at").alias("_u_doc_date"),
