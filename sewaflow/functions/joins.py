@@ -25,15 +25,6 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it is provably small, else unchanged.
-
-    Without the hint Spark plans a shuffle join, and adaptive execution may
-    still broadcast at run time if the side turns out small.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def substring_matches(
     texts: DataFrame,
     text_col: str,
