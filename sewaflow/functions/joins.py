@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that a job broadcasts to every task.
 BROADCAST_ROWS = 200_000
+# Most names a keyless substring join tests against every text one by one; a
+# larger catalogue is matched through the gram equi-join instead.
+NESTED_LOOP_NAMES = 1_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
@@ -31,15 +34,16 @@ def substring_matches(
     names: DataFrame,
     name_col: str,
     keys: tuple[str, ...] = (),
-    max_rows: int = BROADCAST_ROWS,
+    max_rows: int = NESTED_LOOP_NAMES,
 ) -> DataFrame:
     """Pairs of a text row and a name that occurs in its text.
 
     The result has the columns of ``texts`` aliased ``t`` and of ``names``
     aliased ``n``. With equality ``keys`` shared by both sides the join is a
-    hash join on the keys with the substring test as a residual. Without keys,
-    a catalogue that fits the broadcast bound is sent to every task; a larger
-    one is joined on three-character grams: a name can only occur in a text
+    hash join on the keys with the substring test as a residual; Spark picks
+    broadcast or shuffle by size. Without keys, a catalogue of at most
+    ``max_rows`` names is sent to every task and each text is tested against
+    each name; a larger one is joined on three-character grams: a name can only occur in a text
     that holds the name's first three characters, so texts are exploded into
     their distinct grams and equi-joined on them before the substring test.
     Names shorter than three characters are few and are broadcast on their own.
