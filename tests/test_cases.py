@@ -265,3 +265,12 @@ def test_gram_join_matches_broadcast_join(spark, data_root):
         (1, "PO"), (1, "POOL 1"), (1, "POOL 10"), (1, "SLIDE"), (2, "XL"),
         (4, "A"), (4, "SLIDE"), (4, "XL"), (5, "PO"),
     ]
+
+
+def test_csv_reader_tells_empty_text_from_missing(spark, tmp_path):
+    from sewaflow.sources.sheets import scan_csv
+
+    # A made-up export: quoted empty text, an empty cell, a quoted line break, doubled quotes, edge spaces.
+    (tmp_path / "export.csv").write_text('name,note,code\n"A","","x"\n"B",,"y"\n"C","two\nlines","say ""hi"""\n" D ","x ","z"\n')
+    rows = sorted(tuple(r) for r in scan_csv(spark, str(tmp_path)).collect())
+    assert rows == [(" D ", "x ", "z"), ("A", "", "x"), ("B", None, "y"), ("C", "two\nlines", 'say "hi"')]
