@@ -116,3 +116,19 @@ def test_rerun_adds_nothing_twice(spark, data_root, job, table):
     first = job(spark, f"{data_root}/sf0.001", out_dir=out).where("accepted").count()
     job(spark, f"{data_root}/sf0.001", out_dir=out)
     assert spark.read.parquet(f"{out}/{table}").count() == first
+
+
+def test_refresh_publishes_one_complete_version(spark, data_root):
+    import os
+
+    from sewaflow.plans import reports
+    from sewaflow.sources.sinks import read_text
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    counts = {r.output: r.rows for r in reports.refresh_all_reports(spark, f"{data_root}/sf0.001", out_dir=out).collect()}
+    version = read_text(spark, f"{out}/CURRENT").strip()
+    root = f"{out}/v={version}"
+    months = [d for d in os.listdir(f"{root}/clean_invoice_list") if d.startswith("delivery_month=")]
+    assert months and spark.read.parquet(f"{root}/clean_invoice_list").count() == counts["clean_invoice_list"]
+    assert spark.read.parquet(f"{root}/availability_summary").count() == counts["availability_summary"]
+    assert {f for f in os.listdir(out) if not f.endswith(".crc")} == {"CURRENT", f"v={version}"}
