@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sewaflow.llm.passages import remove_repeated_passages
+from sewaflow.llm.simhash import near_duplicates
 from sewaflow.llm.substrings import remove_repeated_substrings
 from sewaflow.llm.tables import read_table
+from sewaflow.llm.vectors import near_vectors
 
 
 def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -20,3 +22,16 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each document keeps once 50-word passages that an earlier document holds are gone."""
     out = remove_repeated_passages(read_table(spark, source_dir, "documents"))
     return out.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's fingerprint and the group of documents whose fingerprints nearly agree."""
+    found = near_duplicates(read_table(spark, source_dir, "documents"), words=3, bits=3)
+    mark = F.lower(F.lpad(F.hex("simhash"), 16, "0"))
+    return found.select("doc_id", mark.alias("fingerprint"), "component_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's number of near-equal ones, its group, and whether it stands for the group."""
+    found = near_vectors(read_table(spark, source_dir, "embeddings"), cosine=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
