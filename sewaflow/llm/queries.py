@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sewaflow.llm.html import extract_text
+from sewaflow.llm.mixing import mix_sources
 from sewaflow.llm.passages import remove_repeated_passages
 from sewaflow.llm.simhash import near_duplicates
 from sewaflow.llm.substrings import remove_repeated_substrings
 from sewaflow.llm.tables import read_table
+from sewaflow.llm.tokens import commit_changes, token_totals
 from sewaflow.llm.vectors import near_vectors
+from sewaflow.sources.tables import new_run_dir
 
 
 def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,3 +41,25 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each embedding's number of near-equal ones, its group, and whether it stands for the group."""
     found = near_vectors(read_table(spark, source_dir, "embeddings"), cosine=0.95)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources, weighted 1, 2, 3 in turn, takes."""
+    found = mix_sources(read_table(spark, source_dir, "documents"))
+    return found.withColumn("taken", F.col("copies") * F.col("size")).drop("copies")
+
+
+def corpus_tokens(spark: SparkSession, source_dir: str, root: str | None = None, batch: str = "documents") -> DataFrame:
+    """Token totals per source and language once all documents are committed as one batch.
+
+    With a lasting ``root`` the totals grow batch by batch, and a batch counts once.
+    """
+    root = root or new_run_dir(spark, "token-totals")
+    arrived = read_table(spark, source_dir, "documents").withColumn("sign", F.lit(1))
+    commit_changes(arrived, root, batch, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return token_totals(spark, root)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_text(read_table(spark, source_dir, "pages"))
