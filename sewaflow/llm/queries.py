@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from sewaflow.llm.html import extract_text
 from sewaflow.llm.mixing import mix_sources
 from sewaflow.llm.passages import remove_repeated_passages
+from sewaflow.llm.quality import fit_quality, score_quality
 from sewaflow.llm.simhash import near_duplicates
 from sewaflow.llm.substrings import remove_repeated_substrings
 from sewaflow.llm.tables import read_table
 from sewaflow.llm.tokens import commit_changes, token_totals
+from sewaflow.llm.toxicity import fit_toxicity, score_toxicity
 from sewaflow.llm.vectors import near_vectors
 from sewaflow.sources.tables import new_run_dir
 
@@ -63,3 +65,27 @@ def corpus_tokens(spark: SparkSession, source_dir: str, root: str | None = None,
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article text of every web page."""
     return extract_text(read_table(spark, source_dir, "pages"))
+
+
+def _held_out():
+    """Whether a document's label is kept for testing: one in three, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """``doc_id`` and ``label`` of the labelled documents that may be learned from."""
+    return read_table(spark, source_dir, "labels").where(~_held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is a good one, judged by its text alone."""
+    docs = read_table(spark, source_dir, "documents")
+    scored = score_quality(docs, fit_quality(docs, training_labels(spark, source_dir, "quality")))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic, judged by its text alone."""
+    docs = read_table(spark, source_dir, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, source_dir, "toxic")))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
