@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sewaflow.llm.contamination import find_contamination
 from sewaflow.llm.html import extract_text
 from sewaflow.llm.mixing import mix_sources
 from sewaflow.llm.passages import remove_repeated_passages
@@ -89,3 +90,13 @@ def document_toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, source_dir, "toxic")))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents hold 13-word passages of benchmark items, and whether in a twentieth of their words."""
+    found = find_contamination(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+    )
