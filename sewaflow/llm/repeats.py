@@ -164,13 +164,13 @@ def repeated_windows(docs: DataFrame, items: Coder, length: int, gram: int, with
         F.max("known").over(everywhere).alias("_known"),
     )
     runs_left = compared.withColumn("repeated", _beaten(F.col("_first"), within)).where("repeated or _differ or _known")
-    marked = stored(
-        docs.select("doc_id", "text").join(_per_document(runs_left), "doc_id", "left"), "repeated-runs"
-    )
+    marks = stored(_per_document(runs_left), "repeated-runs")
+    marked = stored(docs.select("doc_id", "text").join(marks, "doc_id", "left"), "marked-documents")
     edges = marked.where(F.exists("marks", lambda m: ~m["repeated"]))
     single = edges.mapInArrow(_window_rows(items, length, within), _WINDOW)
     settled = single.withColumn("_first", F.min(at).over(Window.partitionBy("key")))
-    found = _per_document(settled.withColumn("repeated", _beaten(F.col("_first"), within)).where("repeated"))
+    beaten = settled.withColumn("repeated", _beaten(F.col("_first"), within)).where("repeated")
+    found = stored(_per_document(beaten), "repeated-windows")
     whole = F.filter("marks", lambda m: m["repeated"])
     nothing = F.array().cast(marked.schema["marks"].dataType)
     some = (
