@@ -73,11 +73,11 @@ def fit_quality(
     known = labelled_sample(docs, labels, sample).withColumn("text", F.col("text").cast("binary"))
     rows = known.mapInArrow(_feature_rows, "features array<double>, label int").orderBy("label", "features").collect()
     label = np.array([r["label"] for r in rows], int)
-    x = np.array([r["features"] for r in rows], float).reshape(len(rows), -1)
     good, bad = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
     if not len(good) or not len(bad):
         size = len(features(b""))
         return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), 1.0 if len(bad) else -1.0)
+    x = np.array([r["features"] for r in rows], float)
     centre, spread = x.mean(0), x.std(0) + 1e-6
     x = (x - centre) / spread
     draw = np.random.default_rng(seed)

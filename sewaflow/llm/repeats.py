@@ -67,9 +67,9 @@ def _run_rows(items: Coder, length: int, gram: int, within: bool):
                 r = runs(codes, sizes, length, gram)
                 doc_id = ids[part][r.doc]
                 repeated = _earlier(r.cover, doc_id, r.first, within)
-                # Of the runs around one piece, one meets other batches by the piece. The
-                # rest are known to be repeats in part and meet others by all they cover.
-                order = np.lexsort((r.cover, r.piece))
+                # Of the unsettled runs around one piece, one meets other batches by the piece.
+                # The rest are known to be repeats in part and meet others by all they cover.
+                order = np.lexsort((r.cover, repeated, r.piece))
                 fresh = np.ones(len(order), bool)
                 fresh[1:] = r.piece[order][1:] != r.piece[order][:-1]
                 lone, known = np.zeros(len(order), bool), np.ones(len(order), bool)
