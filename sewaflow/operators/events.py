@@ -80,6 +80,7 @@ def event_rows(requests: DataFrame, decisions: DataFrame) -> DataFrame:
     """Event sheet rows (text) of accepted registrations."""
     a = decisions.where("accepted").join(requests, "request_id")
     return a.select(
+        "request_id",
         "event_id",
         F.date_format("requested_at", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
         "created_by", "event_name", "job_number", "event_type",
@@ -157,6 +158,7 @@ def posting_rows(requests: DataFrame, decisions: DataFrame) -> DataFrame:
     """Ledger rows (text, as the posting log stores them) of accepted postings."""
     a = decisions.where("accepted").join(requests.drop("date"), "request_id")
     return a.select(
+        "request_id",
         "txn_id",
         F.date_format("requested_at", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
         "event_id",

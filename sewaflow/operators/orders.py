@@ -250,7 +250,7 @@ def quotation_rows(requests: DataFrame, decisions: DataFrame, for_invoices: bool
         return c.cast("string")
 
     cols = [
-        F.col("quotation_num"), F.col("invoice_num"),
+        F.col("request_id"), F.col("quotation_num"), F.col("invoice_num"),
         F.date_format("requested_at", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
         F.lit("Quotation").alias("type_status"), F.col("salesperson"), F.col("branch"),
         F.col("nama_pelanggan"), F.col("nama_tempat"),

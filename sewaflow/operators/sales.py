@@ -100,11 +100,12 @@ def salesperson_pivot(monthly: DataFrame, salespeople: list[str] | None = None)
     named = monthly.where(F.col("salesperson").isNotNull())
     if salespeople is None:
         salespeople = [r[0] for r in named.select("salesperson").distinct().orderBy("salesperson").collect()]
-    wide = named.groupBy("month").pivot("salesperson", salespeople).agg(F.first("sales"))
-    filled = wide.select(
-        "month", *[F.coalesce(F.col(f"`{s}`"), F.lit(0).cast(_SUM)).alias(s) for s in salespeople]
-    )
-    return filled.orderBy("month")
+    # Values are picked by comparison, not by column name, so names that differ only in case stay apart.
+    columns = [
+        F.coalesce(F.max(F.when(F.col("salesperson") == F.lit(s), F.col("sales"))), F.lit(0).cast(_SUM)).alias(s)
+        for s in salespeople
+    ]
+    return named.groupBy("month").agg(F.count("*").alias("_n"), *columns).drop("_n").orderBy("month")
 
 
 def monthly_revenue(rentals: DataFrame) -> DataFrame:

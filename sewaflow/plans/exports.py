@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sewaflow.operators import cleaning, sales
+from sewaflow.sources.sinks import path_exists
 from sewaflow.sources.tables import read_table
 
 # The report clock and the availability week the standard jobs run for.
@@ -16,14 +17,22 @@ REPORT_WEEK = (dt.date(2026, 3, 10), dt.date(2026, 3, 16))
 
 
 class Exports:
-    """Raw and typed tables of one export folder; each is built lazily once."""
+    """Raw and typed tables of one export folder; each is built lazily once.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    With ``additions``, the output folder of the jobs that quote, register and post, every
+    sheet is read with the rows that those jobs have appended to it.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, additions: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.additions = additions.rstrip("/") if additions else None
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+        table = read_table(self.spark, self.source_dir, name)
+        if self.additions and path_exists(self.spark, f"{self.additions}/{name}"):
+            table = table.unionByName(self.spark.read.parquet(f"{self.additions}/{name}").select(table.columns))
+        return table
 
     @cached_property
     def invoices(self) -> DataFrame:

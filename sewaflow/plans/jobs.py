@@ -10,42 +10,51 @@ folder and return what they wrote. Reports use the standard report clock
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sewaflow.operators import audit, availability, calendars, cleaning, events, ledger, orders, receivables, sales
 from sewaflow.plans.exports import REPORT_AS_OF, REPORT_WEEK, Exports
 from sewaflow.sources import sinks
+from sewaflow.sources.tables import new_run_dir
 
 Week = tuple[dt.date, dt.date]
 
 
+def _written(df: DataFrame, job: str, out_dir: str | None) -> DataFrame:
+    """Write ``df`` to a new folder of ``out_dir`` (default: the shared work folder); return the written table."""
+    path = f"{out_dir.rstrip('/')}/{job}/run={uuid.uuid4().hex}" if out_dir else new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Landing ------------------------------------------------------------------
 
 
-def clean_invoice_list(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_invoice_list(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The invoice sheet as a typed table, one row per sheet row."""
-    return Exports(spark, source_dir).invoices
+    return _written(Exports(spark, source_dir).invoices, "clean_invoice_list", out_dir)
 
 
-def clean_order_list(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_order_list(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The order-book sheet as a typed table, one row per sheet row."""
-    return Exports(spark, source_dir).orders
+    return _written(Exports(spark, source_dir).orders, "clean_order_list", out_dir)
 
 
-def clean_stock_list(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_stock_list(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Listed branch products: active rows, stripped branch, upper-cased product."""
-    return Exports(spark, source_dir).stock
+    return _written(Exports(spark, source_dir).stock, "clean_stock_list", out_dir)
 
 
-def clean_event_list(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_event_list(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The event sheet as a typed table, identical rows once."""
-    return Exports(spark, source_dir).event_table
+    return _written(Exports(spark, source_dir).event_table, "clean_event_list", out_dir)
 
 
-def clean_event_txns(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_event_txns(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The posting log as a typed ledger, re-delivered rows once."""
-    return Exports(spark, source_dir).postings
+    return _written(Exports(spark, source_dir).postings, "clean_event_txns", out_dir)
 
 
 def coerce_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,10 +268,10 @@ def duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return receivables.duplicate_documents(Exports(spark, source_dir).orders)
 
 
-def order_invoice_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_invoice_reconciliation(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per document number: counts in both tables and whether their first rows agree."""
     x = Exports(spark, source_dir)
-    return receivables.order_invoice_reconciliation(x.orders, x.invoices)
+    return _written(receivables.order_invoice_reconciliation(x.orders, x.invoices), "order_invoice_reconciliation", out_dir)
 
 
 # Ledger --------------------------------------------------------------------
@@ -317,10 +326,10 @@ def first_match(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.first_match(Exports(spark, source_dir).events)
 
 
-def ledger_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+def ledger_quality(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Postings that break posting rules, with every rule broken."""
     x = Exports(spark, source_dir)
-    return ledger.ledger_quality(x.ledger(*ledger.QUALITY_COLUMNS), x.events)
+    return _written(ledger.ledger_quality(x.ledger(*ledger.QUALITY_COLUMNS), x.events), "ledger_quality", out_dir)
 
 
 def duplicate_txn_ids(spark: SparkSession, source_dir: str) -> DataFrame:

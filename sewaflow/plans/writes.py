@@ -2,15 +2,17 @@
 
 Each job decides a batch of requests, freezes the decisions as a written table
 (so the appends below read exactly what was decided, even if executors are lost
-and stages rerun), appends accepted rows keyed on their document or posting id
-and rejected requests keyed on their request id, so a rerun into the same
-folder adds nothing twice. Every write goes to a new folder or appends; nothing
+and stages rerun), and appends accepted rows and rejected requests keyed on their
+request id, so a rerun into the same folder adds nothing twice. Accepted rows are
+stored as additions to the sheets, in their full columns, and the jobs read them with
+the sheets when given the same folder. Every write goes to a new folder or appends; nothing
 written by an earlier run is removed, and stored input tables are never changed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from sewaflow.operators import events as ev_ops
 from sewaflow.operators import orders as order_ops
 from sewaflow.plans.exports import Exports
-from sewaflow.sources.sinks import Publication, append_new
+from sewaflow.sources.sinks import Publication, append_new, append_to_sheet, path_exists
 from sewaflow.sources.tables import new_run_dir
 
 
@@ -34,32 +36,60 @@ def _rejected(requests: DataFrame, decisions: DataFrame, path: str) -> None:
     append_new(bad, path, ["request_id"])
 
 
-def create_quotations(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decide, price and number quote requests; append accepted ones to both document tables."""
+def _decide(requests: DataFrame, path: str, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored decisions on ``requests``; only those without one are decided now."""
+    spark = requests.sparkSession
+    fresh = requests
+    if path_exists(spark, path):
+        fresh = requests.join(spark.read.parquet(path).select("request_id"), "request_id", "left_anti").select(requests.columns)
+    _freeze(decide(fresh), path)
+    return spark.read.parquet(path).drop("run").join(requests.select("request_id"), "request_id", "left_semi")
+
+
+def create_quotations(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, requests: DataFrame | None = None
+) -> DataFrame:
+    """Decide, price and number quote requests; append accepted ones to both document sheets.
+
+    Batches sent to one ``out_dir`` build on each other: numbers continue, and what one
+    batch booked is taken for the next. ``Exports(spark, source_dir, out_dir)`` reads the
+    sheets with the new rows.
+    """
     out = out_dir or new_run_dir(spark, "create_quotations")
-    x = Exports(spark, source_dir)
-    requests = x.raw("quote_requests")
-    decided = _freeze(order_ops.create_quotations(requests, x.orders, x.invoices, x.stock), f"{out}/decisions")
+    x = Exports(spark, source_dir, out)
+    requests = x.raw("quote_requests") if requests is None else requests
+    decided = _decide(
+        requests, f"{out}/decisions/quotations", lambda new: order_ops.create_quotations(new, x.orders, x.invoices, x.stock)
+    )
     order_book_rows, invoice_rows = order_ops.quotation_fanout(requests, decided)
-    append_new(order_book_rows, f"{out}/order_book_new", ["quotation_num"])
-    append_new(invoice_rows, f"{out}/invoices_new", ["quotation_num"])
-    _rejected(requests, decided, f"{out}/rejected")
+    append_to_sheet(order_book_rows, x.raw("order_list"), f"{out}/order_list")
+    append_to_sheet(invoice_rows, x.raw("invoice_list"), f"{out}/invoice_list")
+    _rejected(requests, decided, f"{out}/rejected/quotations")
     return decided
 
 
-def _confirm(spark: SparkSession, source_dir: str, out: str) -> tuple[Exports, DataFrame, DataFrame]:
-    x = Exports(spark, source_dir)
-    confirms = x.raw("confirm_requests")
-    decided = _freeze(order_ops.confirm_quotations(confirms, x.orders, x.invoices, x.stock), f"{out}/decisions")
+def _confirm(
+    spark: SparkSession, source_dir: str, out: str, confirms: DataFrame | None = None
+) -> tuple[Exports, DataFrame, DataFrame]:
+    x = Exports(spark, source_dir, out)
+    confirms = x.raw("confirm_requests") if confirms is None else confirms
+    decided = _freeze(
+        order_ops.confirm_quotations(confirms, x.orders, x.invoices, x.stock), f"{out}/decisions/confirmations"
+    )
     return x, confirms, decided
 
 
-def confirm_quotations(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decide confirmations and write new snapshots of the order book and invoice table."""
+def confirm_quotations(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, confirms: DataFrame | None = None
+) -> DataFrame:
+    """Decide confirmations and write new snapshots of the order book and invoice table.
+
+    Quotations created into the same ``out_dir`` can be confirmed too.
+    """
     out = out_dir or new_run_dir(spark, "confirm_quotations")
-    x, confirms, decided = _confirm(spark, source_dir, out)
+    x, confirms, decided = _confirm(spark, source_dir, out, confirms)
     _snapshots(spark, out, x, confirms, decided)
-    _rejected(confirms, decided, f"{out}/rejected")
+    _rejected(confirms, decided, f"{out}/rejected/confirmations")
     return decided.drop("stored_row")
 
 
@@ -88,19 +118,20 @@ def update_by_key(spark: SparkSession, source_dir: str, out_dir: str | None = No
 def register_events(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decide event registrations and append accepted events to the event table."""
     out = out_dir or new_run_dir(spark, "register_events")
-    requests = Exports(spark, source_dir).raw("event_requests")
-    decided = _freeze(ev_ops.register_events(requests), f"{out}/decisions")
-    append_new(ev_ops.event_rows(requests, decided), f"{out}/events_new", ["event_id"])
-    _rejected(requests, decided, f"{out}/rejected")
+    x = Exports(spark, source_dir, out)
+    requests = x.raw("event_requests")
+    decided = _decide(requests, f"{out}/decisions/events", ev_ops.register_events)
+    append_to_sheet(ev_ops.event_rows(requests, decided), x.raw("event_list"), f"{out}/event_list")
+    _rejected(requests, decided, f"{out}/rejected/events")
     return decided
 
 
 def post_transactions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decide posting requests and append accepted postings to the ledger."""
     out = out_dir or new_run_dir(spark, "post_transactions")
-    x = Exports(spark, source_dir)
+    x = Exports(spark, source_dir, out)
     requests = x.raw("txn_requests")
-    decided = _freeze(ev_ops.post_transactions(requests, x.events), f"{out}/decisions")
-    append_new(ev_ops.posting_rows(requests, decided), f"{out}/ledger_new", ["txn_id"])
-    _rejected(requests, decided, f"{out}/rejected")
+    decided = _decide(requests, f"{out}/decisions/postings", lambda new: ev_ops.post_transactions(new, x.events))
+    append_to_sheet(ev_ops.posting_rows(requests, decided), x.raw("event_txns"), f"{out}/event_txns")
+    _rejected(requests, decided, f"{out}/rejected/postings")
     return decided

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sewaflow.sources.tables import new_run_dir
+
 
 
 # Token the CSV parser gives a quoted empty cell, so it is not confused with an
@@ -45,52 +47,45 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return _unmark(df, df.columns)
 
 
-def _records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
-    raw = _csv(spark, False, schema).csv(path).select("*", F.col("_metadata.file_path").alias("_file"))
-    return raw.withColumn("_mono", F.monotonically_increasing_id())
+def _most_cells(spark: SparkSession, path: str) -> int:
+    """At least as many cells as any line of the files has."""
+    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
+    return (spark.read.text(path).agg(F.max(commas)).first()[0] or 0) + 1
 
 
-def scan_header_offset(spark: SparkSession, path: str, header_row: int = 7, max_width: int = 4096) -> DataFrame:
+def scan_header_offset(spark: SparkSession, path: str, header_row: int = 7) -> DataFrame:
     """CSV exports whose header is record ``header_row`` of each file, after a preamble.
 
-    Returns the header's columns as text plus ``row_id``, the 1-based position
-    of each data record among all data records with files taken in name
-    order. A file is never split (quoted fields may hold line breaks), so its
-    records are read in order by one task and carry consecutive
-    ``monotonically_increasing_id`` values: a record's number in its file is
-    its id minus the file's first id, found by a per-file aggregate (one row
-    per file) instead of a window that would sort every record. Those ids
-    depend only on the file listing and the read options, so they are the
-    same in every pass (file ranges, header, data) and when a lost task is
-    recomputed. Each pass parses only the columns it selects, and the parse
-    width is fitted to the header, so wide preamble records cost nothing.
+    Returns the columns that the first file's header names, as text, plus ``row_id``,
+    the 1-based position of each data record among all data records with files taken
+    in name order. Header cells without a name are left out, wherever they stand; a
+    header lies on one line. No files, or a first file without that record, give an
+    empty table.
+
+    The files are parsed once, into a table under the shared work folder. A file is never
+    split (quoted fields may hold line breaks), so its records lie in order in one
+    partition, and their stored ids tell their places however later reads are divided.
     """
-    stats = _records(spark, path, 1).groupBy("_file").agg(F.min("_mono").alias("_first"), F.count("*").alias("_n"))
-    files = sorted((r["_file"], r["_first"], r["_n"]) for r in stats.collect())
-    if not files:
+    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(_most_cells(spark, path))])
+    parsed = _csv(spark, False, schema).csv(path).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at")
+    )
+    stored = new_run_dir(spark, "scan_header_offset")
+    parsed.write.parquet(stored)
+    records = spark.read.parquet(stored)
+    sizes = records.groupBy("_file").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    held = F.greatest(F.col("_n") - header_row, F.lit(0))
+    files = sizes.withColumn("_before", F.coalesce(F.sum(held).over(earlier), F.lit(0)))
+    placed = records.join(files, "_file").withColumn("_record", F.col("_at") - F.col("_first") + 1)
+    first_file = sizes.select(F.min("_file")).scalar()
+    header = placed.where((F.col("_file") == first_file) & (F.col("_record") == header_row)).first()
+    if header is None:
         return spark.createDataFrame([], "row_id long")
-    name0, first0, _ = files[0]
-    width = 64
-    while True:
-        rec = _records(spark, path, width)
-        head = rec.where((F.col("_file") == name0) & (F.col("_mono") == first0 + header_row - 1)).collect()
-        cells = list(head[0][:width]) if head else []
-        if not cells or cells[-1] is None or width >= max_width:
-            break
-        width *= 2
-    named = [(i, h) for i, h in enumerate(cells) if h is not None and h != _QUOTED_EMPTY]
-    names = [h for _, h in named]
-    offsets, running = [], 0
-    for name, first, n in files:
-        offsets.append((name, first, running))
-        running += max(n - header_row, 0)
-    table = spark.createDataFrame(offsets, "_file string, _first long, _offset long")
-    numbered = rec.join(F.broadcast(table), "_file").withColumn("_rec", F.col("_mono") - F.col("_first") + 1)
-    data = numbered.where(F.col("_rec") > header_row)
-    cols = [F.col(f"_c{i}").alias(h) for i, h in named]
-    out = data.select((F.col("_offset") + F.col("_rec") - header_row).alias("row_id"), *cols)
-    return _unmark(out, names)
+    named = {c: header[c] for c in schema.names if header[c] is not None and header[c] != _QUOTED_EMPTY}
+    data = placed.where(F.col("_record") > header_row)
+    row_id = (F.col("_before") + F.col("_record") - header_row).alias("row_id")
+    return _unmark(data.select(row_id, *(F.col(c).alias(name) for c, name in named.items())), list(named.values()))
 
 
 def grid_names(header: list[str | None]) -> list[str]:

@@ -24,6 +24,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolders(spark: SparkSession, path: str, prefix: str, complete: bool = False) -> list[str]:
+    """What follows ``prefix`` in the names of the folders in ``path``; ``complete``: only finished tables."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()]
+    names = [n for n in names if n.startswith(prefix)]
+    return [n.removeprefix(prefix) for n in names if not complete or path_exists(spark, f"{path}/{n}/_SUCCESS")]
+
+
 def append_new(df: DataFrame, path: str, keys: list[str]) -> int:
     """Append the rows of ``df`` whose ``keys`` are not yet stored at ``path``.
 
@@ -43,10 +53,17 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> int:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    p, fs = _fs(spark, path)
-    out = fs.create(p, True)
+    """Replace a small text file at once: readers see the old text or the new one, never part of it."""
+    new, fs = _fs(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(new, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(new), fs.makeQualified(_fs(spark, path)[0]), how)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -79,6 +96,8 @@ class Publication:
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
+        if len({c.lower() for c in df.columns}) < len(df.columns):
+            self.spark.conf.set("spark.sql.caseSensitive", "true")  # columns named after values may differ in case only
         w.parquet(path)
         self.written[name] = path
         return path
@@ -109,25 +128,22 @@ class Publication:
         return spark.read.parquet(f"{root.rstrip('/')}/v={version}/{name}")
 
 
-def append_by_header(rows: DataFrame, target: DataFrame, position: str = "sheet_row", order: str = "request_id"):
-    """Append form rows to a sheet-shaped (all-text) table by exact column name.
+def rows_by_header(
+    rows: DataFrame, target: DataFrame, position: str = "sheet_row", order: str = "request_id", keep: tuple[str, ...] = ()
+) -> tuple[DataFrame, list[str]]:
+    """Form rows in the columns of a sheet-shaped (all-text) table, matched by exact name.
 
     Target columns without a source column are NULL; dates are written as
     ``yyyy-MM-dd`` and numbers as plain text; ``position`` continues after the
-    largest stored value in ``order`` order. Returns the stored rows followed by
-    the new ones, and the names of source columns the target lacks (logged
-    once as a warning).
+    largest stored value in ``order`` order. ``keep`` names source columns to carry
+    along. Also returns the source columns that the target lacks.
     """
-    import logging
-
     from pyspark.sql import functions as F
     from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
     from sewaflow.functions.positions import with_positions
 
     dropped = [c for c in rows.columns if c not in target.columns]
-    if dropped:
-        logging.getLogger("sewaflow").warning("append_by_header drops columns absent from the target: %s", ", ".join(dropped))
 
     def as_text(c: str):
         field = rows.schema[c].dataType
@@ -141,7 +157,7 @@ def append_by_header(rows: DataFrame, target: DataFrame, position: str = "sheet_
 
     top = target.select(F.coalesce(F.max(position), F.lit(0)).cast("long")).scalar()
     numbered = with_positions(rows, [order], name="_pos")
-    cols = []
+    cols = [F.col(c) for c in keep]
     for c in target.columns:
         if c == position:
             cols.append((top + F.col("_pos")).cast(target.schema[c].dataType).alias(c))
@@ -149,4 +165,28 @@ def append_by_header(rows: DataFrame, target: DataFrame, position: str = "sheet_
             cols.append(as_text(c).cast(target.schema[c].dataType).alias(c))
         else:
             cols.append(F.lit(None).cast(target.schema[c].dataType).alias(c))
-    return target.unionByName(numbered.select(*cols)), dropped
+    return numbered.select(*cols), dropped
+
+
+def append_by_header(rows: DataFrame, target: DataFrame, position: str = "sheet_row", order: str = "request_id"):
+    """The stored rows followed by form rows (see ``rows_by_header``), and the source columns left out.
+
+    Columns that the target lacks are logged once as a warning.
+    """
+    import logging
+
+    numbered, dropped = rows_by_header(rows, target, position, order)
+    if dropped:
+        logging.getLogger("sewaflow").warning("append_by_header drops columns absent from the target: %s", ", ".join(dropped))
+    return target.unionByName(numbered), dropped
+
+
+def append_to_sheet(rows: DataFrame, sheet: DataFrame, path: str, key: str = "request_id") -> None:
+    """Append form rows to the additions of a sheet stored at ``path``, each ``key`` once.
+
+    ``sheet`` holds all rows so far, additions included; new rows take its columns and
+    continue its ``sheet_row``. ``key`` is stored beside them, so a retry adds nothing.
+    """
+    if path_exists(rows.sparkSession, path):
+        rows = rows.join(rows.sparkSession.read.parquet(path).select(key), key, "left_anti")
+    rows_by_header(rows, sheet, order=key, keep=(key,))[0].write.mode("append").parquet(path)

@@ -15,18 +15,14 @@ by its batch id, so a replayed batch overwrites its own output.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sewaflow.operators.cleaning import type_event_txns
 from sewaflow.operators.events import post_transactions
-from sewaflow.operators.ledger import balances_from_rollup, daily_cashflow_from_rollup, with_signed
-from sewaflow.sources.sinks import read_text, write_text
+from sewaflow.operators.ledger import balances_from_rollup, daily_cashflow_from_rollup, latest_transactions, with_signed
+from sewaflow.sources.sinks import read_text, subfolders, write_text
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -80,6 +76,11 @@ class Snapshots:
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
         write_text(df.sparkSession, f"{self.root}/CURRENT", version)
 
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The complete snapshot of the last batch below ``batch_id``; None if there is none."""
+        done = [int(v) for v in subfolders(spark, self.root, "v=", complete=True) if int(v) < batch_id]
+        return spark.read.parquet(f"{self.root}/v={max(done):012d}") if done else None
+
     def current(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.root}/v={read_text(spark, f'{self.root}/CURRENT').strip()}")
 
@@ -139,54 +140,24 @@ def stream_daily_cashflow(
     return _run(writer, available_now)
 
 
-_TOP_SCHEMA = "event_id string, rank int, row_id long, txn_id string, timestamp timestamp_ntz"
-
-
-def _top_k(k: int):
-    def merge(key, batches, state: GroupState):
-        seen = pd.DataFrame(json.loads(state.get[0])) if state.exists else None
-        parts = [b[["row_id", "txn_id", "timestamp"]] for b in batches]
-        if seen is not None and len(seen):
-            seen["timestamp"] = pd.to_datetime(seen["timestamp"])
-            parts.append(seen)
-        rows = pd.concat(parts, ignore_index=True).drop_duplicates("row_id")
-        rows["_missing"] = rows["timestamp"].isna()
-        rows = rows.sort_values(["_missing", "timestamp", "row_id"], ascending=[True, False, False]).head(k)
-        rows = rows.drop(columns="_missing").reset_index(drop=True)
-        kept = rows.assign(timestamp=rows["timestamp"].map(lambda t: None if pd.isna(t) else t.isoformat()))
-        state.update((json.dumps(kept.to_dict("records")),))
-        out = rows.assign(event_id=key[0], rank=range(1, len(rows) + 1))
-        yield out[["event_id", "rank", "row_id", "txn_id", "timestamp"]]
-
-    return merge
-
-
 def stream_latest_transactions(
     raw_stream: DataFrame, out_root: str, checkpoint: str, k: int = 5, available_now: bool = True
 ) -> StreamingQuery:
     """Keep each event's ``k`` latest postings current, whatever order files arrive in.
 
-    State per event holds at most ``k`` postings; each batch merges its new
-    postings of the event with them, so state never grows with the ledger.
+    The report itself is the state: each batch is ranked together with the report of
+    the batches before it. A batch that runs again after a stop starts from the same
+    earlier report, so it neither loses nor repeats a posting.
     """
-    use_rocksdb_state(raw_stream.sparkSession)
-    typed = type_event_txns(raw_stream, ("event_id", "txn_id", "timestamp"))
-    updates = typed.groupBy("event_id").applyInPandasWithState(
-        _top_k(k), _TOP_SCHEMA, "rows string", "update", GroupStateTimeout.NoTimeout
-    )
     snaps = Snapshots(out_root)
-    spark = raw_stream.sparkSession
+    typed = type_event_txns(raw_stream, ("event_id", "txn_id", "timestamp"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        try:
-            previous = snaps.current(spark)
-        except Exception:
-            previous = spark.createDataFrame([], _TOP_SCHEMA)
-        changed = batch.select("event_id").distinct()
-        kept = previous.join(changed, previous["event_id"].eqNullSafe(changed["event_id"]), "left_anti")
-        snaps.write(kept.unionByName(batch), batch_id)
-
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+        before = snaps.before(batch.sparkSession, batch_id)
+        rows = batch if before is None else batch.unionByName(before.drop("rank"))
+        snaps.write(latest_transactions(rows.dropDuplicates(["row_id"]), k), batch_id)
+
+    writer = typed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _run(writer, available_now)
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from sewaflow.operators import availability, cleaning, ledger, receivables, sales
+from sewaflow.sources import sheets
 from tests.rows import EVENT_COLUMNS, INVOICE_COLUMNS, TXN_COLUMNS, sheet
 
 AS_OF = dt.datetime(2026, 3, 10, 9, 0, 0)
@@ -274,3 +275,29 @@ def test_csv_reader_tells_empty_text_from_missing(spark, tmp_path):
     (tmp_path / "export.csv").write_text('name,note,code\n"A","","x"\n"B",,"y"\n"C","two\nlines","say ""hi"""\n" D ","x ","z"\n')
     rows = sorted(tuple(r) for r in scan_csv(spark, str(tmp_path)).collect())
     assert rows == [(" D ", "x ", "z"), ("A", "", "x"), ("B", None, "y"), ("C", "two\nlines", 'say "hi"')]
+
+
+def test_preamble_header_of_80_columns_with_a_blank_cell(spark, tmp_path):
+    names = [f"c{i}" if i != 63 else "" for i in range(80)]
+    for file in range(6):
+        lines = ["a note", "x,y", ",".join(names), *(",".join(f"{file}-{r}-{i}" for i in range(80)) for r in range(3))]
+        (tmp_path / f"{file}.csv").write_text("\n".join(lines) + "\n")
+    found = sheets.scan_header_offset(spark, str(tmp_path), header_row=3)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        rows = sorted(found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    assert found.columns == ["row_id", *(n for n in names if n)]
+    assert [r.row_id for r in rows] == list(range(1, 19))
+    assert [r.c79 for r in rows] == [f"{f}-{r}-79" for f in range(6) for r in range(3)]
+
+
+def test_pivot_keeps_salespeople_that_differ_in_case(spark):
+    monthly = spark.createDataFrame(
+        [("2026-01", "ana", 1), ("2026-01", "Ana", 2), ("2026-02", "Ana", 3)], "month string, salesperson string, sales int"
+    )
+    wide = sales.salesperson_pivot(monthly)
+    assert wide.columns == ["month", "Ana", "ana"]
+    assert [tuple(map(str, r)) for r in wide.collect()] == [("2026-01", "2.00", "1.00"), ("2026-02", "3.00", "0.00")]

@@ -10,9 +10,11 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from sewaflow.operators import cleaning, events as event_ops, orders as order_ops
 from sewaflow.plans import writes
+from sewaflow.plans.exports import Exports
 from tests.rows import EVENT_COLUMNS, INVOICE_COLUMNS, sheet
 
 T = dt.datetime(2026, 3, 2, 10, 0, 0)
@@ -107,9 +109,9 @@ def test_create_quotations_rules_conflicts_and_numbers(spark):
 
 
 @pytest.mark.parametrize("job, table", [
-    (writes.create_quotations, "order_book_new"),
-    (writes.register_events, "events_new"),
-    (writes.post_transactions, "ledger_new"),
+    (writes.create_quotations, "order_list"),
+    (writes.register_events, "event_list"),
+    (writes.post_transactions, "event_txns"),
 ])
 def test_rerun_adds_nothing_twice(spark, data_root, job, table):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -118,6 +120,32 @@ def test_rerun_adds_nothing_twice(spark, data_root, job, table):
     assert spark.read.parquet(f"{out}/{table}").count() == first
 
 
+def test_batches_build_on_each_other(spark, data_root):
+    source, out = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    requests = spark.read.parquet(f"{source}/quote_requests.parquet")
+    halves = [requests.where(F.col("request_id") % 2 == r) for r in (0, 1)]
+    numbers = [
+        r.quotation_num for half in halves for r in writes.create_quotations(spark, source, out, half).where("accepted").collect()
+    ]
+    added = spark.read.parquet(f"{out}/order_list")
+    assert added.count() == len(numbers) == len(set(numbers)) > 1
+    before = spark.read.parquet(f"{source}/order_list.parquet")
+    everything = Exports(spark, source, out).raw("order_list")
+    assert everything.columns == before.columns
+    top = before.agg(F.max("sheet_row")).first()[0]
+    assert sorted(r.sheet_row for r in added.collect()) == list(range(top + 1, top + 1 + len(numbers)))
+
+    quoted = Exports(spark, source, out).orders.where(F.col("quotation_num") == numbers[0]).first()
+    blank = spark.read.parquet(f"{source}/confirm_requests.parquet").limit(1).collect()[0].asDict()
+    request = {k: None for k in blank} | {
+        "request_id": 1, "requested_at": quoted.timestamp, "quotation_num": numbers[0],
+        "salesperson": quoted.salesperson, "proof_url": "https://x/proof.png",
+    }
+    confirms = spark.createDataFrame([request], spark.read.parquet(f"{source}/confirm_requests.parquet").schema)
+    decided = writes.confirm_quotations(spark, source, out, confirms).first()
+    assert decided.reason != "not_found"
+
+
 def test_refresh_publishes_one_complete_version(spark, data_root):
     import os
 

@@ -92,3 +92,27 @@ def test_posting_stream_equals_batch(spark, deliveries):
     assert got == want, diff(got, want)
     appended = spark.read.parquet(f"{out}/o/ledger")
     assert appended.count() == appended.select("txn_id").distinct().count()
+
+
+def test_latest_stream_survives_a_stop_before_its_commit(spark, tmp_path):
+    """The batch's report is written, its commit is not; two restarts keep every event."""
+    rows = "sheet_row long, event_id string, txn_id string, timestamp string"
+    source, out, checkpoint = (str(tmp_path / n) for n in ("in", "out", "checkpoint"))
+
+    def deliver(events):
+        data = [(e * 10 + i, f"E{e}", f"t{e}{i}", f"2026-01-0{i + 1} 08:00:00") for e in events for i in range(3)]
+        spark.createDataFrame(data, rows).coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        live.stream_latest_transactions(live.read_file_stream(spark, source), out, checkpoint)
+        return {(r.event_id, r["rank"], r.txn_id) for r in live.Snapshots(out).current(spark).collect()}
+
+    deliver([1, 2])
+    run()
+    deliver([3])
+    want = run()
+    assert len(want) == 9
+    for name in ("1", ".1.crc"):
+        (tmp_path / "checkpoint" / "commits" / name).unlink(missing_ok=True)
+    assert run() == want
+    assert run() == want
