@@ -3,7 +3,7 @@
 from sewaflow.functions.parse import (
     MONEY,
     money,
-    money_or_zero,
+    plain_number,
     plain_date,
     sheet_date,
     sheet_ts,
@@ -14,7 +14,7 @@ from sewaflow.functions.parse import (
 __all__ = [
     "MONEY",
     "money",
-    "money_or_zero",
+    "plain_number",
     "plain_date",
     "sheet_date",
     "sheet_ts",

@@ -1,76 +1,35 @@
-"""Join helpers that keep broadcasts behind a size check.
-
-Joins with equality keys are left to Spark: it broadcasts a side only when its
-estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
-execution re-checks that against the measured size of each shuffle stage (and
-splits skewed partitions). Joins without keys have no such fallback, so they
-count the candidate side here before broadcasting it.
-"""
+"""Joining texts with the names that occur in them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a job broadcasts to every task.
-BROADCAST_ROWS = 200_000
-# Most names a keyless substring join tests against every text one by one; a
-# larger catalogue is matched through the gram equi-join instead.
-NESTED_LOOP_NAMES = 1_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def substring_matches(
-    texts: DataFrame,
-    text_col: str,
-    names: DataFrame,
-    name_col: str,
-    keys: tuple[str, ...] = (),
-    max_rows: int = NESTED_LOOP_NAMES,
+    texts: DataFrame, text_col: str, names: DataFrame, name_col: str, keys: tuple[str, ...] = ()
 ) -> DataFrame:
     """Pairs of a text row and a name that occurs in its text.
 
     The result has the columns of ``texts`` aliased ``t`` and of ``names``
-    aliased ``n``. With equality ``keys`` shared by both sides the join is a
-    hash join on the keys with the substring test as a residual; Spark picks
-    broadcast or shuffle by size. Without keys, a catalogue of at most
-    ``max_rows`` names is sent to every task and each text is tested against
-    each name; a larger one is joined on three-character grams: a name can only occur in a text
-    that holds the name's first three characters, so texts are exploded into
-    their distinct grams and equi-joined on them before the substring test.
-    Names shorter than three characters are few and are broadcast on their own.
+    aliased ``n``. With equality ``keys`` shared by both sides they are joined on
+    the keys, with the substring test as a further condition. Without keys they are
+    joined on the name's first three characters (all of a shorter name), which its
+    text must hold too. Either way Spark has an equality to join on, and picks
+    broadcast or shuffle by size.
     """
     t = texts.alias("t")
     n = names.alias("n")
     contains = F.col(f"t.{text_col}").contains(F.col(f"n.{name_col}"))
     if keys:
-        cond = [F.col(f"t.{k}") == F.col(f"n.{k}") for k in keys]
-        return t.join(n, cond + [contains])
-    if fits_broadcast(names, max_rows):
-        return t.join(F.broadcast(n), contains)
+        return t.join(n, [F.col(f"t.{k}") == F.col(f"n.{k}") for k in keys] + [contains])
+    places = F.sequence(F.lit(1), F.greatest(F.length(text_col), F.lit(1)))
+
+    def pieces(size: int) -> Column:
+        return F.transform(places, lambda i: F.substring(F.col(text_col), i, F.lit(size)))
 
-    short = names.where(F.length(name_col) < 3).alias("n")
-    long_ = names.where(F.length(name_col) >= 3).withColumn("_gram", F.substring(name_col, 1, 3)).alias("n")
-    grams = F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(text_col) - 2, F.lit(1))),
-            lambda i: F.substring(F.col(text_col), i, 3),
-        )
-    )
-    exploded = texts.withColumn("_gram", F.explode(grams)).alias("t")
-    by_gram = (
-        exploded.join(long_, F.col("t._gram") == F.col("n._gram"))
-        .where(contains)
-        .drop(F.col("t._gram"))
-        .drop(F.col("n._gram"))
-    )
-    by_short = t.join(F.broadcast(short), contains)
-    return by_gram.unionByName(by_short)
+    every = F.array_distinct(F.concat(*(pieces(size) for size in range(4))))
+    starts = texts.withColumn("_start", F.explode(every)).alias("t")
+    named = names.withColumn("_start", F.substring(name_col, 1, 3)).alias("n")
+    found = starts.join(named, (F.col("t._start") == F.col("n._start")) & contains)
+    return found.drop(F.col("t._start")).drop(F.col("n._start"))

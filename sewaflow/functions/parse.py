@@ -60,9 +60,10 @@ def money(c: Column | str) -> Column:
     return F.when(s.rlike(_PLAIN_NUMBER), s.try_cast(MONEY))
 
 
-def money_or_zero(c: Column | str) -> Column:
-    """As :func:`money`, with junk and blanks counted as 0 (the sales views)."""
-    return F.coalesce(money(c), F.lit(0).cast(MONEY))
+def plain_number(c: Column | str) -> Column:
+    """Number text as a double with all its decimals; anything but a plain number is NULL."""
+    s = strip(c)
+    return F.when(s.rlike(_PLAIN_NUMBER), s.try_cast("double"))
 
 
 def _iso_date(s: Column) -> Column:

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sewaflow.functions.parse import plain_number
 
 # Colours of the first five branches seen on the schedule, then the default.
 PALETTE = ("#18c936", "#f39c12", "#3498db", "#9b59b6", "#e74c3c")
@@ -55,15 +56,21 @@ def branch_colors(rentals: DataFrame) -> DataFrame:
 
 
 def _with_colors(dated: DataFrame, rentals: DataFrame) -> DataFrame:
-    colors = branch_colors(rentals).where(F.col("branch").isNotNull()).select(
-        F.col("branch").alias("_cb"), F.col("color").alias("_color")
+    """``dated`` with ``color``; only the few branches with a colour of their own are sent to every task."""
+    colors = (
+        branch_colors(rentals)
+        .where(F.col("branch").isNotNull() & (F.col("slot") <= len(PALETTE)))
+        .select(F.col("branch").alias("_cb"), F.col("color").alias("_color"))
+        .limit(len(PALETTE))
     )
-    joined = dated.join(colors, dated["branch"] == F.col("_cb"), "left")
+    joined = dated.join(F.broadcast(colors), dated["branch"] == F.col("_cb"), "left")
     return joined.withColumn("color", F.coalesce(F.col("_color"), F.lit(DEFAULT_COLOR))).drop("_cb", "_color")
 
 
-def _amount(c: str = "total"):
-    return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+def _amount(table: DataFrame):
+    """The total as written in the sheet where the table has it, else the total in cents."""
+    exact = plain_number("total_text") if "total_text" in table.columns else F.col("total").cast("double")
+    return F.coalesce(exact, F.lit(0.0))
 
 
 def schedule_calendar(dated: DataFrame, rentals: DataFrame, branch: str | None = None) -> DataFrame:
@@ -81,7 +88,7 @@ def schedule_calendar(dated: DataFrame, rentals: DataFrame, branch: str | None =
     props = F.struct(
         _text("invoice_num").alias("quotation"),
         _text("salesperson").alias("salesperson"),
-        _amount().alias("total"),
+        _amount(entries).alias("total"),
         branch_name.alias("branch"),
     )
     return _with_colors(entries, rentals).select(

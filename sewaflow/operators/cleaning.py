@@ -46,9 +46,14 @@ def _documents(raw: DataFrame, extra: tuple[str, ...]) -> DataFrame:
     return raw.select(*cols)
 
 
-def clean_invoice_list(raw: DataFrame) -> DataFrame:
-    """The invoice sheet as a typed table; one row per sheet row, none dropped."""
-    return _documents(raw, ("TYPE", "outstanding_payment"))
+def clean_invoice_list(raw: DataFrame, total_text: bool = False) -> DataFrame:
+    """The invoice sheet as a typed table; one row per sheet row, none dropped.
+
+    ``total_text`` adds the total as written, for views that show all its decimals.
+    """
+    if total_text:
+        raw = raw.withColumn("total_text", F.col("total"))
+    return _documents(raw, ("TYPE", "outstanding_payment", *(["total_text"] if total_text else [])))
 
 
 def clean_order_list(raw: DataFrame) -> DataFrame:
@@ -60,12 +65,13 @@ def clean_stock_list(raw: DataFrame) -> DataFrame:
     """Listed branch products: stripped branch, stripped upper-cased product name.
 
     Rows whose ``active`` cell is not true/1/yes, or whose branch or product is
-    blank, are dropped. A product listed twice for a branch stays twice.
+    blank, are dropped. A product listed twice for a branch stays twice. In a sheet
+    without an ``active`` column every product is listed.
     """
     branch = strip("branch")
     product = F.upper(strip("product_name"))
-    active = F.lower(strip("active"))
-    return raw.where(active.isin(*ACTIVE_VALUES) & (branch != "") & (product != "")).select(
+    listed = F.lower(strip("active")).isin(*ACTIVE_VALUES) if "active" in raw.columns else F.lit(True)
+    return raw.where(listed & (branch != "") & (product != "")).select(
         F.col("sheet_row").alias("row_id"),
         branch.alias("branch"),
         product.alias("product_name"),

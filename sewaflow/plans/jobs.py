@@ -156,7 +156,8 @@ def branch_colors(spark: SparkSession, source_dir: str) -> DataFrame:
 def schedule_calendar(spark: SparkSession, source_dir: str, branch: str | None = None) -> DataFrame:
     """Branch schedule entries with colour and details per dated rental."""
     x = Exports(spark, source_dir)
-    return calendars.schedule_calendar(x.dated, x.rentals, branch)
+    dated = sales.rental_invoices(cleaning.clean_invoice_list(x.raw("invoice_list"), total_text=True), dated=True)
+    return calendars.schedule_calendar(dated, x.rentals, branch)
 
 
 def month_grid(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:

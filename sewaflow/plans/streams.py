@@ -1,7 +1,8 @@
 """Streaming jobs over a folder of exports, run until the files present are processed.
 
-Each run keeps its checkpoint and outputs in a fresh folder under the shared
-work folder and returns the final table it wrote.
+Each job keeps its checkpoint and outputs in ``out_dir`` and returns the table it keeps
+there; called again with the same folder it resumes where it stopped. Without one it
+starts in a fresh folder under the shared work folder.
 """
 
 from __future__ import annotations
@@ -18,34 +19,34 @@ def _ledger_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return live.read_file_stream(spark, table_path(source_dir, "event_txns"))
 
 
-def stream_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_ledger_ingest")
+def stream_ledger_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    run = out_dir or new_run_dir(spark, "stream_ledger_ingest")
     live.stream_ledger_ingest(_ledger_stream(spark, source_dir), f"{run}/ledger", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/ledger")
 
 
-def stream_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_account_balances")
+def stream_account_balances(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    run = out_dir or new_run_dir(spark, "stream_account_balances")
     events = Exports(spark, source_dir).events
     live.stream_account_balances(_ledger_stream(spark, source_dir), events, f"{run}/out", f"{run}/checkpoint")
     return live.Snapshots(f"{run}/out").current(spark)
 
 
-def stream_daily_cashflow(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_daily_cashflow")
+def stream_daily_cashflow(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    run = out_dir or new_run_dir(spark, "stream_daily_cashflow")
     events = Exports(spark, source_dir).events
     live.stream_daily_cashflow(_ledger_stream(spark, source_dir), events, f"{run}/out", f"{run}/checkpoint")
     return live.Snapshots(f"{run}/out").current(spark)
 
 
-def stream_latest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_latest_transactions")
+def stream_latest_transactions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    run = out_dir or new_run_dir(spark, "stream_latest_transactions")
     live.stream_latest_transactions(_ledger_stream(spark, source_dir), f"{run}/out", f"{run}/checkpoint")
     return live.Snapshots(f"{run}/out").current(spark)
 
 
-def stream_post_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_post_transactions")
+def stream_post_transactions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    run = out_dir or new_run_dir(spark, "stream_post_transactions")
     events = Exports(spark, source_dir).events
     requests = live.read_file_stream(spark, table_path(source_dir, "txn_requests"))
     live.stream_post_transactions(requests, events, f"{run}/out", f"{run}/checkpoint")

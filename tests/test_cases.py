@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from sewaflow.operators import availability, cleaning, ledger, receivables, sales
+from sewaflow.operators import availability, calendars, cleaning, ledger, receivables, sales
 from sewaflow.sources import sheets
 from tests.rows import EVENT_COLUMNS, INVOICE_COLUMNS, TXN_COLUMNS, sheet
 
@@ -250,7 +250,7 @@ def test_append_by_header_continues_rows_and_warns_once(spark, caplog):
     ]
 
 
-def test_gram_join_matches_broadcast_join(spark, data_root):
+def test_names_of_every_length_are_found_in_texts(spark):
     from sewaflow.functions.joins import substring_matches
 
     texts = spark.createDataFrame(
@@ -258,11 +258,8 @@ def test_gram_join_matches_broadcast_join(spark, data_root):
     )
     names = spark.createDataFrame([("POOL 1",), ("POOL 10",), ("SLIDE",), ("XL",), ("PO",), ("A",)], "name string")
 
-    def pairs(max_rows):
-        out = substring_matches(texts, "item", names, "name", max_rows=max_rows)
-        return sorted((r[0], r[1]) for r in out.select("t.id", "n.name").collect())
-
-    assert pairs(1) == pairs(1000) == [
+    found = substring_matches(texts, "item", names, "name").select("t.id", "n.name")
+    assert sorted((r[0], r[1]) for r in found.collect()) == [
         (1, "PO"), (1, "POOL 1"), (1, "POOL 10"), (1, "SLIDE"), (2, "XL"),
         (4, "A"), (4, "SLIDE"), (4, "XL"), (5, "PO"),
     ]
@@ -301,3 +298,18 @@ def test_pivot_keeps_salespeople_that_differ_in_case(spark):
     wide = sales.salesperson_pivot(monthly)
     assert wide.columns == ["month", "Ana", "ana"]
     assert [tuple(map(str, r)) for r in wide.collect()] == [("2026-01", "2.00", "1.00"), ("2026-02", "3.00", "0.00")]
+
+
+def test_schedule_shows_all_decimals_of_a_total(spark):
+    raw = sheet(spark, INVOICE_COLUMNS, [
+        dict(row=i, TYPE="INV-R", branch="North", delivery_date="2026-03-10", total=t)
+        for i, t in enumerate([" 12.345 ", "RM 80", None])
+    ])
+    dated = cleaning.clean_invoice_list(raw, total_text=True)
+    entries = calendars.schedule_calendar(dated, dated).orderBy("row_id").collect()
+    assert [r.props.total for r in entries] == [12.345, 0.0, 0.0]
+
+
+def test_stock_without_an_active_column_is_all_listed(spark):
+    stock = spark.createDataFrame([("North", "slide", 1), (" ", "x", 2)], "branch string, product_name string, sheet_row long")
+    assert [tuple(r) for r in cleaning.clean_stock_list(stock).collect()] == [(1, "North", "SLIDE")]
