@@ -66,6 +66,12 @@ def plain_number(c: Column | str) -> Column:
     return F.when(s.rlike(_PLAIN_NUMBER), s.try_cast("double"))
 
 
+def plain_decimal(c: Column | str) -> Column:
+    """Number text as an exact decimal with up to six decimals; anything but a plain number is NULL."""
+    s = strip(c)
+    return F.when(s.rlike(_PLAIN_NUMBER), s.try_cast("decimal(30,6)"))
+
+
 def _iso_date(s: Column) -> Column:
     return F.when(s.rlike(_ISO_DATE), s.try_cast("date"))
 

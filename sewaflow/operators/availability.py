@@ -185,3 +185,26 @@ def branch_utilisation(stock: DataFrame, rentals: DataFrame, first: dt.date, las
         .agg(F.count("*").alias("product_days"), F.count_if(F.col("_booked").isNotNull()).alias("booked_days"))
         .withColumn("utilisation", F.col("booked_days") / F.col("product_days"))
     )
+
+
+def double_bookings(stock: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Stocked products that two or more rentals name for the same branch and day.
+
+    Here an item names only the product it equals (``POOL 10`` does not claim ``POOL 1``), and a
+    product repeated in one rental or in the stock list counts once. Quotations hold stock too.
+    """
+    items = F.array_distinct(F.transform(split_list("item_1", drop_empty=True), F.upper))
+    claims = rentals.where(F.col("delivery_date").isNotNull()).select(
+        F.col("delivery_date").alias("day"), strip("branch").alias("branch"), F.explode(items).alias("product_name"),
+        "row_id", (F.col("type_status") == "Invoice").alias("_invoice"),
+    )
+    return (
+        claims.join(stock.select("branch", "product_name").distinct(), ["branch", "product_name"], "left_semi")
+        .groupBy("day", "branch", "product_name")
+        .agg(
+            F.count("*").alias("rentals"),
+            F.count_if("_invoice").alias("invoices"),
+            F.sort_array(F.collect_list("row_id")).alias("row_ids"),
+        )
+        .where("rentals >= 2")
+    )

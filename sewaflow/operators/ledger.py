@@ -23,6 +23,7 @@ SALES_ITEM = "Sales"
 SIGNED_COLUMNS = ("event_id", "type", "amount")
 ROLLUP_COLUMNS = ("event_id", "date", "type", "item", "amount", "for_account")
 LATEST_COLUMNS = ("event_id", "txn_id", "timestamp")
+STATEMENT_COLUMNS = ("event_id", "date", "type", "amount", "for_account")
 QUALITY_COLUMNS = ("txn_id", "event_id", "date", "type", "amount", "for_account")
 REPORT_COLUMNS = ("txn_id", "timestamp", "event_id", "date", "type", "item", "amount", "for_account")
 EXPENSE_ITEM = "Expenses Event"
@@ -263,3 +264,28 @@ def ledger_total_mismatches(postings: DataFrame) -> DataFrame:
     return p.where(~stored.eqNullSafe(signed)).select(
         "row_id", "event_id", "txn_id", stored.alias("stored_total"), signed.alias("signed_total"), issue.alias("issue")
     )
+
+
+def account_statements(events: DataFrame, postings: DataFrame) -> DataFrame:
+    """Per open event, account and day with postings: opening balance, money in, money out, closing balance.
+
+    Postings without a readable date form the account's last row; days outside the event count.
+    Postings are summed per day first, so the running balance orders days, not postings.
+    """
+    p = with_signed(postings).withColumn("into", F.col("type").eqNullSafe("IN"))
+    zero = F.lit(0).cast(_SUM)
+    days = p.groupBy("event_id", "for_account", F.col("date").alias("day")).agg(
+        F.coalesce(F.sum(F.when(F.col("into"), F.col("amt"))), zero).cast(_SUM).alias("money_in"),
+        F.coalesce(F.sum(F.when(~F.col("into"), F.col("amt"))), zero).cast(_SUM).alias("money_out"),
+        F.sum("signed").cast("decimal(28,2)").alias("_net"),
+    )
+    account = Window.partitionBy("event_id", "for_account").orderBy(F.asc_nulls_last("day"))
+    closing = F.sum("_net").over(account.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(_SUM)
+    return (
+        days.join(open_events(events).select("event_id"), "event_id", "left_semi")
+        .withColumn("closing", closing)
+        .select(
+            "event_id", "for_account", "day", (F.col("closing") - F.col("_net")).cast(_SUM).alias("opening"),
+            "money_in", "money_out", "closing", (F.col("closing") < 0).alias("overdrawn"),
+        )
+    )

@@ -7,11 +7,13 @@ is optional. Invoice lists have no ``TYPE`` filter, unlike the sales reports.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sewaflow.functions.parse import strip
+from sewaflow.functions.parse import plain_decimal, sheet_date, strip
 
 
 def _ts(value: dt.datetime):
@@ -201,3 +203,48 @@ def receivables_aging(invoices: DataFrame, as_of: dt.datetime) -> DataFrame:
     return owed.groupBy("salesperson", "branch", bucket.alias("bucket")).agg(
         F.count("*").alias("invoices"), F.sum("outstanding_payment").cast("decimal(38,2)").alias("outstanding")
     )
+
+
+def document_quality(orders_raw: DataFrame) -> DataFrame:
+    """Order-book documents that break a rule of the quotation form, with every rule broken, in rule order.
+
+    Sums are checked, with blank cells as 0, only where every amount is a plain number.
+    """
+    amounts = ("harga_1", "harga_2", "harga_3", "subtotal", "tax", "total")
+    blank = {c: F.col(c).isNull() | (strip(c) == "") for c in amounts}
+    value = {c: F.when(blank[c], F.lit(0)).otherwise(plain_decimal(c)) for c in amounts}
+    bad_amount = reduce(or_, (~blank[c] & plain_decimal(c).isNull() for c in amounts))
+    rules = [
+        ("bad_number", ~F.coalesce(strip("quotation_num").rlike(r"^Q-[0-9]{4}[0-9]{3,}$"), F.lit(False))),
+        ("no_delivery_date", sheet_date("delivery_date").isNull()),
+        ("no_items", F.col("item_1").isNull() | (strip("item_1") == "")),
+        ("bad_amount", bad_amount),
+        ("bad_subtotal", ~bad_amount & (value["subtotal"] != value["harga_1"] + value["harga_2"] + value["harga_3"])),
+        ("bad_total", ~bad_amount & (value["total"] != value["subtotal"] + value["tax"])),
+    ]
+    problems = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules]))
+    return orders_raw.select(F.col("sheet_row").alias("row_id"), "quotation_num", problems.alias("problems")).where(
+        F.size("problems") > 0
+    )
+
+
+def quotation_conversion(orders: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per month quoted and salesperson: quotations made, confirmed, lapsed and still open at ``as_of``.
+
+    Rows without a readable entry time or a salesperson form groups of their own; other
+    statuses than ``Invoice`` and ``Quotation`` count as quoted only.
+    """
+    invoice, quotation = F.col("type_status") == "Invoice", F.col("type_status") == "Quotation"
+    lapsed = F.coalesce(F.col("expiry_date").cast("timestamp_ntz") < _ts(as_of), F.lit(False))
+    total = F.sum(F.when(invoice, F.col("total")))
+    return (
+        orders.groupBy(F.date_format("timestamp", "yyyy-MM").alias("month"), "salesperson")
+        .agg(
+            F.count("*").alias("quoted"),
+            F.count_if(invoice).alias("confirmed"),
+            F.count_if(quotation & lapsed).alias("expired"),
+            F.count_if(quotation & ~lapsed).alias("open"),
+            F.coalesce(total, F.lit(0)).cast("decimal(38,2)").alias("confirmed_total"),
+        )
+        .withColumn("conversion", F.col("confirmed") / F.col("quoted"))
+    )

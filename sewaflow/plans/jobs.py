@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sewaflow.operators import audit, availability, calendars, cleaning, events, ledger, orders, receivables, sales
 from sewaflow.plans.exports import REPORT_AS_OF, REPORT_WEEK, Exports
-from sewaflow.sources import sinks
+from sewaflow.sources import sheets, sinks
 from sewaflow.sources.tables import new_run_dir
 
 Week = tuple[dt.date, dt.date]
@@ -418,3 +420,35 @@ def branch_utilisation(spark: SparkSession, source_dir: str, as_of: dt.datetime
     first = as_of.date().replace(day=1)
     last = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
     return availability.branch_utilisation(x.stock, x.rentals, first, last)
+
+
+def account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily statement of every account of the open events."""
+    x = Exports(spark, source_dir)
+    return ledger.account_statements(x.events, x.ledger(*ledger.STATEMENT_COLUMNS))
+
+
+def double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that two or more rentals claim at one branch on one day, over all dates."""
+    x = Exports(spark, source_dir)
+    return availability.double_bookings(x.stock, x.dated)
+
+
+def document_quality(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Order-book documents that break rules of the quotation form, written for review."""
+    return _written(receivables.document_quality(Exports(spark, source_dir).raw("order_list")), "document_quality", out_dir)
+
+
+def quotation_conversion(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """How many quotations each salesperson turned into invoices, by month quoted."""
+    return receivables.quotation_conversion(Exports(spark, source_dir).orders, as_of)
+
+
+def land_stock_exports(exports: list[DataFrame], out_dir: str | None = None) -> DataFrame:
+    """Stock exports of differing layouts as one typed branch catalogue.
+
+    Columns are found by name, whatever their order, padding and case; every product of an
+    export without an ``active`` column is listed.
+    """
+    parts = [cleaning.clean_stock_list(sheets.normalize_headers(e, lower=True)[0]) for e in exports]
+    return _written(reduce(DataFrame.unionByName, parts).withColumn("row_id", F.col("row_id").cast("long")), "land_stock_exports", out_dir)

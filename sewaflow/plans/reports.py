@@ -14,9 +14,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sewaflow.operators import availability, calendars, ledger, receivables, sales
+from sewaflow.operators import availability, calendars, cleaning, ledger, receivables, sales
 from sewaflow.plans.exports import REPORT_AS_OF, REPORT_WEEK, Exports
-from sewaflow.sources.sinks import Publication
+from sewaflow.sources.sinks import Publication, append_new, path_exists
 from sewaflow.sources.tables import new_run_dir
 
 # Columns of typed rentals the dashboard reports read.
@@ -49,10 +49,19 @@ def write_sales_dashboard(pub: Publication, rentals: DataFrame, as_of: dt.dateti
     shared.unpersist()
 
 
-def sales_dashboard(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    """The admin sales dashboard for all rentals; returns (report, rows)."""
-    pub = Publication(spark, new_run_dir(spark, "sales_dashboard"))
-    write_sales_dashboard(pub, Exports(spark, source_dir).rentals, as_of)
+def sales_dashboard(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """The admin sales dashboard for all rentals; returns (report, rows).
+
+    Given the output folder of the jobs that quote and confirm, it reports from the
+    invoices as they left them and is published there.
+    """
+    pub = Publication(spark, f"{out_dir}/sales_dashboard" if out_dir else new_run_dir(spark, "sales_dashboard"))
+    invoices = Exports(spark, source_dir, out_dir).invoices
+    if out_dir and path_exists(spark, f"{out_dir}/snapshots/CURRENT"):
+        invoices = cleaning.clean_invoice_list(Publication.current(spark, f"{out_dir}/snapshots", "invoices"))
+    write_sales_dashboard(pub, sales.rental_invoices(invoices), as_of)
     pub.commit()
     return _counts(spark, pub, "report")
 
@@ -67,10 +76,14 @@ def write_event_cash_report(pub: Publication, events: DataFrame, postings: DataF
     return pub.written[prefix + "event_totals"]
 
 
-def event_cash_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The event cash-flow page for every open event; returns the written totals."""
-    pub = Publication(spark, new_run_dir(spark, "event_cash_report"))
-    x = Exports(spark, source_dir)
+def event_cash_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The event cash-flow page for every open event; returns the written totals.
+
+    Given the output folder of the jobs that register and post, it counts what they added
+    and is published there.
+    """
+    pub = Publication(spark, f"{out_dir}/event_cash_report" if out_dir else new_run_dir(spark, "event_cash_report"))
+    x = Exports(spark, source_dir, out_dir)
     totals = write_event_cash_report(pub, x.events, x.ledger(*ledger.REPORT_COLUMNS))
     pub.commit()
     return spark.read.parquet(totals)
@@ -166,3 +179,17 @@ def refresh_all_reports(
     pub.commit()
     return spark.createDataFrame(sorted(counts.items()), "output string, rows bigint")
 
+
+def refresh_ledger(delivery: DataFrame, events: DataFrame, out_dir: str) -> tuple[int, DataFrame]:
+    """Add a delivery of raw postings to the lasting ledger in ``out_dir`` and publish its event totals anew.
+
+    Postings already stored are skipped, so a delivery sent twice adds nothing. The earlier
+    report stays readable until the new one is complete. Returns the rows added and the report.
+    """
+    spark = delivery.sparkSession
+    added = append_new(cleaning.clean_event_txns(delivery), f"{out_dir}/ledger", ["row_id"])
+    pub = Publication(spark, f"{out_dir}/report")
+    stored = spark.read.parquet(f"{out_dir}/ledger").select("row_id", *ledger.ROLLUP_COLUMNS)
+    path = pub.write("event_totals", ledger.event_totals(events, stored))
+    pub.commit()
+    return added, spark.read.parquet(path)

@@ -126,11 +126,16 @@ def register_events(spark: SparkSession, source_dir: str, out_dir: str | None =
     return decided
 
 
-def post_transactions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decide posting requests and append accepted postings to the ledger."""
+def post_transactions(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, requests: DataFrame | None = None
+) -> DataFrame:
+    """Decide posting requests and append accepted postings to the ledger.
+
+    Events registered into the same ``out_dir`` can be posted to.
+    """
     out = out_dir or new_run_dir(spark, "post_transactions")
     x = Exports(spark, source_dir, out)
-    requests = x.raw("txn_requests")
+    requests = x.raw("txn_requests") if requests is None else requests
     decided = _decide(requests, f"{out}/decisions/postings", lambda new: ev_ops.post_transactions(new, x.events))
     append_to_sheet(ev_ops.posting_rows(requests, decided), x.raw("event_txns"), f"{out}/event_txns")
     _rejected(requests, decided, f"{out}/rejected/postings")
