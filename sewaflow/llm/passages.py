@@ -24,7 +24,8 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     document alone do not. Passages are judged on the input texts. Returns ``doc_id``,
     ``n_words``, ``n_removed`` and ``kept`` (the kept words joined by one space). Null text
     has no words; rows with a null ``doc_id`` are left out; other columns are ignored. An
-    empty table gives an empty result. ``doc_id`` must be unique.
+    empty table gives an empty result. Repeated rows count as one document and give repeated
+    results; different texts must have different ids.
     """
 
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

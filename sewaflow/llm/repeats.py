@@ -41,12 +41,17 @@ word_items: Coder = word_codes
 
 
 def _earlier(key: np.ndarray, doc_id: np.ndarray, start: np.ndarray, within: bool) -> np.ndarray:
-    """Whether each entry has an equal one in an earlier document (``within``: or earlier in its own)."""
+    """Whether each entry has an equal one in an earlier document (``within``: or earlier in its own).
+
+    Entries of a repeated row have the same document and start; none of them is earlier than the other.
+    """
     order = np.lexsort((start, doc_id, key))
     fresh = np.concatenate(([True], key[order][1:] != key[order][:-1])) if len(key) else np.zeros(0, bool)
     head = order[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
     out = np.zeros(len(key), bool)
-    out[order] = (order != head) if within else doc_id[head] < doc_id[order]
+    out[order] = doc_id[head] < doc_id[order]
+    if within:
+        out[order] |= start[head] < start[order]
     return out
 
 
@@ -146,7 +151,7 @@ def _per_document(rows: DataFrame) -> DataFrame:
 def repeated_windows(docs: DataFrame, items: Coder, length: int, gram: int, within: bool) -> DataFrame:
     """``doc_id``, ``text`` (binary) and ``marks``: where the document's repeated windows start.
 
-    ``docs`` has a unique ``doc_id`` (long) and ``text`` (binary, no nulls). A window of
+    ``docs`` has ``doc_id`` (long, one for each text) and ``text`` (binary, no nulls). A window of
     ``length`` items is repeated if an equal one starts in a document of smaller
     ``doc_id``, or, if ``within``, earlier in the same document. ``gram`` (below
     ``length``) is the size of the sampled pieces; it changes the cost, never the result.

@@ -24,7 +24,8 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100, gram: int = 4
     crosses documents. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (separate
     removed stretches) and ``kept`` (binary). Null text counts as empty; texts shorter than
     ``length`` stay whole; rows with a null ``doc_id`` are left out; other columns are
-    ignored. An empty table gives an empty result. ``doc_id`` must be unique.
+    ignored. An empty table gives an empty result. Repeated rows count as one document and
+    give repeated results; different texts must have different ids.
     """
 
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

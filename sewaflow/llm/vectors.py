@@ -59,7 +59,7 @@ def near_vectors(
 ) -> DataFrame:
     """Every vector's number of near ones, and its group.
 
-    ``table`` has a unique ``vec_id`` and an ``embedding`` (array of numbers). In each of
+    ``table`` has a ``vec_id`` for every vector and an ``embedding`` (array of numbers). In each of
     ``tables`` hash tables a vector is projected to ``8 * blocks`` random directions and
     decoded to points of the E8 lattice; it is stored in its own cell and looks into the
     neighbouring ones. Pairs that meet are linked if their cosine, in double precision, is at
@@ -72,12 +72,13 @@ def near_vectors(
     null, NaN or infinite component are linked with nothing, as are vectors of different
     length. Returns ``vec_id``, ``n_links`` (other vectors at ``cosine`` or above that were
     found) and ``component_id`` (smallest ``vec_id`` reachable by links, itself included).
-    Rows with a null ``vec_id`` are left out; other columns are ignored.
+    Repeated rows count once and give repeated results; rows with a null ``vec_id`` are left
+    out; other columns are ignored.
     """
     wide = table.where("vec_id is not null").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     number = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = wide.where((F.size("vector") > 0) & number & F.exists("vector", lambda x: x != 0))
-    distinct = stored(sound.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("n")), "vectors")
+    distinct = stored(sound.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count_distinct("vec_id").alias("n")), "vectors")
     cells = stored(lattice_cells(distinct, tables, blocks, scale), "cells")
     stored_at = cells.where("own").select(F.col("node").alias("b"), "slot", "cell")
     met = cells.join(stored_at, ["slot", "cell"]).where("node != b")
@@ -101,9 +102,6 @@ def near_vectors(
             F.coalesce("component", "node").alias("component_id"),
         )
     )
-    linked = sound.join(found, "vector").select("vec_id", "n_links", "component_id")
-    return (
-        wide.select("vec_id")
-        .join(linked, "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    return wide.join(found, "vector", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )

@@ -107,3 +107,17 @@ def test_near_vectors_and_unusable_ones(spark):
 @pytest.mark.parametrize("job", [remove_repeated_substrings, remove_repeated_passages, near_duplicates])
 def test_no_documents(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("job", [remove_repeated_substrings, remove_repeated_passages, near_duplicates])
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_repeated_rows_are_one_document(spark, texts, job, partitions):
+    once = rows(spark, texts)
+    found = job(once.unionByName(once).repartition(partitions)).collect()
+    assert sorted(found) == sorted([r for r in job(once).collect() for _ in "12"])
+
+
+def test_repeated_vectors_are_one(spark):
+    data = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, None)]
+    found = near_vectors(spark.createDataFrame(data * 2, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found)) == sorted([(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)] * 2)
