@@ -24,6 +24,13 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
 
 
+def _once(docs: DataFrame) -> DataFrame:
+    """``docs`` with each repeated row once; rows without an id all stay. Only rows of repeated ids are shuffled."""
+    again = stored(docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id"), "repeated-ids")
+    single = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(again, "doc_id", "left_anti").unionByName(single).select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leave out documents with a toxicity score of 0.7 or more."""
     lexicon = fit_toxicity(docs, training_labels(spark, source_dir, "toxic"))
@@ -32,6 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document of smallest id of each group whose fingerprints differ in 3 bits or fewer."""
+    docs = _once(docs)
     return _without(docs, near_duplicates(docs, words=3, bits=3).where("doc_id != component_id"))
 
 
@@ -40,6 +48,7 @@ def cut_repeated_substrings(spark: SparkSession, docs: DataFrame, source_dir: st
 
     Parts of characters that a cut leaves behind go with it.
     """
+    docs = _once(docs)
     cut = remove_repeated_substrings(docs).where("n_removed > 0").select("doc_id", "n_bytes", "n_removed", "kept")
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     changed = stored(cut.select("doc_id", F.when(F.col("n_removed") < F.col("n_bytes"), text).alias("_text")), "cut")
@@ -57,6 +66,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words; ``copy`` counts from 1."""
+    docs = _once(docs).drop("copy")
     taken = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
     return docs.join(taken, "doc_id").select(*docs.columns, "copy")
 

@@ -22,3 +22,19 @@ def test_an_empty_table_runs_through(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, f"{data_root}/sf0.001")
     assert docs.count() == 0
+
+
+def test_repeated_rows_nulls_and_clashing_columns(spark, data_root):
+    """Texts are made up for the test."""
+    texts = [None, "", *(" ".join(f"w{i * 97 + j * j}" for j in range(60)) for i in range(20))]
+    once = spark.createDataFrame(
+        [(i, t, "a" if i % 2 else None, "x", 7) for i, t in enumerate(texts)], "doc_id long, text string, source string, score string, copy int"
+    )
+    docs = once.unionByName(once).repartition(3)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, f"{data_root}/sf0.001")
+        ids = sorted(r.doc_id for r in docs.select("doc_id").collect())
+        # Null and empty text are near duplicates of each other.
+        assert ids == (sorted([*range(22)] * 2) if name == "toxicity" else [0, *range(2, 22)])
+    mixed = corpus_pipeline.mix(spark, once.unionByName(once), f"{data_root}/sf0.001").collect()
+    assert len({(r.doc_id, r.copy) for r in mixed}) == len(mixed) > 0
