@@ -353,15 +353,12 @@ def confirm_quotations(confirms: DataFrame, orders: DataFrame, invoices: DataFra
     )
 
 
-def update_by_key(
-    confirms: DataFrame, orders_raw: DataFrame, decisions: DataFrame
-) -> DataFrame:
-    """A new snapshot of a document sheet with accepted confirmations applied.
+def document_updates(confirms: DataFrame, orders_raw: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The sheet rows that accepted confirmations change, with their new values.
 
     ``orders_raw`` is the sheet as text; ``decisions`` is the output of
-    :func:`confirm_quotations` (with ``stored_row``, the first row of the key
-    in the order book). Only the first row per stripped document number in
-    this sheet is changed; null edits keep the stored text.
+    :func:`confirm_quotations`. Only the first row per stripped document number in
+    this sheet is changed.
     """
     ok = decisions.where("accepted").select(
         "request_id", *[F.col(c).alias(f"_r_{c}") for c in ("subtotal", "tax", "total")]
@@ -373,7 +370,7 @@ def update_by_key(
         .groupBy("_key")
         .agg(F.min("sheet_row").alias("_first"))
     )
-    upd = ok.withColumn("_key", strip("quotation_num")).join(firsts, "_key").select(
+    return ok.withColumn("_key", strip("quotation_num")).join(firsts, "_key").select(
         F.col("_first").alias("sheet_row"),
         F.col("requested_at").alias("_u_doc_date"),
         F.col("proof_url").alias("_u_proof"),
@@ -385,7 +382,15 @@ def update_by_key(
         *[F.col(f"_r_{c}").cast("string").alias(f"_u_{c}") for c in ("subtotal", "tax", "total")],
         F.lit(True).alias("_updated"),
     )
-    j = orders_raw.join(upd, "sheet_row", "left")
+
+
+def update_by_key(orders_raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """A new snapshot of a document sheet with ``updates`` (see :func:`document_updates`) applied.
+
+    Null edits keep the stored text. Store ``updates`` first: Spark then knows their size,
+    and need not shuffle the sheet to change a few of its rows.
+    """
+    j = orders_raw.join(updates, "sheet_row", "left")
     hit = F.coalesce(F.col("_updated"), F.lit(False))
 
     def edit(c: str) -> Column:

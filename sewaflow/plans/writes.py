@@ -96,10 +96,11 @@ def confirm_quotations(
 def _snapshots(spark: SparkSession, out: str, x: Exports, confirms: DataFrame, decided: DataFrame) -> dict[str, str]:
     """New snapshots of both document sheets, published together under ``{out}/snapshots``."""
     pub = Publication(spark, f"{out}/snapshots")
-    pub.write_many({
-        name: order_ops.update_by_key(confirms, raw, decided)
-        for name, raw in (("order_book", x.raw("order_list")), ("invoices", x.raw("invoice_list")))
-    })
+    sheets = {"order_book": x.raw("order_list"), "invoices": x.raw("invoice_list")}
+    updates = {
+        name: _freeze(order_ops.document_updates(confirms, raw, decided), f"{out}/updates/{name}") for name, raw in sheets.items()
+    }
+    pub.write_many({name: order_ops.update_by_key(raw, updates[name]) for name, raw in sheets.items()})
     pub.commit()
     return pub.written
 
