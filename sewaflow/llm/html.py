@@ -5,7 +5,6 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +24,8 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+# Blocks of running text, even where all of it is a link.
+_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 # Words in an element's class or id that mark it as no part of the article.
 _ASIDE = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar"
@@ -34,11 +35,12 @@ _LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)",
 
 
 def _lines(page: str) -> list[tuple[str, int, bool]]:
-    """Text blocks outside the page's furniture: text, characters outside links, inside the article element."""
+    """Text blocks outside the page's furniture: text, characters of running text, inside the article element."""
     found: list[tuple[str, int, bool]] = []
     held: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # name; dropped, in article, in link
     parts: list[str] = []
     plain = 0
+    prose = False
 
     def close() -> None:
         nonlocal plain
@@ -52,7 +54,7 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
         nonlocal plain
         if text and not held[-1][1]:
             parts.append(text)
-            plain += 0 if held[-1][3] else len(text.strip())
+            plain += 0 if held[-1][3] and not prose else len(text.strip())
 
     at = 0
     for tag in _MARKUP.finditer(page):
@@ -63,6 +65,7 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
             continue
         if name not in _INLINE:
             close()
+            prose = not tag["end"] and name in _PROSE
         elif name == "br":
             add(" ")
         if name not in _HOLDS:
@@ -82,30 +85,20 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
     return found
 
 
-def main_text(page: str | None, window: int = 3) -> str:
+def main_text(page: str | None) -> str:
     """The article of one page: blocks in page order, one per line.
 
     Markup, scripts and elements that declare themselves page furniture are stripped; what
-    is left are lines of text. The characters outside links are summed over ``window`` lines
-    in a row. The sum surges from 0 where running text begins and dives to 0 where ``window``
-    lines hold links only. If the page marks its article, all text between surges and dives
-    in it is kept, otherwise the stretch with the most text.
+    is left are lines of text. If the page marks its article, all lines in it are kept.
+    Otherwise the text begins where running text surges from nothing and ends where it dives
+    to nothing for good; all lines between are kept, those that hold only links too. Links
+    outside headings and paragraphs are no running text.
     """
     lines = _lines(page or "")
     if any(article for _, _, article in lines):
-        lines = [line for line in lines if line[2]]
-    sums = [0, *accumulate(plain for _, plain, _ in lines)]
-    stretches: list[list[int]] = []
-    for i, (_, plain, _) in enumerate(lines):
-        if not plain:
-            continue
-        if stretches and sums[i] > sums[max(0, i - window)]:
-            stretches[-1][1] = i + 1
-        else:
-            stretches.append([i, i + 1])
-    if stretches and not lines[0][2]:
-        stretches = [max(stretches, key=lambda s: sums[s[1]] - sums[s[0]])]
-    return "\n".join(text for a, b in stretches for text, _, _ in lines[a:b])
+        return "\n".join(text for text, _, article in lines if article)
+    running = [i for i, (_, plain, _) in enumerate(lines) if plain]
+    return "\n".join(text for text, _, _ in lines[running[0] : running[-1] + 1]) if running else ""
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

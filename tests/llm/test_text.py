@@ -83,11 +83,15 @@ def test_token_totals_follow_changes_once(spark, tmp_path):
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><div class="cookie-notice">We use cookies.</div>
 <nav><ul><li><a href="/">Home</a></li></ul></nav>{}<div id="comments"><p>First!</p></div><footer>&copy; me</footer></body>"""
 
+LINKS = "<ul>" + "".join(f"<li><a href='#'>{i}</a></li>" for i in range(1, 5)) + "</ul>"
+
 
 @pytest.mark.parametrize("body, text", [
     ("<article><h1>Title</h1><p>A &amp;\n <b>b</b>old<br>line<p>Ti.<p>End</article>", "Title\nA & bold line\nTi.\nEnd"),
     ("<h1>Title</h1><p>Some running text here.</p><p>Ti.</p>", "Title\nSome running text here.\nTi."),
     ("<div>" + "<a href='#'>link</a><br>" * 2 + "</div><form>Name</form>", ""),
+    (f"<article><h1><a>Title</a></h1>{LINKS}<p>Text</p>{LINKS}</article>", "Title\n1\n2\n3\n4\nText\n1\n2\n3\n4"),
+    (f"{LINKS}<h1><a>Title</a></h1>{LINKS}<p>Some text</p>{LINKS}<p>More</p><p><a>Last</a></p>{LINKS}", "Title\n1\n2\n3\n4\nSome text\n1\n2\n3\n4\nMore\nLast"),
 ])
 def test_main_text(body, text):
     assert main_text(PAGE.format(body)) == text
