@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,13 +33,36 @@ _ASIDE = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar"
     r"|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
 )
-_LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+# Labels that say how a page is laid out, such as has-sidebar or comments-open; they name no furniture.
+_LAYOUT = re.compile(r"(?<![a-z])(?:has|have|no|with|without|hide|show)[-_]\S*")
+_STATES = tuple(f"{mark}{state}" for mark in "-_" for state in ("open", "opened", "closed", "enabled", "disabled", "off"))
+_ATTRIBUTE = re.compile(r"(?<![^\s\"'/])([^\s\"'=/]+)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+)")
 
 
-def _lines(page: str) -> list[tuple[str, int, bool]]:
-    """Text blocks outside the page's furniture: text, characters of running text, inside the article element."""
-    found: list[tuple[str, int, bool]] = []
-    held: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # name; dropped, in article, in link
+def _labelled_aside(attributes: str) -> bool:
+    """Whether class, id or role mark an element as no part of the article."""
+    labels = " ".join(value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes) if key.lower() in ("class", "id", "role"))
+    words = " ".join(word for word in labels.lower().split() if not word.endswith(_STATES))
+    return bool(_ASIDE.search(_LAYOUT.sub("", words)))
+
+
+class _Open(NamedTuple):
+    """An open element and what holds for the text in it."""
+
+    name: str
+    aside: int = 0  # furniture elements around the text
+    article: int | None = None  # furniture elements around the article that the text is in
+    link: bool = False
+
+
+def _lines(page: str) -> dict[int | None, list[tuple[str, int]]]:
+    """Text blocks and their characters of running text, by the furniture elements around their article.
+
+    None has the blocks outside articles. Text in furniture is left out, unless that furniture
+    also holds the article.
+    """
+    found: dict[int | None, list[tuple[str, int]]] = defaultdict(list)
+    held = [_Open("")]
     parts: list[str] = []
     plain = 0
     prose = False
@@ -46,15 +71,15 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
         nonlocal plain
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, plain, held[-1][2]))
+            found[held[-1].article].append((text, plain))
         parts.clear()
         plain = 0
 
     def add(text: str) -> None:
         nonlocal plain
-        if text and not held[-1][1]:
+        if text and held[-1].aside == (held[-1].article or 0):
             parts.append(text)
-            plain += 0 if held[-1][3] and not prose else len(text.strip())
+            plain += 0 if held[-1].link and not prose else len(text.strip())
 
     at = 0
     for tag in _MARKUP.finditer(page):
@@ -71,15 +96,20 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
         if name not in _HOLDS:
             continue
         if tag["end"]:
-            depth = next((i for i in range(len(held) - 1, 0, -1) if held[i][0] == name), 0)
+            depth = next((i for i in range(len(held) - 1, 0, -1) if held[i].name == name), 0)
             if depth:
                 del held[depth:]
         elif not tag["attributes"].endswith("/"):
-            _, dropped, article, link = held[-1]
-            labels = " ".join(_LABELS.findall(tag["attributes"])).lower()
-            around = name in _AROUND and not (name == "header" and article)
-            aside = name not in ("body", *_MAIN) and bool(labels) and bool(_ASIDE.search(labels))
-            held.append((name, dropped or around or aside, article or name in _MAIN, link or name == "a"))
+            if name == "main":  # A page has one, so nothing around it is furniture.
+                held = [x._replace(aside=0, article=None if x.article is None else 0) for x in held]
+            _, aside, article, link = held[-1]
+            if name in _MAIN:
+                article = aside
+            elif name in _AROUND and not (name == "header" and article is not None):
+                aside += 1
+            elif name != "body" and _labelled_aside(tag["attributes"]):
+                aside += 1
+            held.append(_Open(name, aside, article, link or name == "a"))
     add(page[at:])
     close()
     return found
@@ -89,16 +119,21 @@ def main_text(page: str | None) -> str:
     """The article of one page: blocks in page order, one per line.
 
     Markup, scripts and elements that declare themselves page furniture are stripped; what
-    is left are lines of text. If the page marks its article, all lines in it are kept.
+    is left are lines of text. If the page marks its article, all lines in it are kept. An
+    element that holds the article is no furniture, whatever its labels say; of several
+    articles, those in fewer such elements count, and against unmarked text the longer one.
     Otherwise the text begins where running text surges from nothing and ends where it dives
     to nothing for good; all lines between are kept, those that hold only links too. Links
     outside headings and paragraphs are no running text.
     """
-    lines = _lines(page or "")
-    if any(article for _, _, article in lines):
-        return "\n".join(text for text, _, article in lines if article)
-    running = [i for i, (_, plain, _) in enumerate(lines) if plain]
-    return "\n".join(text for text, _, _ in lines[running[0] : running[-1] + 1]) if running else ""
+    found = _lines(page or "")
+    lines = found.pop(None, [])
+    if found:
+        around = min(found)
+        if not around or sum(plain for _, plain in found[around]) >= sum(plain for _, plain in lines):
+            return "\n".join(text for text, _ in found[around])
+    running = [i for i, (_, plain) in enumerate(lines) if plain]
+    return "\n".join(text for text, _ in lines[running[0] : running[-1] + 1]) if running else ""
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

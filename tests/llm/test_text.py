@@ -92,6 +92,12 @@ LINKS = "<ul>" + "".join(f"<li><a href='#'>{i}</a></li>" for i in range(1, 5)) +
     ("<div>" + "<a href='#'>link</a><br>" * 2 + "</div><form>Name</form>", ""),
     (f"<article><h1><a>Title</a></h1>{LINKS}<p>Text</p>{LINKS}</article>", "Title\n1\n2\n3\n4\nText\n1\n2\n3\n4"),
     (f"{LINKS}<h1><a>Title</a></h1>{LINKS}<p>Some text</p>{LINKS}<p>More</p><p><a>Last</a></p>{LINKS}", "Title\n1\n2\n3\n4\nSome text\n1\n2\n3\n4\nMore\nLast"),
+    ("<div class='layout has-sidebar'><article>Text</article></div>", "Text"),
+    ("<div class='no-sidebar comments-open page-with-left-nav'><p>Text</p></div>", "Text"),
+    ("<div class='sidebar widget'><article>Text<div class='share'>Share</div></article></div>", "Text"),
+    ("<div id=sidebar><main>Text</main></div><div class=related><article>Other</article></div>", "Text"),
+    ("<article>Text</article><div class='comments'><article>Mine</article></div>", "Text"),
+    ("<p>A longer text.</p><div class='related'><article>Other</article></div>", "A longer text."),
 ])
 def test_main_text(body, text):
     assert main_text(PAGE.format(body)) == text
