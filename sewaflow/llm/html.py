@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,19 +18,34 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*>",
     re.I | re.S,
 )
-# Elements that hold others; a closing tag also ends what was left open inside.
-_HOLDS = frozenset("head nav header footer aside form dialog menu article main section div ul ol table body a".split())
+_EMPTY = frozenset("area base br col embed frame hr img input keygen link meta param source track wbr".split())
 _AROUND = frozenset("head nav header footer aside form dialog menu".split())
 _MAIN = frozenset(("article", "main"))
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+_CELLS = frozenset("table td th caption".split())
+_TABLE = _CELLS | frozenset("thead tbody tfoot tr".split())
+# Elements whose start ends an open paragraph.
+_BLOCKS = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
+    "h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+# Elements whose start ends an open one of the given names, if no element of the second names lies between.
+_NEXT = {
+    "li": (("li",), _CELLS | {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), _CELLS | {"dl"})),
+    **dict.fromkeys(("td", "th"), (("td", "th"), {"table", "tr"})),
+    "tr": (("tr",), {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot"), {"table"})),
+}
 # Blocks of running text, even where all of it is a link.
-_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"p"}
 # Words in an element's class or id that mark it as no part of the article.
 _ASIDE = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar"
+    r"(?<![a-z])(?:ads?|adsbygoogle|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar"
     r"|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
 )
 # Labels that say how a page is laid out, such as has-sidebar or comments-open; they name no furniture.
@@ -39,9 +54,9 @@ _STATES = tuple(f"{mark}{state}" for mark in "-_" for state in ("open", "opened"
 _ATTRIBUTE = re.compile(r"(?<![^\s\"'/])([^\s\"'=/]+)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+)")
 
 
-def _labelled_aside(attributes: str) -> bool:
-    """Whether class, id or role mark an element as no part of the article."""
-    labels = " ".join(value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes) if key.lower() in ("class", "id", "role"))
+def _labelled_aside(attributes: str, read: tuple[str, ...]) -> bool:
+    """Whether one of the attributes to read marks an element as no part of the article."""
+    labels = " ".join(value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes) if key.lower() in read)
     words = " ".join(word for word in labels.lower().split() if not word.endswith(_STATES))
     return bool(_ASIDE.search(_LAYOUT.sub("", words)))
 
@@ -53,6 +68,7 @@ class _Open(NamedTuple):
     aside: int = 0  # furniture elements around the text
     article: int | None = None  # furniture elements around the article that the text is in
     link: bool = False
+    labels: tuple[str, ...] = ("class", "role", "id")  # attributes that can mark furniture
 
 
 def _lines(page: str) -> dict[int | None, list[tuple[str, int]]]:
@@ -81,6 +97,27 @@ def _lines(page: str) -> dict[int | None, list[tuple[str, int]]]:
             parts.append(text)
             plain += 0 if held[-1].link and not prose else len(text.strip())
 
+    def end(names: tuple[str, ...], beyond: Collection[str]) -> None:
+        """End the nearest open element of these names, unless one of ``beyond`` lies between."""
+        for i in range(len(held) - 1, 0, -1):
+            if held[i].name in names:
+                rest = len(held)
+                if names[0] in _INLINE:  # Blocks opened inside an inline element go on after it.
+                    rest = next((j for j in range(i + 1, rest) if held[j].name not in _INLINE), rest)
+                before, last = held[i - 1], held[rest - 1]
+                fewer = last.aside - before.aside
+                held[i:] = [
+                    x._replace(
+                        aside=x.aside - fewer,
+                        article=x.article if x.article == last.article else x.article - fewer,
+                        link=before.link,
+                    )
+                    for x in held[rest:]
+                ]
+                return
+            if held[i].name in beyond:
+                return
+
     at = 0
     for tag in _MARKUP.finditer(page):
         add(page[at : tag.start()])
@@ -93,23 +130,33 @@ def _lines(page: str) -> dict[int | None, list[tuple[str, int]]]:
             prose = not tag["end"] and name in _PROSE
         elif name == "br":
             add(" ")
-        if name not in _HOLDS:
-            continue
         if tag["end"]:
-            depth = next((i for i in range(len(held) - 1, 0, -1) if held[i].name == name), 0)
-            if depth:
-                del held[depth:]
-        elif not tag["attributes"].endswith("/"):
-            if name == "main":  # A page has one, so nothing around it is furniture.
-                held = [x._replace(aside=0, article=None if x.article is None else 0) for x in held]
-            _, aside, article, link = held[-1]
-            if name in _MAIN:
-                article = aside
-            elif name in _AROUND and not (name == "header" and article is not None):
-                aside += 1
-            elif name != "body" and _labelled_aside(tag["attributes"]):
-                aside += 1
-            held.append(_Open(name, aside, article, link or name == "a"))
+            end((name,), {"table"} if name in _TABLE else _CELLS)
+            continue
+        if name in _BLOCKS:
+            end(("p",), _BLOCKS | _CELLS)
+        if name in _NEXT:
+            end(*_NEXT[name])
+        if name == "a" and held[-1].link:
+            end(("a",), _CELLS)
+        if held[-1].name == "head" and name not in _EMPTY:
+            held.pop()
+        if name in _EMPTY or tag["attributes"].endswith("/"):
+            continue
+        if name == "main":  # A page has one, so nothing around it is furniture.
+            held = [x._replace(aside=0, article=None if x.article is None else 0) for x in held]
+        _, aside, article, link, labels = held[-1]
+        if name in _HEADINGS:  # Ids in headings are link targets made of their words.
+            labels = labels[:2]
+        around = name in _AROUND and not (name == "header" and article is not None)
+        # Articles name their subjects in their labels, except those inside others, such as comments.
+        own = name in ("html", "body", "main") or name == "article" and all(x.name != "article" for x in held)
+        aside += around or not own and bool(labels and tag["attributes"]) and _labelled_aside(tag["attributes"], labels)
+        if name in _MAIN:
+            article = aside
+        if name in ("pre", "code"):  # Labels inside code colour it.
+            labels = ()
+        held.append(_Open(name, aside, article, link or name == "a", labels))
     add(page[at:])
     close()
     return found

@@ -91,12 +91,19 @@ LINKS = "<ul>" + "".join(f"<li><a href='#'>{i}</a></li>" for i in range(1, 5)) +
     ("<h1>Title</h1><p>Some running text here.</p><p>Ti.</p>", "Title\nSome running text here.\nTi."),
     ("<div>" + "<a href='#'>link</a><br>" * 2 + "</div><form>Name</form>", ""),
     (f"<article><h1><a>Title</a></h1>{LINKS}<p>Text</p>{LINKS}</article>", "Title\n1\n2\n3\n4\nText\n1\n2\n3\n4"),
-    (f"{LINKS}<h1><a>Title</a></h1>{LINKS}<p>Some text</p>{LINKS}<p>More</p><p><a>Last</a></p>{LINKS}", "Title\n1\n2\n3\n4\nSome text\n1\n2\n3\n4\nMore\nLast"),
+    (f"{LINKS}<h1><a>Title</a></h1>{LINKS}<p>Some text</p>{LINKS}<p>More</p><p><a>Last</a></p>{LINKS}",
+     "Title\n1\n2\n3\n4\nSome text\n1\n2\n3\n4\nMore\nLast"),
     ("<div class='layout has-sidebar'><article>Text</article></div>", "Text"),
     ("<div class='no-sidebar comments-open page-with-left-nav'><p>Text</p></div>", "Text"),
     ("<div class='sidebar widget'><article>Text<div class='share'>Share</div></article></div>", "Text"),
     ("<div id=sidebar><main>Text</main></div><div class=related><article>Other</article></div>", "Text"),
     ("<article>Text</article><div class='comments'><article>Mine</article></div>", "Text"),
+    ("<article><p class=notice>No<p>A <span class='ad'>no <b>no</b></span>b<ins class=adsbygoogle>No</ins></article>", "A b"),
+    ("<article>Text<figure id=promo>No</figure>More</article>", "Text\nMore"),
+    ("<article><ul><li class=ad>No<li>Yes</ul><blockquote class='comment'><p>No</p>No</blockquote>Text</article>", "Yes\nText"),
+    ("<article><a class=ad><div>No</a>Yes</div><table><tr><td class=ad>No</div>No<td>Cell</table>Text</article>", "Yes\nCell\nText"),
+    ("<article><h2 id=related-work>Related</h2><pre>a <span class='comment'># b</span></pre></article>", "Related\na # b"),
+    ("<article>Text<article class='comment'>No</article></article>", "Text"),
     ("<p>A longer text.</p><div class='related'><article>Other</article></div>", "A longer text."),
 ])
 def test_main_text(body, text):
