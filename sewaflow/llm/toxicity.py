@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 import unicodedata
 from collections import Counter
@@ -26,6 +27,9 @@ _LOOKS = {
     "x": "хχ", "y": "уγү", "z": "2",
 }
 _PREFIXES = range(4, 9)
+_SHORT = range(2, 4)  # Shorter words count only as whole words, written with a space at their end.
+# Numbers that would otherwise read as short words, as 455 would. The sign put for them looks like no letter.
+_NUMBER = re.compile(r"(?<![\w@$])[0-9]{2,3}(?![\w@$])")
 
 
 @cache
@@ -37,14 +41,17 @@ def _folding() -> dict[int, str | None]:
 
 
 def fold(text: str) -> str:
-    """Lower case without accents, look-alike letters, digit substitutions and punctuation."""
+    """Lower case without accents, look-alike letters, digit substitutions and punctuation; short numbers are one sign."""
     if not text.isascii():
         text = unicodedata.normalize("NFKD", text)
-    return text.lower().translate(_folding())
+    return _NUMBER.sub("№", text.lower()).translate(_folding())
 
 
 class Lexicon(NamedTuple):
-    """Folded word beginnings with weights, phrases in which they are harmless, and the score's weights."""
+    """Folded word beginnings with weights, phrases in which they are harmless, and the score's weights.
+
+    A beginning that ends with a space is a whole word.
+    """
 
     weights: dict[str, float]
     exceptions: tuple[str, ...] = ()
@@ -84,7 +91,7 @@ def _term_rows(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
             words = set(fold(text).split())
             seen[label].update({w[:n] for w in words for n in _PREFIXES if len(w) >= n})
-            seen[label].update(f"{w} " for w in words if len(w) >= _PREFIXES.start)
+            seen[label].update(f"{w} " for w in words if len(w) >= _SHORT.start)
         terms = list(seen[0] | seen[1])
         counts = [pa.array([c[t] for t in terms], pa.int64()) for c in (seen[1], seen[0])]
         yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *counts], names=["term", "toxic", "clean"])
@@ -110,8 +117,8 @@ def fit_toxicity(
     """Learn the lexicon, its weights and its exceptions from labelled documents.
 
     Takes at most ``sample`` of ``labels`` (``doc_id``, ``label`` 1 for toxic). A word beginning
-    of 4 to 8 letters enters if at least 19 of 20 documents with it are toxic and that many
-    would not be by chance; at most ``most_terms`` enter. Its weight is the logarithm of how
+    of 4 to 8 letters, or a whole word of 2 or 3, enters if at least 19 of 20 documents with it
+    are toxic and that many would not be by chance; at most ``most_terms`` enter. Its weight is the logarithm of how
     much oftener toxic documents have it. Words of clean documents alone that begin alike
     become exceptions, beside the given phrases. Without toxic labels the lexicon is empty.
     """
@@ -124,7 +131,8 @@ def fit_toxicity(
     counts = stored(counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "toxicity-terms")
     share = n_toxic / (n_toxic + n_clean)
     surprise = F.col("toxic") * F.log(F.col("toxic") / ((F.col("toxic") + F.col("clean")) * share))
-    telling = counts.where((F.col("toxic") >= 19 * F.col("clean")) & (F.col("toxic") >= 3) & ~F.col("term").endswith(" "))
+    matched = ~F.col("term").endswith(" ") | (F.length("term") <= _SHORT.stop)
+    telling = counts.where((F.col("toxic") >= 19 * F.col("clean")) & (F.col("toxic") >= 3) & matched)
     bound = log(max(2, counts.count())) if share < 1 else 0.0
     best = telling.where(surprise >= bound).orderBy(F.desc("toxic"), "term").limit(most_terms).collect()
     weights = {w: max(x, 0.1) for w, x in _chosen(best, n_toxic, n_clean).items()}

@@ -122,6 +122,15 @@ def test_lexicon_sees_through_disguises(spark):
     assert scores[2] < scores[7] < scores[3]
 
 
+def test_lexicon_learns_short_words(spark):
+    kinds = ["you there", "you sot", "sots oil 507", "oi there"]  # made up for the test; every other one is toxic
+    learned = documents(spark, [kinds[i % 4] for i in range(80)])
+    lexicon = fit_toxicity(learned, spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, label int"))
+    texts = ["a sot", "a S0T!", "oi you", "sots", "oil", "507"]
+    scores = {r.doc_id: r.score for r in score_toxicity(documents(spark, texts), lexicon).collect()}
+    assert [scores[i] > 0.7 for i in range(6)] == [True, True, True, False, False, False]
+
+
 @pytest.mark.parametrize("job, name, least", [
     (queries.document_quality_scores, "quality", 0.97), (queries.document_toxicity_scores, "toxic", 0.93),
 ])
