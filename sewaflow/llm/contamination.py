@@ -61,17 +61,19 @@ def aligned_phrases(postings: DataFrame, phrases: DataFrame, window: int) -> Dat
 
 
 def near_matches(postings: DataFrame, phrases: DataFrame, within: int) -> DataFrame:
-    """Proximity matches: documents that hold a phrase's two rarest words at most ``within`` words apart.
+    """Proximity matches: documents that hold all words of a phrase, in any order, near its rarest one.
 
-    Returns ``doc_id`` and ``item_id``. Phrases of one word, or with words that no document has, match nothing.
+    Near is at most ``within`` words away. Returns ``doc_id`` and ``item_id``. Phrases of one
+    word, or with words that no document has, match nothing.
     """
-    rank = F.row_number().over(Window.partitionBy("phrase").orderBy("n", "word", "place"))
-    found = F.min("n").over(Window.partitionBy("phrase"))
-    words = _by_rarity(postings, phrases).dropDuplicates(["phrase", "word"]).withColumns({"rank": rank, "least": found})
-    hits = postings.join(words.where("rank <= 2").select("phrase", "word", "rank"), "word")
-    one, two = (hits.where(F.col("rank") == r).select("doc_id", "phrase", F.col("position").alias(f"p{r}")) for r in (1, 2))
-    near = one.join(two, ["doc_id", "phrase"]).where(F.abs(F.col("p1") - F.col("p2")) <= within)
-    return near.join(phrases.select("phrase", "item_id"), "phrase").select("doc_id", "item_id").distinct()
+    rank = F.row_number().over(Window.partitionBy("phrase").orderBy("n", "word"))
+    words = _by_rarity(postings, phrases).select("phrase", "word", "n").distinct().withColumn("rank", rank)
+    hits = postings.join(words, "word").select("doc_id", "phrase", "rank", "position")
+    rarest = hits.where("rank = 1").select("doc_id", "phrase", F.col("position").alias("at"))
+    near = rarest.join(hits, ["doc_id", "phrase"]).where(F.abs(F.col("position") - F.col("at")) <= within)
+    seen = near.groupBy("doc_id", "phrase", "at").agg(F.countDistinct("rank").alias("seen"))
+    sizes = phrases.select("phrase", "item_id", F.size(F.array_distinct("words")).alias("size")).where(F.size("words") > 1)
+    return seen.join(sizes, "phrase").where("seen = size").select("doc_id", "item_id").distinct()
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13, share: float = 0.05) -> DataFrame:

@@ -49,6 +49,13 @@ def test_proximity(spark):
     assert {r.doc_id for r in near_matches(postings, phrases, within=2).collect()} == {0, 2}
 
 
+def test_proximity_needs_all_words(spark):
+    docs = documents(spark, ["red blue", "green blue a red", "red blue a b c d green"])
+    phrases = phrase_table(spark.createDataFrame([(7, "red blue green"), (8, "red blue unseen")], "item_id long, text string"))
+    postings = index_postings(docs, phrases.selectExpr("explode(words) as word"))
+    assert [tuple(r) for r in near_matches(postings, phrases, within=3).collect()] == [(1, 7)]
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     sizes = spark.createDataFrame([("a", 900), ("b", 10), ("c", 50), (None, 40), ("d", 0)], "source string, size long")
     got = {r.source: r.target for r in source_targets(sizes).collect()}
