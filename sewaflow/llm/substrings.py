@@ -1,4 +1,4 @@
-"""Removing byte strings that repeat earlier in a corpus, found by sorting sampled suffixes."""
+"""Removing byte strings that repeat earlier in a corpus, found by hashes of windows sampled by content."""
 
 from __future__ import annotations
 
@@ -15,9 +15,9 @@ from sewaflow.llm.repeats import byte_items, repeated_windows, spans
 def remove_repeated_substrings(docs: DataFrame, length: int = 100, gram: int = 40) -> DataFrame:
     """Per document, what is left without bytes that lie in an earlier-seen ``length``-byte string.
 
-    Induced sorting over a sample: suffixes that start at locally smallest pieces are
-    sorted with the text they share, by Spark's external sort, and the order of the
-    suffixes between them follows from theirs. See ``repeats`` for the steps.
+    No suffix array is built, as it would take 16 bytes or more for each byte of text.
+    Instead, pieces sampled by content, the runs of windows around them and then the single
+    windows left over are grouped and compared by 64-bit hashes. See ``repeats`` for the steps.
 
     A string counts as seen if it starts in a document of smaller ``doc_id`` or earlier in
     the same one. Strings are judged on the input texts, overlaps count, and no string
