@@ -2,7 +2,8 @@
 
 ``run(spark, folder)`` applies the stages to ``documents`` in turn. Each stage is a function of
 the session, the documents so far and the source folder (for labels and benchmark items);
-what it returns is written as Parquet and read again for the next one.
+what it returns is written as Parquet and read again for the next one. Documents without an
+id get one from their text in the first stage, so that all stages judge them like the others.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id of 2**62 or more, made from the text, where there is none. Equal texts get the same id."""
+    made = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def _once(docs: DataFrame) -> DataFrame:
     """``docs`` with each repeated row once; rows without an id all stay. Only rows of repeated ids are shuffled."""
     again = stored(docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id"), "repeated-ids")
@@ -32,7 +39,8 @@ def _once(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Leave out documents with a toxicity score of 0.7 or more."""
+    """Leave out documents with a toxicity score of 0.7 or more, once all have an id."""
+    docs = _identified(docs)
     lexicon = fit_toxicity(docs, training_labels(spark, source_dir, "toxic"))
     return _without(docs, score_toxicity(docs, lexicon).where("score >= 0.7"))
 

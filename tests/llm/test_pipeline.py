@@ -24,6 +24,17 @@ def test_an_empty_table_runs_through(spark, data_root):
     assert docs.count() == 0
 
 
+def test_documents_without_id_reach_the_mix(spark, data_root):
+    """Texts are made up for the test."""
+    texts = [" ".join(f"w{i * 97 + j * j}" for j in range(60)) for i in range(6)]
+    docs = spark.createDataFrame([(i if i % 2 else None, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, f"{data_root}/sf0.001")
+        rows = docs.collect()
+        assert sorted(r.text for r in rows) == sorted(texts)
+        assert len({r.doc_id for r in rows} - {None}) == 6
+
+
 def test_repeated_rows_nulls_and_clashing_columns(spark, data_root):
     """Texts are made up for the test."""
     texts = [None, "", *(" ".join(f"w{i * 97 + j * j}" for j in range(60)) for i in range(20))]
