@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import eq
 from typing import NamedTuple
 
@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sewaflow.llm.tables import stored
 from sewaflow.llm.training import fit_logistic, labelled_sample, sigmoid
 
 _KINDS = np.full(256, 0)
@@ -67,7 +68,7 @@ def fit_quality(
     Takes at most ``sample`` labelled documents (``labels``: ``doc_id``, ``label`` 1 for good, 0
     for bad) and draws ``pairs`` of a good and a bad one. The chance that the first wins is the
     logistic function of the difference of their scores. The threshold is the quantile of the
-    sample's scores at its share of bad documents. With one kind of label only, every document
+    scores of all labelled documents at their share of bad ones. With one kind of label only, every document
     scores the same, on that label's side.
     """
     known = labelled_sample(docs, labels, sample).withColumn("text", F.col("text").cast("binary"))
@@ -84,21 +85,36 @@ def fit_quality(
     better = x[draw.choice(good, pairs)] - x[draw.choice(bad, pairs)]
     wins = draw.random(pairs) < 0.5
     weights = fit_logistic(np.where(wins[:, None], better, -better), wins.astype(float), penalty=10.0)
-    return QualityModel(centre, spread, weights, float(np.quantile(x @ weights, len(bad) / len(label))))
+    model = QualityModel(centre, spread, weights, 0.0)
+    return model._replace(threshold=_parting_score(_scored(docs, model.score), labels))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score``: the chance that the document beats one at the threshold.
+def _parting_score(scores: DataFrame, labels: DataFrame) -> float:
+    """The score with as many labelled documents below it as are bad, halfway between two of them."""
+    known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
+    labelled = stored(scores.join(known, "doc_id").select("score", "label"), "quality-scores")
+    n, good = labelled.agg(F.count("*"), F.sum(F.col("label").cast("int"))).first()
+    around = [min(1.0, max(0.0, (n - good + side) / n)) for side in (-0.5, 0.5)]
+    return float(np.mean(labelled.agg(F.percentile_approx("score", around, 100_000)).first()[0]))
 
-    Whole texts count; null text is scored as empty; repeated rows give repeated results;
-    rows with a null ``doc_id`` are left out; other columns are ignored.
-    """
+
+def _scored(docs: DataFrame, score: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``doc_id`` and the ``score`` of its text's features."""
+    size = len(features(b""))
 
     def rows(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            values = np.array([features(x.as_py()) for x in batch.column("text")]).reshape(batch.num_rows, len(model.weights))
-            scores = sigmoid(model.score(values))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
+            values = np.array([features(x.as_py()) for x in batch.column("text")]).reshape(batch.num_rows, size)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score(values))], names=["doc_id", "score"])
 
     texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return texts.mapInArrow(rows, "doc_id long, score double")
+
+
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id`` and ``score``: the chance that the document beats one at the threshold.
+
+    Whole texts count; null text is scored as empty; repeated rows give repeated results;
+    rows with a null ``doc_id`` are left out; other columns are ignored.
+    """
+    return _scored(docs, lambda values: sigmoid(model.score(values)))

@@ -147,6 +147,13 @@ def test_classifiers_on_held_out_labels(spark, data_root, job, name, least):
     assert sum(r.predicted == r[name] for r in found) >= least * len(found)
 
 
+def test_quality_threshold_parts_all_labelled_documents(spark):
+    docs = documents(spark, ["word " * (i + 1) + "!!!" for i in range(300)])
+    labels = spark.createDataFrame([(i, int(i * 37 % 300 + i > 250)) for i in range(300)], "doc_id long, label int")
+    scores = score_quality(docs, fit_quality(docs, labels, sample=40)).collect()
+    assert sum(r.score < 0.5 for r in scores) == labels.where("label = 0").count()
+
+
 def test_classifiers_without_labels(spark):
     docs, labels = documents(spark, [None, "text"]), spark.createDataFrame([], "doc_id long, label int")
     assert {r.score > 0.5 for r in score_quality(docs, fit_quality(docs, labels)).collect()} == {True}
