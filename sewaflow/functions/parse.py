@@ -24,13 +24,14 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# All patterns end in \z, as $ would let a final line break pass.
 # A plain decimal number: optional minus, digits, optional decimals.
-_PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+_PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Calendar dates as ISO text and as day-month abbreviation-year text.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DAY_MON_YEAR = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DAY_MON_YEAR = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}\z"
 # Entry times as the sheets write them.
-_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

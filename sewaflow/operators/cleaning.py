@@ -78,11 +78,6 @@ def clean_stock_list(raw: DataFrame) -> DataFrame:
     )
 
 
-def drop_redelivered(raw: DataFrame) -> DataFrame:
-    """Count re-delivered (identical) export rows once."""
-    return raw.distinct()
-
-
 def clean_event_list(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """The event sheet as a typed table; an event id may still repeat.
 
@@ -100,7 +95,7 @@ def clean_event_list(raw: DataFrame, distinct: bool = True) -> DataFrame:
         "event_type",
         plain_date("start_date").alias("start_date"),
         plain_date("end_date").alias("end_date"),
-        F.when(duration.rlike(r"^-?[0-9]+$"), duration.try_cast("int")).alias("duration"),
+        F.when(duration.rlike(r"^-?[0-9]+\z"), duration.try_cast("int")).alias("duration"),
         split_list("account_types", drop_empty=True).alias("account_types"),
         "status",
     )

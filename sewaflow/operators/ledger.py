@@ -103,6 +103,12 @@ def ledger_rollup(postings: DataFrame) -> DataFrame:
     )
 
 
+def joined_rollups(rollups: DataFrame) -> DataFrame:
+    """One rollup from the rows of several, as if their postings had been summed together."""
+    sums = ("sales_amt", "expense_amt", "signed_sum")
+    return rollups.groupBy("event_id", "date", "for_account").agg(*(F.sum(F.col(c).cast(_SUM)).alias(c) for c in sums))
+
+
 def daily_cashflow_from_rollup(events: DataFrame, rollup: DataFrame) -> DataFrame:
     days = event_days(open_events(events)).select("event_id", "day")
     per_day = (
@@ -152,7 +158,10 @@ def account_balances(events: DataFrame, postings: DataFrame) -> DataFrame:
 
 def event_totals(events: DataFrame, postings: DataFrame) -> DataFrame:
     """Per open event: total daily sales, absolute total expenses, sum of balances."""
-    rollup = ledger_rollup(postings)
+    return totals_from_rollup(events, ledger_rollup(postings))
+
+
+def totals_from_rollup(events: DataFrame, rollup: DataFrame) -> DataFrame:
     return totals_from_parts(
         events, daily_cashflow_from_rollup(events, rollup), balances_from_rollup(events, rollup)
     )

@@ -27,7 +27,8 @@ SALES_TAX = Decimal("0.08")
 RENTAL_LENGTHS = ("6 Jam", "12 Jam", "24 Jam", "36 Jam", "48 Jam")
 DEFAULT_LENGTH = "24 Jam"
 DELIVERY_ITEM = "Caj Penghantaran"
-PROOF_SUFFIX = r"(?i)\.(png|jpg|jpeg)$"
+PRICES = ("harga_1", "harga_2", "harga_3")
+PROOF_SUFFIX = r"(?i)\.(png|jpg|jpeg)\z"
 
 
 def _money(c: Column) -> Column:
@@ -72,7 +73,7 @@ def quotation_expiry(requests: DataFrame, days: int = 5) -> DataFrame:
 
 
 def _stored_max(orders: DataFrame, column: str, prefix: str) -> DataFrame:
-    pattern = rf"^{prefix}([0-9]{{4}})([0-9]{{3,}})$"
+    pattern = rf"^{prefix}([0-9]{{4}})([0-9]{{3,}})\z"
     v = strip(column)
     return (
         orders.select(
@@ -138,10 +139,10 @@ def _repriced(j: DataFrame) -> DataFrame:
     def pick(c: str) -> Column:
         return F.coalesce(F.col(c), F.col(f"_s_{c}"), _zero())
 
-    subtotal = _money(pick("harga_1") + pick("harga_2") + pick("harga_3"))
     return (
         j.withColumn("matched", F.coalesce(F.col("_matched"), F.lit(False)))
-        .withColumn("subtotal", subtotal)
+        .withColumns({f"_{c}": _money(pick(c)) for c in PRICES})
+        .withColumn("subtotal", _money(F.col("_harga_1") + F.col("_harga_2") + F.col("_harga_3")))
         .withColumn("tax", _money(pick("tax")))
         .withColumn("total", _money(F.col("subtotal") + F.col("tax")))
     )
@@ -284,9 +285,14 @@ def _confirm_items() -> Column:
 
 
 def confirm_quotations(confirms: DataFrame, orders: DataFrame, invoices: DataFrame, stock: DataFrame) -> DataFrame:
-    """Decide and reprice confirmations; the earliest valid request per document wins."""
+    """Decide and reprice confirmations; the earliest valid request per document wins.
+
+    Items are checked against the catalogue of the edited branch, or of the stored one
+    without an edit. Beside the decision come ``stored_row`` and what the sheets get from
+    it: the three prices and the order's invoice number.
+    """
     stored = _stored_first(orders, confirms)
-    branches = stock.select(F.col("branch").alias("_rb")).distinct()
+    branches = stock.select(F.col("branch").alias("_branch")).distinct().withColumn("_stocked", F.lit(True))
     fallback = stock.select(F.min("branch")).scalar()
     s = stored.select(
         "_key",
@@ -296,10 +302,10 @@ def confirm_quotations(confirms: DataFrame, orders: DataFrame, invoices: DataFra
         F.col("expiry_date").alias("_s_expiry"),
         strip("branch").alias("_s_branch"),
         F.col("item_1").alias("_s_item_1"),
+        F.col("invoice_num").alias("_s_invoice_num"),
         *[F.col(c).alias(f"_s_{c}") for c in ("harga_1", "harga_2", "harga_3", "tax")],
         F.lit(True).alias("_matched"),
-    ).join(branches, F.col("_s_branch") == F.col("_rb"), "left")
-    s = s.withColumn("_rbranch", F.when(F.col("_rb").isNotNull(), F.col("_s_branch")).otherwise(fallback)).drop("_rb")
+    )
     wanted = confirms.select(strip("quotation_num").alias("_key")).where(F.col("_key").isNotNull()).distinct()
     in_invoices = (
         invoices.select(strip("quotation_num").alias("_key"))
@@ -311,6 +317,9 @@ def confirm_quotations(confirms: DataFrame, orders: DataFrame, invoices: DataFra
         confirms.withColumn("_key", strip("quotation_num"))
         .join(s, "_key", "left")
         .join(in_invoices, "_key", "left")
+        .withColumn("_branch", F.coalesce(strip("branch"), F.col("_s_branch")))
+        .join(branches, "_branch", "left")
+        .withColumn("_rbranch", F.when(F.col("_stocked"), F.col("_branch")).otherwise(fallback))
         .withColumn("_items", _confirm_items())
     )
     catalog = stock.select(F.col("branch").alias("_rbranch"), F.col("product_name").alias("_p")).distinct()
@@ -344,12 +353,12 @@ def confirm_quotations(confirms: DataFrame, orders: DataFrame, invoices: DataFra
     j = j.withColumn("reason", F.when(dup, F.lit("duplicate")).otherwise(F.col("_reason")))
     j = _repriced(j).withColumn("accepted", F.col("reason").isNull())
 
-    def when_ok(c: str) -> Column:
-        return F.when(F.col("accepted"), F.col(c)).alias(c)
+    def when_ok(c: str, name: str | None = None) -> Column:
+        return F.when(F.col("accepted"), F.col(c)).alias(name or c)
 
     return j.select(
         "request_id", "accepted", "reason", "quotation_num", when_ok("subtotal"), when_ok("tax"), when_ok("total"),
-        F.col("_s_row").alias("stored_row"),
+        F.col("_s_row").alias("stored_row"), *[when_ok(f"_{c}", c) for c in PRICES], when_ok("_s_invoice_num", "invoice_num"),
     )
 
 
@@ -360,9 +369,8 @@ def document_updates(confirms: DataFrame, orders_raw: DataFrame, decisions: Data
     :func:`confirm_quotations`. Only the first row per stripped document number in
     this sheet is changed.
     """
-    ok = decisions.where("accepted").select(
-        "request_id", *[F.col(c).alias(f"_r_{c}") for c in ("subtotal", "tax", "total")]
-    ).join(confirms, "request_id")
+    settled = (*PRICES, "subtotal", "tax", "total", "invoice_num")
+    ok = decisions.where("accepted").select("request_id", *[F.col(c).alias(f"_r_{c}") for c in settled]).join(confirms, "request_id")
     keys = ok.select(strip("quotation_num").alias("_key")).where(F.col("_key").isNotNull()).distinct()
     firsts = (
         orders_raw.select(strip("quotation_num").alias("_key"), "sheet_row")
@@ -378,8 +386,7 @@ def document_updates(confirms: DataFrame, orders_raw: DataFrame, decisions: Data
         F.date_format("delivery_date", "yyyy-MM-dd").alias("_u_delivery_date"),
         *[F.col(c).alias(f"_u_{c}") for c in ("nama_pelanggan", "no_tel", "no_tin", "nama_tempat", "bil_jam", "item_2", "item_3")],
         F.array_join("items", ", ").alias("_u_item_1"),
-        *[F.col(c).cast("string").alias(f"_u_{c}") for c in ("harga_1", "harga_2", "harga_3")],
-        *[F.col(f"_r_{c}").cast("string").alias(f"_u_{c}") for c in ("subtotal", "tax", "total")],
+        *[F.col(f"_r_{c}").cast("string").alias(f"_u_{c}") for c in settled],
         F.lit(True).alias("_updated"),
     )
 
@@ -387,7 +394,8 @@ def document_updates(confirms: DataFrame, orders_raw: DataFrame, decisions: Data
 def update_by_key(orders_raw: DataFrame, updates: DataFrame) -> DataFrame:
     """A new snapshot of a document sheet with ``updates`` (see :func:`document_updates`) applied.
 
-    Null edits keep the stored text. Store ``updates`` first: Spark then knows their size,
+    Null edits keep the stored text; prices and totals are those of the decision, and the
+    invoice number is the order book's, in either sheet. Store ``updates`` first: Spark then knows their size,
     and need not shuffle the sheet to change a few of its rows.
     """
     j = orders_raw.join(updates, "sheet_row", "left")
@@ -405,12 +413,9 @@ def update_by_key(orders_raw: DataFrame, updates: DataFrame) -> DataFrame:
         "proof_attached": force("proof_attached", F.col("_u_proof")),
         "Tick": force("Tick", F.lit("")),
         "link_location": force("link_location", F.col("_u_link")),
-        "subtotal": force("subtotal", F.col("_u_subtotal")),
-        "tax": force("tax", F.col("_u_tax")),
-        "total": force("total", F.col("_u_total")),
+        **{c: force(c, F.col(f"_u_{c}")) for c in (*PRICES, "subtotal", "tax", "total", "invoice_num")},
     }
-    for c in ("delivery_date", "nama_pelanggan", "no_tel", "no_tin", "nama_tempat", "bil_jam", "item_1", "item_2",
-              "item_3", "harga_1", "harga_2", "harga_3"):
+    for c in ("delivery_date", "nama_pelanggan", "no_tel", "no_tin", "nama_tempat", "bil_jam", "item_1", "item_2", "item_3"):
         replaced[c] = edit(c)
     cols = [replaced.get(c, F.col(c)) for c in orders_raw.columns]
     return j.select(*cols, hit.alias("updated"))

@@ -115,7 +115,7 @@ def _months(orders_raw_or_typed: DataFrame) -> DataFrame:
 
 def _next_numbers(orders: DataFrame, column: str, prefix: str, stripped: bool) -> DataFrame:
     value = strip(column) if stripped else F.col(column)
-    pattern = rf"^{prefix}([0-9]{{4}})([0-9]{{3,}})$"
+    pattern = rf"^{prefix}([0-9]{{4}})([0-9]{{3,}})\z"
     counted = orders.select(
         F.regexp_extract(value, pattern, 1).alias("month"),
         F.regexp_extract(value, pattern, 2).try_cast("decimal(38,0)").alias("n"),
@@ -215,7 +215,7 @@ def document_quality(orders_raw: DataFrame) -> DataFrame:
     value = {c: F.when(blank[c], F.lit(0)).otherwise(plain_decimal(c)) for c in amounts}
     bad_amount = reduce(or_, (~blank[c] & plain_decimal(c).isNull() for c in amounts))
     rules = [
-        ("bad_number", ~F.coalesce(strip("quotation_num").rlike(r"^Q-[0-9]{4}[0-9]{3,}$"), F.lit(False))),
+        ("bad_number", ~F.coalesce(strip("quotation_num").rlike(r"^Q-[0-9]{4}[0-9]{3,}\z"), F.lit(False))),
         ("no_delivery_date", sheet_date("delivery_date").isNull()),
         ("no_items", F.col("item_1").isNull() | (strip("item_1") == "")),
         ("bad_amount", bad_amount),

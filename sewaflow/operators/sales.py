@@ -140,9 +140,10 @@ def approx_customer_counts(rentals: DataFrame, lg_k: int = 14) -> DataFrame:
     Uses mergeable HLL sketches, built map-side, so a hot branch never moves
     its customer names through one task. Small groups are counted exactly by
     the sketch's list mode; with ``lg_k = 14`` large ones are within about
-    0.8% (one standard error).
+    0.8% (one standard error). A blank name is a customer too, which sketches would
+    skip as empty text, so every name gets a sign in front.
     """
-    customer = F.lower(strip("nama_pelanggan"))
+    customer = F.concat(F.lit("="), F.lower(strip("nama_pelanggan")))
     return rentals.groupBy("branch", F.date_format("delivery_date", "yyyy-MM").alias("month")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(customer, lg_k)).cast("double").alias("customers")
     )

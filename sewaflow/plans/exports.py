@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sewaflow.operators import cleaning, sales
-from sewaflow.sources.sinks import path_exists
+from sewaflow.sources.sinks import appended
 from sewaflow.sources.tables import read_table
 
 # The report clock and the availability week the standard jobs run for.
@@ -30,9 +30,8 @@ class Exports:
 
     def raw(self, name: str) -> DataFrame:
         table = read_table(self.spark, self.source_dir, name)
-        if self.additions and path_exists(self.spark, f"{self.additions}/{name}"):
-            table = table.unionByName(self.spark.read.parquet(f"{self.additions}/{name}").select(table.columns))
-        return table
+        added = appended(self.spark, f"{self.additions}/{name}") if self.additions else None
+        return table if added is None else table.unionByName(added.select(table.columns))
 
     @cached_property
     def invoices(self) -> DataFrame:

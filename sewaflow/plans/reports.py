@@ -14,9 +14,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sewaflow.functions import row_sets
 from sewaflow.operators import availability, calendars, cleaning, ledger, receivables, sales
 from sewaflow.plans.exports import REPORT_AS_OF, REPORT_WEEK, Exports
-from sewaflow.sources.sinks import Publication, append_new, path_exists
+from sewaflow.sources.sinks import Publication, append_run, appended, case_kept, path_exists, subfolders
 from sewaflow.sources.tables import new_run_dir
 
 # Columns of typed rentals the dashboard reports read.
@@ -27,7 +28,8 @@ _DASHBOARD_COLUMNS = (
 
 
 def _counts(spark: SparkSession, pub: Publication, label: str) -> DataFrame:
-    rows = [(name, spark.read.parquet(path).count()) for name, path in pub.written.items()]
+    with case_kept(spark):  # the salesperson matrix has a column for each name as written
+        rows = [(name, spark.read.parquet(path).count()) for name, path in pub.written.items()]
     return spark.createDataFrame(rows, f"{label} string, rows bigint")
 
 
@@ -183,13 +185,30 @@ def refresh_all_reports(
 def refresh_ledger(delivery: DataFrame, events: DataFrame, out_dir: str) -> tuple[int, DataFrame]:
     """Add a delivery of raw postings to the lasting ledger in ``out_dir`` and publish its event totals anew.
 
-    Postings already stored are skipped, so a delivery sent twice adds nothing. The earlier
-    report stays readable until the new one is complete. Returns the rows added and the report.
+    Only the new postings are read. Which rows the ledger holds is known from sets of their
+    numbers, and the report adds up the signed sums that each delivery left per event, day and
+    account. Postings already stored are skipped, so a delivery sent twice adds nothing. The
+    earlier report stays readable until the new one is complete. Returns the rows added and
+    the report.
     """
     spark = delivery.sparkSession
-    added = append_new(cleaning.clean_event_txns(delivery), f"{out_dir}/ledger", ["row_id"])
+    _sum_up_deliveries(spark, out_dir)
+    postings = cleaning.clean_event_txns(delivery)
+    known = appended(spark, f"{out_dir}/rows")
+    fresh = postings if known is None else row_sets.rows_outside(postings, row_sets.joined_sets(known))
+    added = append_run(fresh, f"{out_dir}/ledger")
+    _sum_up_deliveries(spark, out_dir)
     pub = Publication(spark, f"{out_dir}/report")
-    stored = spark.read.parquet(f"{out_dir}/ledger").select("row_id", *ledger.ROLLUP_COLUMNS)
-    path = pub.write("event_totals", ledger.event_totals(events, stored))
+    rollup = ledger.joined_rollups(appended(spark, f"{out_dir}/sums"))
+    path = pub.write("event_totals", ledger.totals_from_rollup(events, rollup))
     pub.commit()
-    return added, spark.read.parquet(path)
+    return added.count(), spark.read.parquet(path)
+
+
+def _sum_up_deliveries(spark: SparkSession, out_dir: str) -> None:
+    """Write row numbers and sums of the stored deliveries that lack them: a new one, or one whose refresh was stopped."""
+    stored = subfolders(spark, f"{out_dir}/ledger", "run=", complete=True)
+    for name, summary in (("rows", row_sets.row_set), ("sums", ledger.ledger_rollup)):
+        done = set(subfolders(spark, f"{out_dir}/{name}", "run=", complete=True))
+        for run in sorted(set(stored) - done):
+            append_run(summary(appended(spark, f"{out_dir}/ledger", [run])), f"{out_dir}/{name}", run)

@@ -14,7 +14,7 @@ stored AS (
 inv AS (SELECT DISTINCT @strip(quotation_num) AS k FROM invoice_list WHERE @strip(quotation_num) IS NOT NULL),
 j AS (
     SELECT c.*, s.k AS sk, s.f, i.k AS ik,
-           CASE WHEN EXISTS (SELECT 1 FROM stock WHERE branch = s.f.br) THEN s.f.br
+           CASE WHEN EXISTS (SELECT 1 FROM stock WHERE branch = coalesce(@strip(c.branch), s.f.br)) THEN coalesce(@strip(c.branch), s.f.br)
                 ELSE (SELECT min(branch) FROM stock) END AS rb,
            CASE WHEN c.items IS NOT NULL THEN list_transform(c.items, lambda t: @strip(t))
                 WHEN s.f.it IS NULL OR @strip(s.f.it) = '' THEN []::VARCHAR[]

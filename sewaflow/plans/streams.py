@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sewaflow.plans.exports import Exports
+from sewaflow.sources.sinks import appended
 from sewaflow.sources.tables import new_run_dir, table_path
 from sewaflow.streaming import ledger as live
 
@@ -21,8 +22,8 @@ def _ledger_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_ledger_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     run = out_dir or new_run_dir(spark, "stream_ledger_ingest")
-    live.stream_ledger_ingest(_ledger_stream(spark, source_dir), f"{run}/ledger", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/ledger")
+    live.stream_ledger_ingest(_ledger_stream(spark, source_dir), f"{run}/out", f"{run}/checkpoint")
+    return appended(spark, f"{run}/out/ledger")
 
 
 def stream_account_balances(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,13 +5,12 @@ Each job decides a batch of requests, freezes the decisions as a written table
 and stages rerun), and appends accepted rows and rejected requests keyed on their
 request id, so a rerun into the same folder adds nothing twice. Accepted rows are
 stored as additions to the sheets, in their full columns, and the jobs read them with
-the sheets when given the same folder. Every write goes to a new folder or appends; nothing
+the sheets when given the same folder. Unfinished writes of a stopped run do not count. Every write goes to a new folder or appends; nothing
 written by an earlier run is removed, and stored input tables are never changed.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +19,10 @@ from pyspark.sql import functions as F
 from sewaflow.operators import events as ev_ops
 from sewaflow.operators import orders as order_ops
 from sewaflow.plans.exports import Exports
-from sewaflow.sources.sinks import Publication, append_new, append_to_sheet, path_exists
+from sewaflow.sources.sinks import Publication, append_new, append_run, append_to_sheet, appended
 from sewaflow.sources.tables import new_run_dir
 
 
-def _freeze(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a new folder under ``path`` and return the written table."""
-    run = f"{path}/run={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(run)
-    return df.sparkSession.read.parquet(run)
-
-
 def _rejected(requests: DataFrame, decisions: DataFrame, path: str) -> None:
     bad = decisions.where(~F.col("accepted")).select("request_id", "reason").join(requests, "request_id")
     append_new(bad, path, ["request_id"])
@@ -39,11 +31,10 @@ def _rejected(requests: DataFrame, decisions: DataFrame, path: str) -> None:
 def _decide(requests: DataFrame, path: str, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The stored decisions on ``requests``; only those without one are decided now."""
     spark = requests.sparkSession
-    fresh = requests
-    if path_exists(spark, path):
-        fresh = requests.join(spark.read.parquet(path).select("request_id"), "request_id", "left_anti").select(requests.columns)
-    _freeze(decide(fresh), path)
-    return spark.read.parquet(path).drop("run").join(requests.select("request_id"), "request_id", "left_semi")
+    known = appended(spark, path)
+    fresh = requests if known is None else requests.join(known.select("request_id"), "request_id", "left_anti").select(requests.columns)
+    append_run(decide(fresh), path)
+    return appended(spark, path).join(requests.select("request_id"), "request_id", "left_semi")
 
 
 def create_quotations(
@@ -73,7 +64,7 @@ def _confirm(
 ) -> tuple[Exports, DataFrame, DataFrame]:
     x = Exports(spark, source_dir, out)
     confirms = x.raw("confirm_requests") if confirms is None else confirms
-    decided = _freeze(
+    decided = append_run(
         order_ops.confirm_quotations(confirms, x.orders, x.invoices, x.stock), f"{out}/decisions/confirmations"
     )
     return x, confirms, decided
@@ -90,7 +81,7 @@ def confirm_quotations(
     x, confirms, decided = _confirm(spark, source_dir, out, confirms)
     _snapshots(spark, out, x, confirms, decided)
     _rejected(confirms, decided, f"{out}/rejected/confirmations")
-    return decided.drop("stored_row")
+    return decided.select("request_id", "accepted", "reason", "quotation_num", "subtotal", "tax", "total")
 
 
 def _snapshots(spark: SparkSession, out: str, x: Exports, confirms: DataFrame, decided: DataFrame) -> dict[str, str]:
@@ -98,7 +89,7 @@ def _snapshots(spark: SparkSession, out: str, x: Exports, confirms: DataFrame, d
     pub = Publication(spark, f"{out}/snapshots")
     sheets = {"order_book": x.raw("order_list"), "invoices": x.raw("invoice_list")}
     updates = {
-        name: _freeze(order_ops.document_updates(confirms, raw, decided), f"{out}/updates/{name}") for name, raw in sheets.items()
+        name: append_run(order_ops.document_updates(confirms, raw, decided), f"{out}/updates/{name}") for name, raw in sheets.items()
     }
     pub.write_many({name: order_ops.update_by_key(raw, updates[name]) for name, raw in sheets.items()})
     pub.commit()

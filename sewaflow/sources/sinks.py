@@ -1,17 +1,22 @@
 """Writing tables: idempotent appends and all-or-nothing publication.
 
-Two-table writes are not atomic on plain Parquet, so every append first removes
-rows whose key is already stored; a rerun after a failure finishes the job
-without writing a row twice. Report sets are written under a fresh version
+A table that grows is a folder of runs, one for each append. A run counts once it is
+complete, so what a stopped write leaves behind is never read. Two-table writes are not
+atomic on plain Parquet, so every append first removes rows whose key is already stored;
+a rerun after a stop finishes the job without writing a row twice. Report sets are written under a fresh version
 folder and only then named current, so readers never see half a run.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CASE = "spark.sql.caseSensitive"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -34,22 +39,37 @@ def subfolders(spark: SparkSession, path: str, prefix: str, complete: bool = Fal
     return [n.removeprefix(prefix) for n in names if not complete or path_exists(spark, f"{path}/{n}/_SUCCESS")]
 
 
-def append_new(df: DataFrame, path: str, keys: list[str]) -> int:
-    """Append the rows of ``df`` whose ``keys`` are not yet stored at ``path``.
+def append_run(df: DataFrame, path: str, run: str | None = None) -> DataFrame:
+    """Write ``df`` as one more run of the growing table at ``path``; returns what was written."""
+    folder = f"{path}/run={run or uuid.uuid4().hex}"
+    df.write.mode("overwrite" if run else "errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def appended(spark: SparkSession, path: str, runs: list[str] | None = None) -> DataFrame | None:
+    """The rows of all complete runs (or of the named ones) at ``path``; None without any."""
+    runs = subfolders(spark, path, "run=", complete=True) if runs is None else runs
+    return spark.read.parquet(*(f"{path}/run={r}" for r in runs)) if runs else None
+
 
-    Returns the number of rows appended. The anti join against what is already
-    there makes a retried append add nothing twice.
+def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows of ``df`` whose ``keys`` are not yet stored at ``path``; returns those rows.
+
+    The anti join against what is already there makes a retried append add nothing twice.
     """
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys).distinct()
-        df = df.join(stored, keys, "left_anti")
-    fresh = df.persist()
-    n = fresh.count()
-    if n or not path_exists(spark, path):
-        fresh.write.mode("append").parquet(path)
-    fresh.unpersist()
-    return n
+    stored = appended(df.sparkSession, path)
+    return append_run(df if stored is None else df.join(stored.select(*keys), keys, "left_anti").select(df.columns), path)
+
+
+@contextmanager
+def case_kept(spark: SparkSession) -> Iterator[None]:
+    """Column names that differ only in case stay apart inside; the session's own setting returns after."""
+    before = spark.conf.get(_CASE)
+    spark.conf.set(_CASE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CASE, before)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -94,11 +114,12 @@ class Publication:
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         path = f"{self.root}/v={self.version}/{name}"
         w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        if len({c.lower() for c in df.columns}) < len(df.columns):
-            self.spark.conf.set("spark.sql.caseSensitive", "true")  # columns named after values may differ in case only
-        w.parquet(path)
+        w = w.partitionBy(*partition_by) if partition_by else w
+        if len({c.lower() for c in df.columns}) < len(df.columns):  # columns named after values
+            with case_kept(self.spark):
+                w.parquet(path)
+        else:
+            w.parquet(path)
         self.written[name] = path
         return path
 
@@ -112,12 +133,13 @@ class Publication:
         """
         from concurrent.futures import ThreadPoolExecutor
 
+        jobs = {name: value if isinstance(value, tuple) else (value,) for name, value in tables.items()}
+        alone = [n for n, (df, *_) in jobs.items() if len({c.lower() for c in df.columns}) < len(df.columns)]
         with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
-            futures = {
-                name: pool.submit(self.write, name, *(value if isinstance(value, tuple) else (value,)))
-                for name, value in tables.items()
-            }
-            return {name: f.result() for name, f in futures.items()}
+            futures = {name: pool.submit(self.write, name, *job) for name, job in jobs.items() if name not in alone}
+            written = {name: f.result() for name, f in futures.items()}
+        # These change a setting of the session, so no other write may run meanwhile.
+        return written | {name: self.write(name, *jobs[name]) for name in alone}
 
     def commit(self) -> None:
         write_text(self.spark, f"{self.root}/CURRENT", self.version)
@@ -187,6 +209,7 @@ def append_to_sheet(rows: DataFrame, sheet: DataFrame, path: str, key: str = "re
     ``sheet`` holds all rows so far, additions included; new rows take its columns and
     continue its ``sheet_row``. ``key`` is stored beside them, so a retry adds nothing.
     """
-    if path_exists(rows.sparkSession, path):
-        rows = rows.join(rows.sparkSession.read.parquet(path).select(key), key, "left_anti")
-    rows_by_header(rows, sheet, order=key, keep=(key,))[0].write.mode("append").parquet(path)
+    stored = appended(rows.sparkSession, path)
+    if stored is not None:
+        rows = rows.join(stored.select(key), key, "left_anti")
+    append_run(rows_by_header(rows, sheet, order=key, keep=(key,))[0], path)

@@ -3,29 +3,36 @@
 The posting log is append-only, so it is read as a file stream. Postings may
 be back-dated to any day of their event, so no watermark is used: a watermark
 on the business date would drop valid money. Re-delivered rows (the same
-``sheet_row``) are dropped with streaming de-duplication state, so a copy
-arriving in a later file still counts once. Aggregates live in state keyed by
-(event, account) or (event, day); rounding and empty-day filling happen on the
-final sums in ``foreachBatch``, never in state.
-
-Every sink is exactly-once across stops and restarts: the file sink commits
-through its own log, and ``foreachBatch`` writes each batch to a folder named
-by its batch id, so a replayed batch overwrites its own output.
+``sheet_row``) count once, also when a copy arrives in a much later file: the set
+of row numbers seen so far is kept as bitmaps, which stay small because sheets
+number their rows without gaps. Sums per event, day and account are kept beside
+them; rounding and empty-day filling happen on the final sums only.
+
+Every sink is exactly-once across stops and restarts: each batch starts from what
+the batches before it left and writes to folders named by its own id, so a
+replayed batch overwrites its own output.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sewaflow.functions.row_sets import joined_sets, row_set, rows_outside
 from sewaflow.operators.cleaning import type_event_txns
 from sewaflow.operators.events import post_transactions
-from sewaflow.operators.ledger import balances_from_rollup, daily_cashflow_from_rollup, latest_transactions, with_signed
-from sewaflow.sources.sinks import read_text, subfolders, write_text
-
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+from sewaflow.operators.ledger import (
+    ROLLUP_COLUMNS,
+    balances_from_rollup,
+    daily_cashflow_from_rollup,
+    joined_rollups,
+    latest_transactions,
+    ledger_rollup,
+)
+from sewaflow.sources.sinks import append_run, read_text, subfolders, write_text
 
 
 def stream_path(path: str) -> str:
@@ -34,13 +41,6 @@ def stream_path(path: str) -> str:
     return p if not p.endswith(".parquet") else f"{p[:-1]}[{p[-1]}]"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on disk) unless the session chose a provider."""
-    current = spark.conf.get(_PROVIDER, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(_PROVIDER, _ROCKSDB)
-
-
 def read_file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A parquet file stream with the schema of what is there now."""
     schema = spark.read.parquet(path).schema
@@ -50,16 +50,6 @@ def read_file_stream(spark: SparkSession, path: str, max_files: int | None = Non
     return reader.parquet(stream_path(path))
 
 
-def distinct_postings(raw_stream: DataFrame, columns=None) -> DataFrame:
-    """Typed postings of the stream (``row_id`` plus ``columns``), each re-delivered row counted once.
-
-    Copies share their ``sheet_row``, so the de-duplication state holds one
-    long per posting seen.
-    """
-    needed = raw_stream if columns is None else raw_stream.select("sheet_row", *columns)
-    return type_event_txns(needed.dropDuplicates(["sheet_row"]), columns)
-
-
 class Snapshots:
     """Versioned snapshots of a small result table written from ``foreachBatch``.
 
@@ -71,10 +61,12 @@ class Snapshots:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Make ``df`` the snapshot of this batch; returns what was written."""
         version = f"{batch_id:012d}"
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
         write_text(df.sparkSession, f"{self.root}/CURRENT", version)
+        return df.sparkSession.read.schema(df.schema).parquet(f"{self.root}/v={version}")
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The complete snapshot of the last batch below ``batch_id``; None if there is none."""
@@ -92,52 +84,65 @@ def _run(writer, trigger_once: bool) -> StreamingQuery:
     return q
 
 
+class _SeenRows:
+    """Which postings of a stream arrived in earlier batches."""
+
+    def __init__(self, root: str):
+        self.sets = Snapshots(f"{root.rstrip('/')}/rows")
+
+    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's postings that are new, each once."""
+        known = self.sets.before(batch.sparkSession, batch_id)
+        once = batch.dropDuplicates(["row_id"])
+        return once if known is None else rows_outside(once, known)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        new, known = row_set(rows), self.sets.before(rows.sparkSession, batch_id)
+        self.sets.write(new if known is None else joined_sets(known.unionByName(new)), batch_id)
+
+
 def stream_ledger_ingest(raw_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append the typed, de-duplicated posting log to a parquet table."""
-    use_rocksdb_state(raw_stream.sparkSession)
-    writer = (
-        distinct_postings(raw_stream).writeStream.format("parquet")
-        .option("path", out_path).option("checkpointLocation", checkpoint).outputMode("append")
-    )
+    """Append the typed, de-duplicated posting log to a table of one run per batch (see ``sinks.appended``)."""
+    seen = _SeenRows(out_path)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        seen.add(append_run(seen.fresh(batch, batch_id), f"{out_path}/ledger", f"{batch_id:012d}"), batch_id)
+
+    writer = type_event_txns(raw_stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _run(writer, available_now)
 
 
-def stream_account_balances(
-    raw_stream: DataFrame, events: DataFrame, out_root: str, checkpoint: str, available_now: bool = True
+def _stream_sums(
+    raw_stream: DataFrame, report: Callable[[DataFrame], DataFrame], out_root: str, checkpoint: str, available_now: bool
 ) -> StreamingQuery:
-    """Keep balances per open event and account current; state is one row per (event, account)."""
-    use_rocksdb_state(raw_stream.sparkSession)
-    sums = (
-        with_signed(distinct_postings(raw_stream, ("event_id", "type", "amount", "for_account")))
-        .groupBy("event_id", "for_account")
-        .agg(F.sum("signed").alias("signed_sum"))
-    )
-    snaps = Snapshots(out_root)
+    """Keep ``report`` of all postings current: each batch adds its sums to those of the batches before."""
+    seen, reports, sums = _SeenRows(out_root), Snapshots(out_root), Snapshots(f"{out_root.rstrip('/')}/sums")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        snaps.write(balances_from_rollup(events, batch), batch_id)
+        fresh = seen.fresh(batch, batch_id).persist()
+        before = sums.before(batch.sparkSession, batch_id)
+        new = ledger_rollup(fresh)
+        total = sums.write(joined_rollups(new if before is None else before.unionByName(new)), batch_id)
+        seen.add(fresh, batch_id)
+        fresh.unpersist()
+        reports.write(report(total), batch_id)
 
-    writer = sums.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _run(writer, available_now)
+    typed = type_event_txns(raw_stream, ROLLUP_COLUMNS)
+    return _run(typed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish), available_now)
 
 
-def stream_daily_cashflow(
+def stream_account_balances(
     raw_stream: DataFrame, events: DataFrame, out_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep daily sales and expenses of open events current; state is one row per (event, day)."""
-    use_rocksdb_state(raw_stream.sparkSession)
-    p = with_signed(distinct_postings(raw_stream, ("event_id", "date", "type", "item", "amount")))
-    sums = p.groupBy("event_id", "date").agg(
-        F.sum(F.when(F.col("item") == "Sales", F.col("amt"))).alias("sales_amt"),
-        F.sum(F.when(F.col("item") == "Expenses Event", F.col("amt"))).alias("expense_amt"),
-    )
-    snaps = Snapshots(out_root)
+    """Keep balances per open event and account current."""
+    return _stream_sums(raw_stream, lambda sums: balances_from_rollup(events, sums), out_root, checkpoint, available_now)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        snaps.write(daily_cashflow_from_rollup(events, batch), batch_id)
 
-    writer = sums.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _run(writer, available_now)
+def stream_daily_cashflow(
+    raw_stream: DataFrame, events: DataFrame, out_root: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep daily sales and expenses of open events current."""
+    return _stream_sums(raw_stream, lambda sums: daily_cashflow_from_rollup(events, sums), out_root, checkpoint, available_now)
 
 
 def stream_latest_transactions(

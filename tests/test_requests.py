@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sewaflow.operators import cleaning, events as event_ops, orders as order_ops
 from sewaflow.plans import writes
 from sewaflow.plans.exports import Exports
+from sewaflow.sources.sinks import appended
 from tests.rows import EVENT_COLUMNS, INVOICE_COLUMNS, sheet
 
 T = dt.datetime(2026, 3, 2, 10, 0, 0)
@@ -117,7 +118,7 @@ def test_rerun_adds_nothing_twice(spark, data_root, job, table):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = job(spark, f"{data_root}/sf0.001", out_dir=out).where("accepted").count()
     job(spark, f"{data_root}/sf0.001", out_dir=out)
-    assert spark.read.parquet(f"{out}/{table}").count() == first
+    assert appended(spark, f"{out}/{table}").count() == first
 
 
 def test_batches_build_on_each_other(spark, data_root):
@@ -127,7 +128,7 @@ def test_batches_build_on_each_other(spark, data_root):
     numbers = [
         r.quotation_num for half in halves for r in writes.create_quotations(spark, source, out, half).where("accepted").collect()
     ]
-    added = spark.read.parquet(f"{out}/order_list")
+    added = appended(spark, f"{out}/order_list")
     assert added.count() == len(numbers) == len(set(numbers)) > 1
     before = spark.read.parquet(f"{source}/order_list.parquet")
     everything = Exports(spark, source, out).raw("order_list")

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sewaflow.operators import cleaning, events as event_ops, ledger
+from sewaflow.sources.sinks import appended
 from sewaflow.streaming import ledger as live
 from tests.compare import diff, spark_rows
 
@@ -78,7 +79,7 @@ def test_latest_stream_equals_batch(spark, deliveries):
 def test_ingest_stream_counts_copies_once(spark, deliveries):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _two_deliveries(spark, deliveries, lambda s: live.stream_ledger_ingest(s, f"{out}/o", f"{out}/c"), "txns")
-    got = spark_rows(spark.read.parquet(f"{out}/o"))
+    got = spark_rows(appended(spark, f"{out}/o/ledger"))
     want = spark_rows(cleaning.clean_event_txns(deliveries["raw"]))
     assert got == want, diff(got, want)
 
