@@ -7,6 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sewaflow.llm.archives import read_archives, write_archives
+from sewaflow.llm.captures import capture_histories
+from sewaflow.llm.collocations import collocations
 from sewaflow.llm.contamination import find_contamination
 from sewaflow.llm.html import extract_text
 from sewaflow.llm.mixing import mix_sources
@@ -68,6 +71,19 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract_text(read_table(spark, source_dir, "pages"))
 
 
+def page_captures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What web archives of all pages hold of each one: its content, or a reference to an equal page."""
+    path = new_run_dir(spark, "archives")
+    write_archives(read_table(spark, source_dir, "pages"), path)
+    found = capture_histories(read_archives(spark, path))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that occur most above chance."""
+    return collocations(read_table(spark, source_dir, "documents"))
+
+
 def _held_out():
     """Whether a document's label is kept for testing: one in three, by its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
