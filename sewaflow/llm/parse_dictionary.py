@@ -41,9 +41,16 @@ def word_hashes(tokens: list[bytes]) -> tuple[dict[bytes, int], np.ndarray]:
     return distinct, np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
 
 
-def _chunks(tokens: list[bytes], overlap: int, mean: int) -> Iterator[tuple[bool, list[bytes]]]:
-    distinct, hashes = word_hashes(tokens)
-    codes = hashes[np.fromiter(map(distinct.__getitem__, tokens), np.int64, len(tokens))]
+class _Hashes(dict):
+    """Hashes of words, each reckoned once."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
+
+
+def _chunks(tokens: list[bytes], hashes: _Hashes, overlap: int, mean: int) -> Iterator[tuple[bool, list[bytes]]]:
+    codes = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
     rolled = codes[: max(0, len(codes) - overlap + 1)]
     for i in range(1, overlap):
         rolled = mix(rolled * _STEP + codes[i : i + len(rolled)])
@@ -66,11 +73,12 @@ def chunk_dictionary(docs: DataFrame, overlap: int, mean: int = 32) -> DataFrame
     def rows(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             found: dict[tuple, int] = {}
+            hashes = _Hashes()
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
                 tokens = [t for t in tokens_of(text.as_py()) if t]
-                for last, part in _chunks(tokens, overlap, mean) if tokens else ():
-                    own = len(part) - part.count(END) if last else sum(t != END for t in part[:-overlap])
-                    key = (lang, last, b" ".join(part), own)
+                for last, part in _chunks(tokens, hashes, overlap, mean) if tokens else ():
+                    own = part if last else part[:-overlap]
+                    key = (lang, last, b" ".join(part), len(own) - own.count(END))
                     found[key] = found.get(key, 0) + 1
             columns = zip(*found) if found else ([],) * 4
             arrays = [pa.array(list(c), t) for c, t in zip(columns, (pa.string(), pa.bool_(), pa.binary(), pa.int64()), strict=True)]
