@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sewaflow.llm.tables import stored
 
 _LINE = b"\r\n"
+_READ = 1 << 13
 _END = gzip.compress(2 * _LINE, mtime=0)
 _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = (
@@ -106,9 +107,12 @@ def _captures(archive: str, data: bytes) -> Iterator[tuple]:
     """What each record of an archive says of its page, with the record's place in the file."""
     offset = 0
     while offset < len(data):
-        member = zlib.decompressobj(31)
-        record = member.decompress(memoryview(data)[offset:])
-        end = len(data) - len(member.unused_data)
+        member, parts, end = zlib.decompressobj(31), [], offset
+        while not member.eof:  # in short pieces, as what follows a member is copied
+            parts.append(member.decompress(data[end : end + _READ]))
+            end += _READ
+        record = b"".join(parts)
+        end = min(end, len(data)) - len(member.unused_data)
         if record.strip():
             head, _, block = record.partition(2 * _LINE)
             said = _fields(head)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,14 +15,14 @@ from sewaflow.llm.tables import stored
 from sewaflow.llm.windows import mix
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-# Bits of the table that says which phrases may be frequent: 8 MB, whatever the corpus.
+# Bits of a table that says which words or pairs may be frequent: 8 MB, whatever the corpus.
 _BITS = 1 << 26
 _TOKENS = 2_000_000
-_PHRASE = "lang string, phrase binary, hash long, n long"
+_PHRASE = "lang string, phrase binary, size int, n long"
 
 
 def _frequent_bits(phrases: DataFrame) -> np.ndarray:
-    """A bit for the ``hash`` of every phrase; others may share it."""
+    """A bit for the ``hash`` of every row; others may share it."""
     place = F.col("hash").bitwiseAND(F.lit(_BITS - 1)) + 1
     maps = phrases.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     out = np.zeros(_BITS // 8, np.uint8)
@@ -36,88 +37,100 @@ def _marked(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _phrases(table: pa.Table, size: int, overlap: int, frequent: np.ndarray | None) -> pa.RecordBatch:
-    """Phrases of ``size`` words that start in the table's own part of its chunks, with their weighted counts.
+class _Chunks:
+    """The words of a batch of chunks end to end, as numbers of a list of distinct ones."""
+
+    def __init__(self, table: pa.Table, overlap: int):
+        chunks = table.column("chunk").to_pylist()
+        self.tokens = b" ".join(chunks).split(b" ")
+        sizes = np.fromiter((c.count(b" ") + 1 for c in chunks), np.int64, len(chunks))
+        distinct, hashes = word_hashes(self.tokens)
+        self.ids = np.fromiter(map(distinct.__getitem__, self.tokens), np.int64, len(self.tokens))
+        self.distinct = len(distinct)
+        langs = table.column("lang").combine_chunks().dictionary_encode()
+        self.names = langs.dictionary.to_pylist()
+        self.lang = np.repeat(langs.indices.to_numpy().astype(np.int64), sizes)
+        self.times = np.repeat(table.column("n").to_numpy(), sizes)
+        self.codes = hashes[self.ids]
+        place, ends = np.arange(len(self.tokens)), np.repeat(np.cumsum(sizes), sizes)
+        # Words left from each one on, up to the end of its piece or of the chunk.
+        stops = np.where(self.ids == distinct.get(END, -1), place, ends)
+        self.room = np.minimum.accumulate(stops[::-1])[::-1] - place
+        self.owned = place < ends - np.repeat(np.where(table.column("last").to_numpy(), 0, overlap), sizes)
+
+    def pair_hashes(self, at: np.ndarray) -> np.ndarray:
+        seeds = np.fromiter((xxhash.xxh64_intdigest(n) for n in self.names), np.uint64, len(self.names))
+        return mix((self.codes[at] + seeds[self.lang[at]]) * _STEP + self.codes[at + 1])
 
-    With ``frequent``, only those whose two parts of one word less may be frequent.
-    """
-    chunks = table.column("chunk").to_pylist()
-    tokens = b" ".join(chunks).split(b" ")
-    lengths = np.fromiter((c.count(b" ") + 1 for c in chunks), np.int64, len(chunks))
-    distinct, hashes = word_hashes(tokens)
-    ids = np.fromiter(map(distinct.__getitem__, tokens), np.int64, len(tokens))
-    langs = table.column("lang").combine_chunks().dictionary_encode()
-    lang = np.repeat(langs.indices.to_numpy(), lengths).astype(np.int64)
-    names = langs.dictionary.to_pylist()
-    codes = hashes[ids]
-    ends = np.cumsum(lengths)
-    own = np.where(table.column("last").to_numpy(), 0, overlap)
-    place = np.arange(len(tokens))
-    stop = distinct.get(END, -1)
-    # Words left in the piece from each token on, the next stop or the end of the chunk being its end.
-    limit = np.minimum.accumulate(np.where(ids == stop, place, len(tokens))[::-1])[::-1]
-    room = np.minimum(limit, np.repeat(ends, lengths)) - place
-    kept = (room >= size) & (place < np.repeat(ends - own, lengths))
-    seed = np.fromiter((word_hashes([n.encode()])[1][0] for n in names), np.uint64, len(names))
-
-    def hashed(words: int, at: np.ndarray) -> np.ndarray:
-        out = mix(codes[at] + seed[lang[at]])
-        for i in range(1, words):
-            out = mix(out * _STEP + codes[at + i])
-        return out
-
-    at = np.flatnonzero(kept)
-    if frequent is not None:
-        at = at[_marked(hashed(size - 1, at), frequent)]
-        at = at[_marked(hashed(size - 1, at + 1), frequent)]
-    # Equal phrases get equal numbers word by word, so no two different ones are ever mixed up.
-    key = lang[at]
-    for i in range(size):
-        values, first, key = np.unique(key * len(distinct) + ids[at + i], return_index=True, return_inverse=True)
-    weights = np.repeat(table.column("n").to_numpy(), lengths)[at]
-    count = np.zeros(len(values), np.int64)
-    np.add.at(count, key, weights)
-    heads = at[first]
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([names[i] for i in lang[heads]], pa.string()), pa.array([b" ".join(tokens[i : i + size]) for i in heads.tolist()], pa.binary()),
-            pa.array(hashed(size, heads).view(np.int64)), pa.array(count),
-        ],
-        names=["lang", "phrase", "hash", "n"],
-    )
 
+def _grouped(chunks: DataFrame, overlap: int, work: Callable[[_Chunks], pa.RecordBatch], schema: str) -> DataFrame:
+    """``work`` on the chunks, about ``_TOKENS`` words at a time."""
 
-def _counted(chunks: DataFrame, size: int, overlap: int, frequent: np.ndarray | None) -> DataFrame:
     def rows(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, tokens = [], 0
         for batch in source:
-            held.append(batch)
+            held += [batch] if batch.num_rows else []
             tokens += batch.column("chunk").nbytes // 6
             if tokens >= _TOKENS:
-                yield _phrases(pa.Table.from_batches(held), size, overlap, frequent)
+                yield work(_Chunks(pa.Table.from_batches(held), overlap))
                 held, tokens = [], 0
-        if held and sum(b.num_rows for b in held):
-            yield _phrases(pa.Table.from_batches(held), size, overlap, frequent)
+        if held:
+            yield work(_Chunks(pa.Table.from_batches(held), overlap))
 
-    each = chunks.select("lang", "last", "chunk", "n").mapInArrow(rows, _PHRASE)
-    return each.groupBy("lang", "phrase").agg(F.sum("n").alias("f"), F.first("hash").alias("hash"))
+    return chunks.select("lang", "last", "chunk", "n").mapInArrow(rows, schema)
 
 
-def frequent_phrases(chunks: DataFrame, most_words: int, least: int) -> DataFrame:
-    """``lang``, ``phrase``, ``size`` and exact count ``f`` of all phrases of up to ``most_words`` words that occur ``least`` times.
+def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands first, and its total."""
+    order = np.argsort(keys, kind="stable")
+    heads = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1]))) if len(keys) else order
+    return order[heads], np.add.reduceat(times[order], heads) if len(keys) else times
 
-    Longer phrases are sought only where both their parts of one word less are frequent. A
-    table of fixed size tells so; it lets some others pass, which the counts then drop.
+
+def frequent_phrases(chunks: DataFrame, words: DataFrame, most_words: int, least: int) -> DataFrame:
+    """``lang``, ``phrase``, ``size`` and exact count ``f`` of all phrases of 2 to ``most_words`` words that occur ``least`` times.
+
+    A phrase can only be frequent if all its words are, and all its pairs of neighbours. Two
+    tables of fixed size say which may be: one of the frequent words, one of the pairs made of
+    them, counted by their hashes. Other words and pairs may pass too; the exact counts of
+    the phrases then drop them.
     """
-    levels, bits = [], None
-    for size in range(1, most_words + 1):
-        found = stored(_counted(chunks, size, most_words - 1, bits).where(F.col("f") >= least), "phrases")
-        levels.append(found.select("lang", F.col("phrase").cast("string").alias("phrase"), F.lit(size).alias("size"), "f"))
-        bits = _frequent_bits(found) if size < most_words else None
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out
+    overlap = most_words - 1
+    word_bits = _frequent_bits(words.where(F.col("n") >= least).select(F.col("hash")))
+
+    def pairs(c: _Chunks) -> pa.RecordBatch:
+        good = _marked(c.codes, word_bits)
+        at = np.flatnonzero(c.owned & (c.room >= 2) & good & np.append(good[1:], False))
+        hashes = c.pair_hashes(at)
+        first, total = _summed(hashes, c.times[at])
+        return pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(total)], names=["hash", "n"])
+
+    counted = _grouped(chunks, overlap, pairs, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    pair_bits = _frequent_bits(counted.where(F.col("n") >= least))
+
+    def phrases(c: _Chunks) -> pa.RecordBatch:
+        at = np.flatnonzero(c.room >= 2)
+        good = np.zeros(len(c.tokens), bool)
+        good[at] = _marked(c.pair_hashes(at), pair_bits)
+        at = np.flatnonzero(good & c.owned)
+        key = c.lang[at] * c.distinct + c.ids[at]
+        columns: list[list] = [[], [], [], []]
+        for size in range(2, most_words + 1):
+            go = (c.room[at] >= size) & good[at + size - 2]
+            # Phrases are numbered word by word, so no two different ones are ever mixed up.
+            at, key = at[go], key[go] * c.distinct + c.ids[at[go] + size - 1]
+            key = np.unique(key, return_inverse=True)[1]
+            first, total = _summed(key, c.times[at])
+            starts = at[first].tolist()
+            columns[0] += [c.names[i] for i in c.lang[at[first]].tolist()]
+            columns[1] += [b" ".join(c.tokens[i : i + size]) for i in starts]
+            columns[2] += [size] * len(starts)
+            columns[3] += total.tolist()
+        kinds = (pa.string(), pa.binary(), pa.int32(), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], names=["lang", "phrase", "size", "n"])
+
+    each = _grouped(chunks, overlap, phrases, _PHRASE).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f"))
+    return each.where(F.col("f") >= least).withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def _words(first: Column, length: Column) -> Column:
@@ -142,10 +155,12 @@ def collocations(
     repeated rows count each time; other columns are ignored.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    chunks = chunk_dictionary(texts, overlap=most_words - 1)
-    totals = chunks.groupBy("lang").agg(F.sum(F.col("words") * F.col("n")).alias("n"))
-    known = stored(frequent_phrases(chunks, most_words, least), "frequent-phrases")
-    longer = known.where("size > 1").withColumn("_words", F.split("phrase", " ", -1))
+    chunks, words = chunk_dictionary(texts, overlap=most_words - 1)
+    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    phrases = stored(frequent_phrases(chunks, words, most_words, least), "frequent-phrases")
+    single = words.where(F.col("n") >= least).select("lang", F.col("word").cast("string").alias("phrase"), F.lit(1).alias("size"), F.col("n").alias("f"))
+    known = phrases.unionByName(single)
+    longer = phrases.withColumn("_words", F.split("phrase", " ", -1))
 
     cuts = longer.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1))).select(
         "lang", "phrase", F.col("f").alias("a"), "k", _words(F.lit(1), F.col("k")).alias("_left"), _words(F.col("k") + 1, F.col("size") - F.col("k")).alias("_right")

@@ -10,6 +10,7 @@ in which it starts before the overlap with the next one.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ END = b"."
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _ENDS, b"abcdefghijklmnopqrstuvwxyz " + END * len(_ENDS))
 _STOPS = re.compile(rb"\.[ .]*")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK = "lang string, last boolean, chunk binary, words long, n long"
+_CHUNK = "lang string, last boolean, chunk binary, hash long, n long"
 
 
 def tokens_of(text: bytes) -> list[bytes]:
@@ -62,27 +63,36 @@ def _chunks(tokens: list[bytes], hashes: _Hashes, overlap: int, mean: int) -> It
     yield True, tokens[start:]
 
 
-def chunk_dictionary(docs: DataFrame, overlap: int, mean: int = 32) -> DataFrame:
-    """Distinct chunks of the texts of each ``lang``: ``chunk``, ``last``, ``words`` and ``n``, how often it occurs.
+def chunk_dictionary(docs: DataFrame, overlap: int, mean: int = 32) -> tuple[DataFrame, DataFrame]:
+    """Distinct chunks of the texts of each ``lang``, and the words in them.
 
-    ``docs`` has ``lang`` and ``text`` without nulls. ``words`` counts the words that start
-    before the overlap with the next chunk; a ``last`` chunk of a text has none. Chunks have
-    about ``mean`` words more than the overlap, whatever the data.
+    ``docs`` has ``lang`` and ``text`` without nulls. Chunks (``lang``, ``chunk``, ``last``, ``n``) have
+    about ``mean`` words more than the overlap; the ``last`` one of a text overlaps with none. ``n``
+    says how often each occurs. Words (``lang``, ``word``, its ``hash``, ``n``) are counted in the distinct chunks
+    of each batch, times their number, in the part before the overlap.
     """
 
     def rows(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            found: dict[tuple, int] = {}
+            found: Counter[tuple] = Counter()
+            words: dict[str, Counter[bytes]] = defaultdict(Counter)
             hashes = _Hashes()
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
                 tokens = [t for t in tokens_of(text.as_py()) if t]
                 for last, part in _chunks(tokens, hashes, overlap, mean) if tokens else ():
-                    own = part if last else part[:-overlap]
-                    key = (lang, last, b" ".join(part), len(own) - own.count(END))
-                    found[key] = found.get(key, 0) + 1
-            columns = zip(*found) if found else ([],) * 4
-            arrays = [pa.array(list(c), t) for c, t in zip(columns, (pa.string(), pa.bool_(), pa.binary(), pa.int64()), strict=True)]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array(found.values(), pa.int64())], names=["lang", "last", "chunk", "words", "n"])
+                    found[lang, last, b" ".join(part)] += 1
+            for (lang, last, chunk), n in found.items():
+                own = chunk.split(b" ") if last else chunk.split(b" ")[:-overlap]
+                words[lang].update(own if n == 1 else {word: n * times for word, times in Counter(own).items()})
+            # A word is a row without ``last``.
+            found.update({(lang, None, word): n for lang, counts in words.items() for word, n in counts.items() if word != END})
+            columns = zip(*found, strict=True) if found else ([],) * 3
+            arrays = [pa.array(list(c), t) for c, t in zip(columns, (pa.string(), pa.bool_(), pa.binary()), strict=True)]
+            marks = np.fromiter((0 if last is not None else hashes[text] for _, last, text in found), np.uint64, len(found))
+            counts = [pa.array(marks.view(np.int64)), pa.array(found.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*arrays, *counts], names=["lang", "last", "chunk", "hash", "n"])
 
     each = docs.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(rows, _CHUNK)
-    return stored(each.groupBy("lang", "last", "chunk", "words").agg(F.sum("n").alias("n")), "chunks")
+    counted = stored(each.groupBy("lang", "last", "chunk", "hash").agg(F.sum("n").alias("n")), "chunks")
+    words = counted.where("last is null").select("lang", F.col("chunk").alias("word"), "hash", "n")
+    return counted.where("last is not null"), words
