@@ -208,3 +208,24 @@ def double_bookings(stock: DataFrame, rentals: DataFrame) -> DataFrame:
         )
         .where("rentals >= 2")
     )
+
+
+def rented_together(stock: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Pairs of catalogue products that rentals name together, and how much more often than chance.
+
+    An item names only the product it equals, at any branch, and counts once in a rental. ``lift``
+    is the number of rentals with both, over what it would be if customers chose them independently.
+    """
+    items = F.array_distinct(F.transform(split_list("item_1", drop_empty=True), F.upper))
+    named = rentals.select("row_id", F.explode(items).alias("product")).join(
+        stock.select(F.col("product_name").alias("product")).distinct(), "product", "left_semi"
+    )
+    each = named.groupBy("row_id").agg(F.sort_array(F.collect_set("product")).alias("products"))
+    later = F.transform("products", lambda a, i: F.transform(F.slice("products", i + 2, F.size("products")), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    pairs = each.select(F.explode(F.flatten(later)).alias("p")).groupBy("p.a", "p.b").agg(F.count("*").alias("together"))
+    single = each.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+    both = pairs.join(single.select(F.col("product").alias("a"), F.col("n").alias("rentals_a")), "a").join(
+        single.select(F.col("product").alias("b"), F.col("n").alias("rentals_b")), "b"
+    )
+    lift = F.col("together").cast("double") * each.select(F.count("*")).scalar() / (F.col("rentals_a") * F.col("rentals_b"))
+    return both.select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), "together", "rentals_a", "rentals_b", lift.alias("lift"))

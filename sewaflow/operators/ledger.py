@@ -10,9 +10,10 @@ exactly ``IN``; daily cash flow ignores the type and goes by the item.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sewaflow.functions.parse import strip
 
 _SUM = "decimal(38,2)"
 def _zero():
@@ -242,7 +243,7 @@ def duplicate_txn_ids(postings: DataFrame) -> DataFrame:
 
 def posting_lines(raw_txns: DataFrame) -> DataFrame:
     """One report line per posting: direction, grouped amount, account, date and event name."""
-    from sewaflow.functions.parse import money, strip
+    from sewaflow.functions.parse import money
 
     def text(c):
         return F.coalesce(c, F.lit(""))
@@ -298,3 +299,56 @@ def account_statements(events: DataFrame, postings: DataFrame) -> DataFrame:
             "money_in", "money_out", "closing", (F.col("closing") < 0).alias("overdrawn"),
         )
     )
+
+
+PROFIT_COLUMNS = ("event_id", "item", "category", "amount")
+LATE_COLUMNS = ("event_id", "timestamp", "date", "item", "amount")
+
+
+def _upper_or_null(c: str) -> Column:
+    text = F.upper(strip(c))
+    return F.when(text != "", text)
+
+
+def event_profit_and_loss(events: DataFrame, postings: DataFrame) -> DataFrame:
+    """Sales, expenses and profit per event and category, with subtotals per event, per event type and for all.
+
+    ``level`` names what a row sums up: ``category``, ``event``, ``type`` or ``all``. Events count
+    whatever their status. Postings are summed per event and category before they meet their
+    event, so the busiest event sends no more rows than others.
+    """
+    into = {SALES_ITEM: "sales", EXPENSE_ITEM: "expenses"}
+    amt = F.coalesce("amount", _zero())
+    sums = (F.sum(F.when(F.col("item") == item, amt).otherwise(_zero())).cast(_SUM).alias(name) for item, name in into.items())
+    each = postings.where(F.col("item").isin(*into)).groupBy("event_id", _upper_or_null("category").alias("category")).agg(*sums)
+    kinds = event_of_id(events).select("event_id", _upper_or_null("event_type").alias("event_type"))
+    rolled = each.join(kinds, "event_id").rollup("event_type", "event_id", "category")
+    totals = rolled.agg(F.grouping_id().alias("_depth"), *(F.sum(name).cast(_SUM).alias(name) for name in into.values()))
+    level = F.element_at(F.create_map(*(F.lit(x) for x in (0, "category", 1, "event", 3, "type", 7, "all"))), F.col("_depth").cast("int"))
+    return totals.select(
+        level.alias("level"), "event_type", "event_id", "category", "sales", "expenses", (F.col("sales") - F.col("expenses")).cast(_SUM).alias("profit")
+    )
+
+
+def late_cash_restatements(events: DataFrame, postings: DataFrame) -> DataFrame:
+    """Event days with sales or expenses entered after midnight: the figures of that night and those of now.
+
+    A posting without a readable entry time counts as late. Figures are rounded as in
+    ``event_daily_cashflow``, which may hide a change; the day is listed all the same.
+    """
+    entered, day = F.col("timestamp"), F.col("date")
+    late = entered.isNull() | (entered >= F.date_add("date", 1).cast("timestamp_ntz"))
+    p = postings.where(F.col("item").isin(SALES_ITEM, EXPENSE_ITEM) & day.isNotNull()).withColumn("_late", late)
+    amt = F.coalesce("amount", _zero())
+
+    def total(item: str, when: Column) -> Column:
+        return F.bround(F.coalesce(F.sum(F.when((F.col("item") == item) & when, amt)), _zero()), 0).cast(_SUM)
+
+    per_day = p.groupBy("event_id", day.alias("day")).agg(
+        F.count_if("_late").alias("late"),
+        total(SALES_ITEM, ~F.col("_late")).alias("sales_then"), total(SALES_ITEM, F.lit(True)).alias("sales_now"),
+        (-total(EXPENSE_ITEM, ~F.col("_late"))).cast(_SUM).alias("expenses_then"), (-total(EXPENSE_ITEM, F.lit(True))).cast(_SUM).alias("expenses_now"),
+        F.max(F.when(F.col("_late"), entered)).alias("last_entry"),
+    )
+    days = event_days(open_events(events)).select("event_id", "day")
+    return per_day.where("late > 0").join(days, ["event_id", "day"], "left_semi")

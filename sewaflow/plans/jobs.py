@@ -428,6 +428,24 @@ def account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.account_statements(x.events, x.ledger(*ledger.STATEMENT_COLUMNS))
 
 
+def event_profit_and_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, expenses and profit by category of each event, with subtotals."""
+    x = Exports(spark, source_dir)
+    return ledger.event_profit_and_loss(x.events, x.ledger(*ledger.PROFIT_COLUMNS))
+
+
+def late_cash_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event days whose cash figures changed by postings entered after the day."""
+    x = Exports(spark, source_dir)
+    return ledger.late_cash_restatements(x.events, x.ledger(*ledger.LATE_COLUMNS))
+
+
+def rented_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that customers rent together more often than chance."""
+    x = Exports(spark, source_dir)
+    return availability.rented_together(x.stock, x.rentals)
+
+
 def double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products that two or more rentals claim at one branch on one day, over all dates."""
     x = Exports(spark, source_dir)
