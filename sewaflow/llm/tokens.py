@@ -13,10 +13,13 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sewaflow.functions.parse import WHITE_SPACE
 from sewaflow.sources.sinks import path_exists
 
 # How the rank files split text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space too long for the splitting pattern, which looks back over all of it.
+_BLANK = re.compile(f"[{WHITE_SPACE}]{{10000,}}")
 GROUP = ["source", "lang", "tokenizer"]
 
 
@@ -26,15 +29,25 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def _count(encoding: tiktoken.Encoding, text: str) -> int:
+    """Number of tokens of a text. Long white space is encoded on its own, up to the sign that goes with the next word."""
+    total = at = 0
+    for run in _BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at : run.start()])) + len(encoding._encode_single_piece(text[run.start() : end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def token_counts(texts: DataFrame, rank_file: str) -> DataFrame:
-    """``texts`` (``source``, ``lang``, ``sign``, ``text``) with ``tokens`` in place of the text."""
+    """``texts`` (``source``, ``lang``, ``sign``, ``text``) with ``tokens`` in place of the text; null text has none."""
     with open(rank_file, "rb") as f:
         ranks = f.read()
 
     def rows(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
         for batch in source:
-            counts = [len(encoding.encode_ordinary(x)) if x else 0 for x in batch.column("text").to_pylist()]
+            counts = [_count(encoding, x or "") for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("source", "lang", "sign")), pa.array(counts, pa.int64())],
                 names=["source", "lang", "sign", "tokens"],

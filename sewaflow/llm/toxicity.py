@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import accumulate
 from math import log
 from typing import NamedTuple
 
@@ -75,12 +77,13 @@ def _measures(text: str, matcher: ahocorasick.Automaton) -> tuple[float, float]:
     hits, harmless = [], []
     for end, (size, weight) in matcher.iter(f" {' '.join(words)} "):
         (hits if weight else harmless).append((end + 1 - size, end, weight))
-    spans = iter(harmless)
-    total, span = 0.0, next(spans, None)
+    # Of the phrases that end at a word or later, the one that begins first decides: phrases can overlap.
+    ends = [end for _, end, _ in harmless]
+    begins = list(accumulate((start for start, _, _ in reversed(harmless)), min))[::-1]
+    total = 0.0
     for start, end, weight in hits:
-        while span and span[1] < end:
-            span = next(spans, None)
-        if not (span and span[0] <= start):
+        later = bisect_left(ends, end)
+        if later == len(ends) or begins[later] > start:
             total += weight
     return float(np.log1p(total)), float(np.log1p(100 * total / len(words)))
 
@@ -112,14 +115,14 @@ def _chosen(candidates: Iterable, n_toxic: int, n_clean: int) -> dict[str, float
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample: int = 20_000, most_terms: int = 5_000, exceptions: tuple[str, ...] = ()
+    docs: DataFrame, labels: DataFrame, sample: int = 20_000, exceptions: tuple[str, ...] = ()
 ) -> Lexicon:
     """Learn the lexicon, its weights and its exceptions from labelled documents.
 
     Takes at most ``sample`` of ``labels`` (``doc_id``, ``label`` 1 for toxic). A word beginning
     of 4 to 8 letters, or a whole word of 2 or 3, enters if at least 19 of 20 documents with it
-    are toxic and that many would not be by chance; at most ``most_terms`` enter. Its weight is the logarithm of how
-    much oftener toxic documents have it. Words of clean documents alone that begin alike
+    are toxic and that many would not be by chance; only the sample bounds their number. Its weight is the
+    logarithm of how much oftener toxic documents have it. Words of clean documents alone that begin alike
     become exceptions, beside the given phrases. Without toxic labels the lexicon is empty.
     """
     known = stored(labelled_sample(docs, labels, sample), "toxicity-sample")
@@ -134,11 +137,11 @@ def fit_toxicity(
     matched = ~F.col("term").endswith(" ") | (F.length("term") <= _SHORT.stop)
     telling = counts.where((F.col("toxic") >= 19 * F.col("clean")) & (F.col("toxic") >= 3) & matched)
     bound = log(max(2, counts.count())) if share < 1 else 0.0
-    best = telling.where(surprise >= bound).orderBy(F.desc("toxic"), "term").limit(most_terms).collect()
+    best = telling.where(surprise >= bound).collect()
     weights = {w: max(x, 0.1) for w, x in _chosen(best, n_toxic, n_clean).items()}
     begins = [F.substring("term", 1, n).isin(list(weights)) for n in _PREFIXES]
     harmless = counts.where(F.col("term").endswith(" ") & (F.col("toxic") == 0))
-    alike = harmless.where(F.greatest(*begins)).orderBy(F.desc("clean"), "term").limit(most_terms).collect()
+    alike = harmless.where(F.greatest(*begins)).orderBy("term").collect()
     phrases = tuple(x for x in (*(" ".join(fold(e).split()) for e in exceptions), *(r["term"].strip() for r in alike)) if x)
     lexicon = Lexicon(weights, phrases)
     rows = _measured(known, lexicon, "label int").collect()

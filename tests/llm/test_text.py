@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+import time
 
 import pytest
 
@@ -12,8 +14,8 @@ from sewaflow.llm.contamination import find_contamination, index_postings, near_
 from sewaflow.llm.html import main_text
 from sewaflow.llm.mixing import mix_sources, source_targets
 from sewaflow.llm.quality import fit_quality, score_quality
-from sewaflow.llm.tokens import commit_changes, token_totals
-from sewaflow.llm.toxicity import Lexicon, fit_toxicity, score_toxicity
+from sewaflow.llm.tokens import commit_changes, token_counts, token_totals
+from sewaflow.llm.toxicity import Lexicon, _measures, fit_toxicity, score_toxicity
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -158,3 +160,37 @@ def test_classifiers_without_labels(spark):
     docs, labels = documents(spark, [None, "text"]), spark.createDataFrame([], "doc_id long, label int")
     assert {r.score > 0.5 for r in score_quality(docs, fit_quality(docs, labels)).collect()} == {True}
     assert {r.score > 0.5 for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()} == {False}
+
+
+def test_long_white_space_is_counted(spark, tmp_path):
+    """Token counts of texts around long runs equal those of their parts."""
+    ranks = tmp_path / "bytes.tiktoken"
+    ranks.write_bytes(b"\n".join(base64.b64encode(bytes([i])) + b" %d" % i for i in range(256)))
+    texts = ["a" + " " * 5_000_000 + "b", "\n" * 1_000_000, None]
+    table = spark.createDataFrame([("s", "en", 1, t) for t in texts], "source string, lang string, sign int, text string")
+    assert [r.tokens for r in token_counts(table, str(ranks)).collect()] == [5_000_002, 1_000_000, 0]
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000, "<script " * 100_000, "</ " * 300_000, "<b>" * 20_000 + "</i>" * 20_000, "<div>" * 20_000 + "</p>" * 20_000])
+def test_broken_markup_takes_no_longer(page):
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 5
+
+
+def test_text_surges_and_dives():
+    body = "".join(f"<div>{'A long line of the text itself. ' * 8}{i}</div>" for i in range(5))
+    page = f"<div>Best news in town</div><h1>Title</h1>{body}<div>All rights reserved</div>"
+    assert main_text(page).split("\n")[0] == "Title" and main_text(page).endswith("4")
+
+
+@pytest.mark.parametrize("label", ["share-price-report", "legal-notice"])
+def test_no_label_empties_a_page(label):
+    text = "A sentence of the whole text. " * 20
+    assert main_text(f'<div class="{label}"><p>{text}</p></div>') == text.strip()
+
+
+def test_overlapping_exceptions():
+    lexicon = Lexicon({"bad": 1.0}, ("c d", "bad c d e"))
+    assert _measures("a bad c d e f", lexicon.matcher()) == (0.0, 0.0)
+    assert _measures("a bad c d f", lexicon.matcher())[0] > 0
