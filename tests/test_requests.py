@@ -6,6 +6,7 @@ Requests, names and ids are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from sewaflow.operators import cleaning, events as event_ops, orders as order_ops
 from sewaflow.plans import writes
 from sewaflow.plans.exports import Exports
-from sewaflow.sources.sinks import appended
-from tests.rows import EVENT_COLUMNS, INVOICE_COLUMNS, sheet
+from sewaflow.sources.sinks import Publication, appended
+from tests.rows import EVENT_COLUMNS, INVOICE_COLUMNS, ORDER_COLUMNS, sheet
 
 T = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -161,3 +162,53 @@ def test_refresh_publishes_one_complete_version(spark, data_root):
     assert months and spark.read.parquet(f"{root}/clean_invoice_list").count() == counts["clean_invoice_list"]
     assert spark.read.parquet(f"{root}/availability_summary").count() == counts["availability_summary"]
     assert {f for f in os.listdir(out) if not f.endswith(".crc")} == {"CURRENT", f"v={version}"}
+
+
+def _confirmed(spark, folder, branch, items):
+    """One stored quotation of branch North, confirmed with an edited branch; returns decision and both sheets."""
+    stored = dict(row=2, quotation_num="Q-2603001", type_status="Quotation", salesperson="ana", branch="North", item_1="SLIDE",
+                  harga_1="350", harga_2="junk", tax="1.5")
+    sheet(spark, ORDER_COLUMNS, [{**stored, "invoice_num": "R-2603009"}]).write.parquet(f"{folder}/order_list.parquet")
+    sheet(spark, INVOICE_COLUMNS, [{**stored, "invoice_num": "R-old", "TYPE": "INV-R"}]).write.parquet(f"{folder}/invoice_list.parquet")
+    stock = [dict(row=2, branch="North", product_name="SLIDE", active="TRUE"), dict(row=3, branch="South", product_name="POOL", active="TRUE")]
+    sheet(spark, ("branch", "product_name", "active"), stock).write.parquet(f"{folder}/stock_list.parquet")
+    schema = ("request_id long, requested_at timestamp_ntz, quotation_num string, salesperson string, proof_url string, link_location string, "
+              "branch string, delivery_date date, items array<string>, item_2 string, item_3 string, harga_1 decimal(18,2), harga_2 decimal(18,2), "
+              "harga_3 decimal(18,2), tax decimal(18,2), nama_pelanggan string, no_tel string, no_tin string, nama_tempat string, bil_jam string")
+    row = (1, T, "Q-2603001", "ana", "p.png", "map", branch, None, items, None, None, None, None, Decimal("20.00"), *[None] * 6)
+    out = f"{folder}/out"
+    decided = writes.confirm_quotations(spark, folder, out, spark.createDataFrame([row], schema)).first()
+    return decided, *(Publication.current(spark, f"{out}/snapshots", name).first() for name in ("order_book", "invoices"))
+
+
+@pytest.mark.parametrize("branch, items, reason", [
+    ("South", None, "not_in_catalog"), (" South", ["pool"], None), (None, None, None), (None, ["pool"], "not_in_catalog"),
+])
+def test_confirmation_uses_the_edited_branch(spark, tmp_path, branch, items, reason):
+    decided, book, invoice = _confirmed(spark, str(tmp_path), branch, items)
+    assert decided.reason == reason
+    for row in (book, invoice):
+        assert row.updated == (reason is None)
+        if not reason:
+            assert (row.harga_1, row.harga_2, row.harga_3, row.total) == ("350.00", "0.00", "20.00", "371.50")
+            assert (row.invoice_num, row.branch) == ("R-2603009", "North")
+
+
+@pytest.mark.parametrize("job, tables", [
+    (writes.register_events, ("decisions/events", "event_list", "rejected/events")),
+    (writes.post_transactions, ("decisions/postings", "event_txns", "rejected/postings")),
+])
+def test_unfinished_writes_do_not_count(spark, data_root, tmp_path, job, tables):
+    """Each table in turn holds only what a stopped first write leaves; the run then ends like any other."""
+    source = f"{data_root}/sf0.001"
+    want = None
+    for i, broken in enumerate([None, *tables]):
+        out = f"{tmp_path}/{i}"
+        if broken:
+            os.makedirs(f"{out}/{broken}/run=stopped/_temporary/0")
+            with open(f"{out}/{broken}/run=stopped/part-00000.parquet", "wb") as f:
+                f.write(b"PAR1 cut off")
+        job(spark, source, out)
+        got = [sorted(map(str, appended(spark, f"{out}/{t}").collect())) for t in tables]
+        want = want or got
+        assert got == want
