@@ -82,7 +82,8 @@ def write_archives(
     whole = pages.where("page_id is not null").select("page_id", "url", page.alias("page"), F.sha1(page).alias("digest"))
     sums = stored(whole.select("page_id", "digest", F.octet_length("page").alias("bytes")), "page-sums")
     files = 1 + (sums.agg(F.sum("bytes")).first()[0] or 0) // archive_bytes
-    joined = whole.repartition(files, "page_id", "digest").join(_revisits(sums, least), ["page_id", "digest"], "left")
+    keys = ["page_id", "digest"]  # both sides are dealt alike, so that the html moves once
+    joined = whole.repartition(files, *keys).join(_revisits(sums, least).repartition(files, *keys), keys, "left")
 
     def rows(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
