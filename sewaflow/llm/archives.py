@@ -83,7 +83,12 @@ def write_archives(
     sums = stored(whole.select("page_id", "digest", F.octet_length("page").alias("bytes")), "page-sums")
     files = 1 + (sums.agg(F.sum("bytes")).first()[0] or 0) // archive_bytes
     keys = ["page_id", "digest"]  # both sides are dealt alike, so that the html moves once
-    joined = whole.repartition(files, *keys).join(_revisits(sums, least).repartition(files, *keys), keys, "left")
+    dealt, revisits = whole.repartition(files, *keys), stored(_revisits(sums, least), "revisits")
+    # Spark would deal the html out again on finding at run time that there is nothing to join.
+    if revisits.isEmpty():
+        joined = dealt.withColumn("original", F.lit(None).cast("long"))
+    else:
+        joined = dealt.join(revisits.repartition(files, *keys), keys, "left")
 
     def rows(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
