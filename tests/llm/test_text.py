@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import base64
 import os
+import random
 import re
 import time
 
 import pytest
 
 from sewaflow.llm import queries
-from sewaflow.llm.contamination import find_contamination, index_postings, near_matches, phrase_table
+from sewaflow.llm.contamination import find_contamination
 from sewaflow.llm.html import main_text
 from sewaflow.llm.mixing import mix_sources, source_targets
 from sewaflow.llm.quality import fit_quality, score_quality
@@ -45,17 +46,20 @@ def test_contamination(spark):
 
 
 def test_proximity(spark):
-    docs = documents(spark, ["red blue", "red a b c blue", "blue red", "red"])
-    phrases = phrase_table(spark.createDataFrame([(7, "red blue")], "item_id long, text string"))
-    postings = index_postings(docs, phrases.selectExpr("explode(words) as word"))
-    assert {r.doc_id for r in near_matches(postings, phrases, within=2).collect()} == {0, 2}
-
-
-def test_proximity_needs_all_words(spark):
-    docs = documents(spark, ["red blue", "green blue a red", "red blue a b c d green"])
-    phrases = phrase_table(spark.createDataFrame([(7, "red blue green"), (8, "red blue unseen")], "item_id long, text string"))
-    postings = index_postings(docs, phrases.selectExpr("explode(words) as word"))
-    assert [tuple(r) for r in near_matches(postings, phrases, within=3).collect()] == [(1, 7)]
+    """Items whose words all lie within twice their length, in any order, against a search of every stretch."""
+    draw = random.Random(3)
+    items = [(7, "red blue"), (8, "red blue green"), (9, "red unseen"), (10, "red"), (11, "one red two blue red"), (12, "a a")]
+    texts = ["red blue", "red a b c blue", "blue red", "red", None, "green blue a a red", "blue two a red one"]
+    texts += [" ".join(draw.choices(["red", "blue", "green", "one", "two", *"abcdef"], k=draw.randrange(60))) for _ in range(60)]
+    found = find_contamination(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        words, want = (texts[r.doc_id] or "").split(), set()
+        for item_id, phrase in items:
+            parts = phrase.split()
+            if len(set(parts)) > 1 and any(set(parts) <= set(words[at : at + 2 * len(parts)]) for at in range(len(words))):
+                want.add(str(item_id))
+        assert set(r.near_items) == want
 
 
 def test_targets_stop_at_three_times_a_source(spark):
