@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Names that every executor may hold at once, some 50 MB; more are dealt out with the texts.
+_HELD_NAMES = 500_000
+
 
 def substring_matches(
     texts: DataFrame, text_col: str, names: DataFrame, name_col: str, keys: tuple[str, ...] = ()
@@ -15,8 +18,9 @@ def substring_matches(
     aliased ``n``. With equality ``keys`` shared by both sides they are joined on
     the keys, with the substring test as a further condition. Without keys each name is
     indexed by the one of its three-character pieces that fewest names have (by all of a
-    shorter name), and looked up by the pieces of the texts. Either way Spark has an
-    equality to join on, and picks broadcast or shuffle by size.
+    shorter name), and looked up by the pieces of the texts. The pieces take many times the
+    room of the texts, which Spark does not foresee, so it may never broadcast them: up to
+    ``_HELD_NAMES`` names are broadcast, more are joined by shuffle.
     """
     t = texts.alias("t")
     n = names.alias("n")
@@ -29,7 +33,8 @@ def substring_matches(
     any_short = names.select(F.bool_or(F.length(name_col) < 3)).scalar()
     cut = F.concat(_pieces(text_col, 3), F.when(any_short, shorter).otherwise(F.array().cast("array<string>")))
     pieces = texts.withColumn("_piece", F.explode(F.array_distinct(cut))).alias("t")
-    found = pieces.join(indexed.alias("n"), (F.col("t._piece") == F.col("n._piece")) & contains)
+    few = names.count() <= _HELD_NAMES
+    found = pieces.join(indexed.hint("broadcast" if few else "merge").alias("n"), (F.col("t._piece") == F.col("n._piece")) & contains)
     return found.drop(F.col("t._piece")).drop(F.col("n._piece"))
 
 
@@ -43,5 +48,5 @@ def _rarest_pieces(names: DataFrame, name_col: str) -> DataFrame:
     """``names`` with ``_piece``: the piece of three characters that fewest of them have."""
     each = names.select(name_col).distinct().withColumn("_piece", F.explode(F.array_distinct(_pieces(name_col, 3))))
     common = each.groupBy("_piece").agg(F.count("*").alias("_n"))
-    rarest = each.join(common, "_piece").groupBy(name_col).agg(F.min_by("_piece", F.struct("_n", "_piece")).alias("_piece"))
+    rarest = each.join(common.hint("merge"), "_piece").groupBy(name_col).agg(F.min_by("_piece", F.struct("_n", "_piece")).alias("_piece"))
     return names.join(rarest, name_col)

@@ -265,6 +265,21 @@ def test_names_of_every_length_are_found_in_texts(spark):
     ]
 
 
+@pytest.mark.parametrize("held", [10, 1])
+def test_pieces_of_texts_are_never_broadcast(spark, capsys, monkeypatch, held):
+    from sewaflow.functions import joins
+
+    # More names than texts, so that Spark would take the texts for the smaller side.
+    monkeypatch.setattr(joins, "_HELD_NAMES", held)
+    texts = spark.createDataFrame([(1, "POOL 10 , SLIDE")], "id long, item string")
+    names = spark.createDataFrame([("POOL 1",), ("SLIDE",), *[(f"TENT {i}",) for i in range(held - 2)]], "name string")
+    found = joins.substring_matches(texts, "item", names, "name").select("t.id", "n.name")
+    assert sorted((r[0], r[1]) for r in found.collect()) == [(1, "POOL 1"), (1, "SLIDE")]
+    found.explain()
+    join = next(line for line in capsys.readouterr().out.splitlines() if "Contains(" in line)
+    assert ("BroadcastHashJoin" in join and "BuildRight" in join) if held > 1 else "SortMergeJoin" in join
+
+
 def test_csv_reader_tells_empty_text_from_missing(spark, tmp_path):
     from sewaflow.sources.sheets import scan_csv
 
