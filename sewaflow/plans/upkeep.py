@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sewaflow.functions.parse import strip
@@ -16,7 +16,7 @@ from sewaflow.functions.positions import with_positions
 from sewaflow.operators import cleaning, ledger, sales
 from sewaflow.plans.exports import REPORT_AS_OF, Exports
 from sewaflow.plans.reports import write_sales_dashboard
-from sewaflow.sources.sinks import Publication, path_exists
+from sewaflow.sources.sinks import Publication, append_run, appended
 from sewaflow.sources.tables import new_run_dir
 
 _INVOICE_NUMBER = r"^R-[0-9]{7,}\z"
@@ -91,6 +91,26 @@ def repair_document_tables(spark: SparkSession, source_dir: str, as_of: dt.datet
     return lost.select(F.col("sheet_row").alias("row_id"), "new_row_id", "quotation_num", "type_status", "total")
 
 
+# What the history adds to a sheet's columns: a change either starts a version or, if ``gone``, ends one for good.
+_CHANGE = ("version", "changed", "gone", "digest")
+
+
+def _digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's cells, each after its length, so that only equal rows agree."""
+    texts = [F.col(c).cast("string") for c in sorted(columns)]
+    cells = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*cells), 256))
+
+
+def _versions(changes: DataFrame, key: str) -> DataFrame:
+    """Every version in the changes; each is valid until the next change of its row."""
+    later = F.lead("changed").over(Window.partitionBy(key).orderBy("version", "gone"))
+    cells = [c for c in changes.columns if c not in _CHANGE]
+    return changes.withColumn("valid_to", later).where("not gone").select(
+        *cells, "version", F.col("changed").alias("valid_from"), "valid_to"
+    )
+
+
 def add_to_history(export: DataFrame, day: dt.date, out_dir: str, key: str = "sheet_row") -> DataFrame:
     """Add a sheet's export of ``day`` to its lasting history in ``out_dir``; returns the whole history.
 
@@ -98,27 +118,26 @@ def add_to_history(export: DataFrame, day: dt.date, out_dir: str, key: str = "sh
     ``valid_from`` and ``valid_to``, the days of the exports that first showed it and first did
     not. A version ends when a cell changes or the row is gone. Adding the latest export
     again changes nothing; exports come in the order of their days.
+
+    It is stored as changes, so an export adds only the rows that differ from the one
+    before. These are told by digests; whole rows of the history are not read for it.
     """
-    spark = export.sparkSession
+    spark, path = export.sparkSession, f"{out_dir}/changes"
+    known = appended(spark, path)
     now = export.dropDuplicates([key])
-    cells = F.struct(*export.columns)
-    pub = Publication(spark, out_dir)
-    if not path_exists(spark, f"{out_dir}/CURRENT"):
-        history = now.select("*", F.lit(1).alias("version"), F.lit(day).alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
+    started = {"changed": F.lit(day), "digest": _digest(export.columns)}
+    if known is None:
+        changes = now.withColumns({"version": F.lit(1), "gone": F.lit(False), **started})
     else:
-        before = Publication.current(spark, out_dir, "history")
-        shown = now.select(F.col(key).alias("_key"), cells.alias("_now"))
-        last = before.groupBy(F.col(key).alias("_key")).agg(F.max("version").alias("_last"))
-        same = before.where("valid_to is null").join(shown, F.col(key).eqNullSafe(F.col("_key")) & cells.eqNullSafe(F.col("_now")), "left_semi")
-        kept = same.select(F.col(key).alias("_key"), F.lit(True).alias("_kept"))
-        ended = F.when(F.col("valid_to").isNull() & F.col("_kept").isNull(), F.lit(day)).otherwise(F.col("valid_to"))
-        old = before.join(kept, F.col(key) == F.col("_key"), "left").withColumn("valid_to", ended).select(before.columns)
-        new = (
-            now.join(kept, F.col(key) == F.col("_key"), "left_anti").join(last, F.col(key) == F.col("_key"), "left")
-            .withColumns({"version": F.coalesce("_last", F.lit(0)) + 1, "valid_from": F.lit(day), "valid_to": F.lit(None).cast("date")})
-            .select(before.columns)
-        )
-        history = old.unionByName(new)
-    path = pub.write("history", history)
-    pub.commit()
-    return spark.read.parquet(path)
+        if set(known.columns) != {*export.columns, *_CHANGE}:
+            raise ValueError("the export's columns are not those of the history")
+        latest = F.max(F.struct("version", "gone", "digest")).alias("_last")
+        last = known.groupBy(F.col(key).alias("_key")).agg(latest).select("_key", "_last.*")
+        both = now.withColumn("_digest", started["digest"]).join(last, F.col(key) == F.col("_key"), "full")
+        gone = F.col("_digest").isNull()
+        changes = both.where(F.when(gone, ~F.col("gone")).otherwise(~F.col("_digest").eqNullSafe(F.col("digest")))).withColumns({
+            key: F.coalesce(key, "_key"), "version": F.coalesce("version", F.lit(0)) + F.when(gone, 0).otherwise(1),
+            "changed": F.lit(day), "gone": gone, "digest": F.col("_digest"),
+        })
+    append_run(changes.select(*export.columns, *_CHANGE), path)
+    return _versions(appended(spark, path), key)

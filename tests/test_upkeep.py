@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sewaflow.functions.parse import money, plain_date, sheet_ts
@@ -55,6 +56,21 @@ def test_history_keeps_every_version(spark, tmp_path):
     assert {(r.sheet_row, r.version) for r in again.collect()} == {(1, 1), (2, 1), (2, 2), (2, 3), (3, 1), (3, 2)}
 
 
+def test_history_stores_only_changes(spark, tmp_path):
+    def stored():
+        return spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(str(tmp_path)).count()
+
+    cells = {i: ("a", None) for i in range(20)}
+    steps = [{}, {3: (None, "a")}, {3: ("a", None), 4: ("", "a")}, {}]
+    for day, (step, rows) in enumerate(zip(steps, [20, 21, 23, 23], strict=True), 1):
+        cells |= step
+        table = spark.createDataFrame([(k, *v) for k, v in cells.items()] * 2, "sheet_row long, x string, y string")
+        history = upkeep.add_to_history(table, dt.date(2026, 1, day), str(tmp_path))
+        assert history.count() == stored() == rows
+    with pytest.raises(ValueError, match="columns"):
+        upkeep.add_to_history(table.drop("y"), dt.date(2026, 1, 5), str(tmp_path))
+
+
 def test_text_must_match_to_its_end(spark):
     row = spark.createDataFrame([("2026-01-01 08:00:00\n", "Q-2603009\n", "2026-03-01 08:00:00")], "a string, quotation_num string, t string")
     assert row.select(sheet_ts("a")).first()[0] is None
