@@ -15,9 +15,11 @@ from sewaflow.llm.tables import stored
 from sewaflow.llm.windows import mix
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-# Bits of a table that says which words or pairs may be frequent: 8 MB, whatever the corpus.
+# Bits of a table that says which words, pairs or triples may be frequent: 8 MB, whatever the corpus.
 _BITS = 1 << 26
-_TOKENS = 2_000_000
+_TOKENS = 1_000_000
+# Counts that a task holds before it sends some of them.
+_HELD = 1_000_000
 _PHRASE = "lang string, phrase binary, size int, n long"
 
 
@@ -58,15 +60,38 @@ class _Chunks:
         self.room = np.minimum.accumulate(stops[::-1])[::-1] - place
         self.owned = place < ends - np.repeat(np.where(table.column("last").to_numpy(), 0, overlap), sizes)
 
-    def pair_hashes(self, at: np.ndarray) -> np.ndarray:
+    def places(self, good: np.ndarray, size: int) -> np.ndarray:
+        """Where phrases of ``size`` words start whose two parts of one word less are both ``good``."""
+        return np.flatnonzero((self.room >= size) & good & np.append(good[1:], False))
+
+    def hashes(self, at: np.ndarray, size: int) -> np.ndarray:
         seeds = np.fromiter((xxhash.xxh64_intdigest(n) for n in self.names), np.uint64, len(self.names))
-        return mix((self.codes[at] + seeds[self.lang[at]]) * _STEP + self.codes[at + 1])
+        out = self.codes[at] + seeds[self.lang[at]]
+        for i in range(1, size):
+            out = mix(out * _STEP + self.codes[at + i])
+        return out
+
+    def marked(self, tables: list[np.ndarray]) -> list[np.ndarray]:
+        """For one word, two words and so on: whether the phrase that starts at each place may be frequent."""
+        out = [_marked(self.codes, tables[0])]
+        for size, bits in enumerate(tables[1:], 2):
+            at = self.places(out[-1], size)
+            out.append(np.zeros(len(self.tokens), bool))
+            out[-1][at] = _marked(self.hashes(at, size), bits)
+        return out
+
+
+def _added_up(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """One row for each distinct key, with the sum of its ``n``, the last column."""
+    *keys, n = counts[0].schema.names
+    sums = pa.Table.from_batches(counts).group_by(keys, use_threads=False).aggregate([(n, "sum")])
+    return sums.select([*keys, f"{n}_sum"]).rename_columns([*keys, n]).to_batches(100_000)
 
 
 def _grouped(chunks: DataFrame, overlap: int, work: Callable[[_Chunks], pa.RecordBatch], schema: str) -> DataFrame:
-    """``work`` on the chunks, about ``_TOKENS`` words at a time."""
+    """The counts ``work`` makes of the chunks, about ``_TOKENS`` words at a time, added up within each task."""
 
-    def rows(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, tokens = [], 0
         for batch in source:
             held += [batch] if batch.num_rows else []
@@ -77,6 +102,18 @@ def _grouped(chunks: DataFrame, overlap: int, work: Callable[[_Chunks], pa.Recor
         if held:
             yield work(_Chunks(pa.Table.from_batches(held), overlap))
 
+    def rows(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in counts(source):
+            held.append(batch)
+            if sum(b.num_rows for b in held) > _HELD:
+                held = _added_up(held)
+                if sum(b.num_rows for b in held) > _HELD // 2:
+                    yield from held
+                    held = []
+        if held:
+            yield from _added_up(held)
+
     return chunks.select("lang", "last", "chunk", "n").mapInArrow(rows, schema)
 
 
@@ -90,33 +127,39 @@ def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def frequent_phrases(chunks: DataFrame, words: DataFrame, most_words: int, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` and exact count ``f`` of all phrases of 2 to ``most_words`` words that occur ``least`` times.
 
-    A phrase can only be frequent if all its words are, and all its pairs of neighbours. Two
-    tables of fixed size say which may be: one of the frequent words, one of the pairs made of
-    them, counted by their hashes. Other words and pairs may pass too; the exact counts of
-    the phrases then drop them.
+    A phrase can only be frequent if all its words are, and all its pairs and triples of
+    neighbours. Three tables of fixed size say which may be: one of the frequent words, one of
+    the pairs made of them, one of the triples made of those, both counted by their hashes.
+    Others may pass too; the exact counts of the phrases then drop them.
     """
     overlap = most_words - 1
-    word_bits = _frequent_bits(words.where(F.col("n") >= least).select(F.col("hash")))
+    # However large the corpus, a phrase found everywhere then leaves a few counts, not one for every file.
+    # Most pairs are rare: adding them up over more chunks would spare little and take much memory.
+    wide = chunks.coalesce(2 * chunks.sparkSession.sparkContext.defaultParallelism)
+    tables = [_frequent_bits(words.where(F.col("n") >= least).select(F.col("hash")))]
+
+    def hashed(size: int, known: list[np.ndarray]) -> Callable[[_Chunks], pa.RecordBatch]:
+        def count(c: _Chunks) -> pa.RecordBatch:
+            at = c.places(c.marked(known)[-1], size)
+            at = at[c.owned[at]]
+            hashes = c.hashes(at, size)
+            first, total = _summed(hashes, c.times[at])
+            return pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(total)], names=["hash", "n"])
 
-    def pairs(c: _Chunks) -> pa.RecordBatch:
-        good = _marked(c.codes, word_bits)
-        at = np.flatnonzero(c.owned & (c.room >= 2) & good & np.append(good[1:], False))
-        hashes = c.pair_hashes(at)
-        first, total = _summed(hashes, c.times[at])
-        return pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(total)], names=["hash", "n"])
+        return count
 
-    counted = _grouped(chunks, overlap, pairs, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    pair_bits = _frequent_bits(counted.where(F.col("n") >= least))
+    for size in range(2, min(most_words, 3) + 1):
+        counted = _grouped(chunks if size == 2 else wide, overlap, hashed(size, [*tables]), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        tables.append(_frequent_bits(counted.where(F.col("n") >= least)))
 
     def phrases(c: _Chunks) -> pa.RecordBatch:
-        at = np.flatnonzero(c.room >= 2)
-        good = np.zeros(len(c.tokens), bool)
-        good[at] = _marked(c.pair_hashes(at), pair_bits)
-        at = np.flatnonzero(good & c.owned)
+        good = c.marked(tables)
+        at = np.flatnonzero(good[1] & c.owned)
         key = c.lang[at] * c.distinct + c.ids[at]
         columns: list[list] = [[], [], [], []]
         for size in range(2, most_words + 1):
-            go = (c.room[at] >= size) & good[at + size - 2]
+            known = min(size, len(good))
+            go = (c.room[at] >= size) & good[known - 1][at + size - known]
             # Phrases are numbered word by word, so no two different ones are ever mixed up.
             at, key = at[go], key[go] * c.distinct + c.ids[at[go] + size - 1]
             key = np.unique(key, return_inverse=True)[1]
@@ -129,7 +172,7 @@ def frequent_phrases(chunks: DataFrame, words: DataFrame, most_words: int, least
         kinds = (pa.string(), pa.binary(), pa.int32(), pa.int64())
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], names=["lang", "phrase", "size", "n"])
 
-    each = _grouped(chunks, overlap, phrases, _PHRASE).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f"))
+    each = _grouped(wide, overlap, phrases, _PHRASE).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f"))
     return each.where(F.col("f") >= least).withColumn("phrase", F.col("phrase").cast("string"))
 
 

@@ -9,8 +9,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from sewaflow.llm import collocations as mining
 from sewaflow.llm.archives import read_archives, write_archives
 from sewaflow.llm.captures import capture_histories, merge_order, url_key
 from sewaflow.llm.collocations import collocations
@@ -101,3 +103,14 @@ def test_collocations(spark):
                 scored.append((-score, -a, " ".join(p), kept[p[:k]], kept[p[k:]]))
         want += [(lang, i, p, -a, left, right, n, -s) for i, (s, a, p, left, right) in enumerate(sorted(scored)[:60], 1)]
     assert sorted(got) == sorted(want) and len(want) > 60
+
+
+def test_counts_are_added_up_within_a_task(spark, monkeypatch):
+    monkeypatch.setattr(mining, "_TOKENS", 1)
+    chunks = spark.range(0, 25_000, 1, 1).selectExpr("'en' AS lang", "true AS last", "binary('so it goes') AS chunk", "2L AS n")
+
+    def words(c):
+        return pa.RecordBatch.from_arrays([pa.array(c.tokens[:3]), pa.array([int(c.times.sum()) // 3] * 3)], names=["word", "n"])
+
+    rows = mining._grouped(chunks, 1, words, "word binary, n long").collect()
+    assert sorted((bytes(r.word), r.n) for r in rows) == [(w, 50_000) for w in (b"goes", b"it", b"so")]
